@@ -33,15 +33,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job outputs.
+
+    The cluster's ``spark.checkpoint.dir`` when set, else the session's
+    warehouse directory; both name storage every executor can reach.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from veil.common import read_table
 from veil.operators.versions import latest_versions
 from veil.sources.lookups import load_conditional_rules, load_mappings
-from veil.sources.outlines import ancestors, load_outlines
+from veil.sources.outlines import ancestor_levels, load_outlines
 from veil.sources.schemas import declared_schema, load_record_schemas
 
 
@@ -23,7 +23,7 @@ def outline_ancestors(spark: SparkSession, root: str, outline: str | None = None
     lines = read_table(spark, root, "outline_lines")
     if outline is not None:
         lines = lines.filter(F.col("outline") == outline)
-    return ancestors(load_outlines(lines)[0])
+    return ancestor_levels(lines)
 
 
 def hierarchy(spark: SparkSession, root: str, outline: str) -> DataFrame:

@@ -24,13 +24,16 @@ def outline_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("outline", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def load_outlines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse outline lines into edges and a report of rejected outlines.
+def _chains(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid outline lines with their ancestor chains, and the rejected outlines.
 
-    Returns ``(edges, rejected)``: edges are ``(outline, node, parent, depth)``
-    with a null parent for the root; rejected is ``(outline, reason)`` for an
-    outline with two roots or a label that occurs twice. Labels keep trailing
-    blanks and are case-sensitive.
+    The parent of a line is the latest earlier line with a smaller indent.
+    Every line between that parent and the line is indented at least as deep
+    as the line, so the parent's own parent is again the latest line, before
+    the current one, with an indent below the parent's. All ancestors can
+    therefore be read at the line's own position from running "latest label
+    below indent i" values, one per distinct indent: a single ordered pass
+    per outline, no joins and no recursion.
     """
     parsed = lines.select(
         "outline",
@@ -53,30 +56,56 @@ def load_outlines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
     rejected = problems.groupBy("outline").agg(F.min("reason").alias("reason"))
-
     valid = marked.join(rejected.select("outline"), "outline", "left_anti")
-    # Parent: the latest earlier line whose indent is below this line's indent.
-    # One running "last label below indent i" per distinct indent i; indents are
-    # few (bounded by line length), so the branches stay small.
+
+    # Distinct indents are few (bounded by line length): one running value each.
     indents = sorted(r[0] for r in valid.select("indent").distinct().collect())
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    parent = F.lit(None).cast("string")
-    for i in indents:
-        below = F.last(F.when(F.col("indent") < i, F.col("node")), ignorenulls=True).over(earlier)
-        parent = F.when(F.col("indent") == i, below).otherwise(parent)
-    edges = valid.select("outline", "line_no", "node", parent.alias("parent"))
-    edges = edges.withColumn("parent", F.when(F.col("line_no") == F.min("line_no").over(by_outline), None)
-                             .otherwise(F.col("parent")))
-    depths = ancestors(edges).groupBy("outline", "node").agg(F.max("level").cast("int").alias("depth"))
-    result = edges.join(depths, ["outline", "node"]).select("outline", "node", "parent", "depth")
-    return result, rejected
+    below = {
+        i: F.last(F.when(F.col("indent") < i, F.struct("node", "indent")), ignorenulls=True).over(earlier)
+        for i in indents
+    }
+    table = F.create_map(*[x for i in indents for x in (F.lit(i), below[i])]) if indents else None
+    step = F.element_at(table, F.col("indent")) if indents else F.lit(None)
+    links = [step]
+    for _ in range(max(0, len(indents) - 1)):
+        prev = links[-1]
+        links.append(F.when(prev.isNotNull(), F.element_at(table, prev.getField("indent"))))
+    chain = F.array(F.col("node"), *[lk.getField("node") for lk in links]) if indents else F.array(F.col("node"))
+    withchain = valid.select("outline", "line_no", "node", F.filter(chain, lambda x: x.isNotNull()).alias("chain"))
+    return withchain, rejected
+
+
+def load_outlines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse outline lines into edges and a report of rejected outlines.
+
+    Returns ``(edges, rejected)``: edges are ``(outline, node, parent, depth)``
+    with a null parent for the root; rejected is ``(outline, reason)`` for an
+    outline with two roots or a label that occurs twice. Labels keep trailing
+    blanks and are case-sensitive.
+    """
+    chains, rejected = _chains(lines)
+    edges = chains.select(
+        "outline", "node", F.element_at("chain", 2).alias("parent"),
+        (F.size("chain") - 1).cast("int").alias("depth"),
+    )
+    return edges, rejected
+
+
+def ancestor_levels(lines: DataFrame) -> DataFrame:
+    """``(outline, node, level, ancestor)`` straight from outline lines, level 0 the node."""
+    chains, _ = _chains(lines)
+    return chains.select("outline", "node", F.posexplode("chain").alias("level", "ancestor")).select(
+        "outline", "node", F.col("level").cast("int").alias("level"), "ancestor"
+    )
 
 
 def ancestors(edges: DataFrame) -> DataFrame:
-    """Every node's ancestor at each level, level 0 being the node itself.
+    """Every node's ancestor at each level from any ``(outline, node, parent)`` edge table.
 
-    A recursive query over the edge table; it climbs one parent link per
-    iteration, so the work is the number of rows it emits.
+    A recursive query that climbs one parent link per iteration, for edge
+    tables that do not come from outline files; outline files use the
+    single-pass ``ancestor_levels``.
     """
     spark = edges.sparkSession
     return spark.sql(
