@@ -86,7 +86,7 @@ def load_outlines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     chains, rejected = _chains(lines)
     edges = chains.select(
-        "outline", "node", F.element_at("chain", 2).alias("parent"),
+        "outline", "node", F.try_element_at("chain", F.lit(2)).alias("parent"),
         (F.size("chain") - 1).cast("int").alias("depth"),
     )
     return edges, rejected
