@@ -156,21 +156,21 @@ def k_anonymous_greedy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_masked_release(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Merge patient records into a masked release by id, one arrival month at a time.
+    """Merge patient records into a masked release by id, one arrival year at a time.
 
     A version replaces the stored one only if it arrived later; progress is
-    recorded per month, so a stopped job resumes without losing or repeating
-    a batch. Returns the release after every month is merged.
+    recorded per batch, so a stopped job resumes without losing or repeating
+    a batch. Returns the release after every batch is merged.
     """
     path = path or f"{work_dir(spark, 'masked-release')}/table"
     table = KeyedTable(spark, path, "id", "arrived_at")
     source = read_table(spark, root, "patients").select("id", "gender", "age", "residence", "time", "arrived_at")
-    month = F.year("arrived_at") * 100 + F.month("arrived_at")
+    year = F.year("arrived_at")
 
     def mask(batch: DataFrame) -> DataFrame:
         return batch.withColumn("age", m.bucket_width("age", 5))
 
-    upsert_in_batches(table, source, month, mask)
+    upsert_in_batches(table, source, year, mask)
     return table.read().select("id", "gender", "age", "residence", "time", "arrived_at")
 
 
