@@ -33,6 +33,9 @@ _BLOCK = "__veil_block"
 _CLUSTER = "__veil_cluster"
 _RANK = "__veil_rank"
 
+# Largest number of keep-column parts whose offsets are computed in one window.
+MAX_WINDOW_PARTS = 1_000_000
+
 
 def _collapse_aggs(attrs: Sequence[str], marker: str) -> list[Column]:
     out = []
@@ -151,21 +154,32 @@ def _parts(df: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
 
 
 def _blocks(
-    df: DataFrame, quasi: Sequence[str], id_col: str, keep: Sequence[str], k: int, block_size: int
+    df: DataFrame, quasi: Sequence[str], id_col: str, keep: Sequence[str], k: int, block_size: int, total: int
 ) -> DataFrame:
-    """Rows with their part and block: blocks of ``block_size`` to ``2 * block_size - 1`` rows."""
+    """Rows with their part and block: blocks of ``block_size`` to ``2 * block_size - 1`` rows.
+
+    Ranks run over (part, quasi-identifiers, id), so each part's rows are
+    consecutive; a part's first rank is the number of rows in the parts that
+    sort before it, computed on the small table of parts.
+    """
     if keep:
-        parts = _parts(df, keep, k).select(*keep, _PART)
-        tagged = join_small(df, parts, list(keep), null_safe=True, how="inner")
+        parts = _parts(df, keep, k)
+        sizes = parts.groupBy(_PART).agg(F.sum("__veil_n").alias("__veil_pn"))
+        n_parts = sizes.count()
+        if n_parts > MAX_WINDOW_PARTS:
+            raise ValueError(f"keep columns give {n_parts} parts; at most {MAX_WINDOW_PARTS} are supported")
+        # One row per part, so a single ordered window over them stays small.
+        offsets = sizes.select(
+            _PART, "__veil_pn",
+            (F.sum("__veil_pn").over(Window.orderBy(_PART)) - F.col("__veil_pn")).alias("__veil_first"),
+        )
+        tagged = join_small(df, parts.select(*keep, _PART), list(keep), null_safe=True, how="inner")
+        ranked = with_rank(tagged, [_PART, *quasi, id_col], _RANK)
+        ranked = ranked.join(F.broadcast(offsets), _PART)
     else:
-        tagged = df.withColumn(_PART, F.lit("[]"))
-    # Sort key: part, then quasi-identifiers (numbers numerically, text by code point), then id.
-    ranked = with_rank(tagged, [_PART, *quasi, id_col], _RANK)
-    part_stats = ranked.groupBy(_PART).agg(
-        F.min(_RANK).alias("__veil_first"), F.count(F.lit(1)).alias("__veil_pn")
-    )
-    ranked = join_small(ranked, part_stats, [_PART], how="inner")
-    local = F.col(_RANK) - F.col("__veil_first")
+        ranked = with_rank(df.withColumn(_PART, F.lit("[]")), [_PART, *quasi, id_col], _RANK)
+        ranked = ranked.withColumn("__veil_first", F.lit(0)).withColumn("__veil_pn", F.lit(int(total)))
+    local = F.col(_RANK) - 1 - F.col("__veil_first")
     n = F.col("__veil_pn")
     block = F.least(F.floor(local / block_size), F.greatest(F.floor(n / block_size) - 1, F.lit(0)))
     return ranked.withColumn(_BLOCK, block.cast("bigint")).drop("__veil_first", "__veil_pn", _RANK)
@@ -211,12 +225,10 @@ def greedy_clusters(ids: np.ndarray, codes: np.ndarray, star: np.ndarray, k: int
     for i in range(n):
         c = cost_row(i)
         cost[i, i + 1:] = c[i + 1:]
-    while True:
-        pool = alive & ~finished
-        if pool.sum() < 2:
-            break
-        masked = np.where(pool[:, None] & pool[None, :], cost, inf)
-        flat = int(np.argmin(masked))
+    open_count = n
+    while open_count >= 2:
+        # Rows and columns of merged-away or finished clusters hold inf.
+        flat = int(np.argmin(cost))
         i, j = divmod(flat, n)
         # merge j into i (i < j so the cluster id stays the lower one)
         vals[i] = np.where(vals[i] == vals[j], vals[i], STAR)
@@ -228,10 +240,16 @@ def greedy_clusters(ids: np.ndarray, codes: np.ndarray, star: np.ndarray, k: int
         c = cost_row(i)
         cost[i, i + 1:] = c[i + 1:]
         cost[:i, i] = c[:i]
+        cost[i, finished] = inf
+        cost[finished, i] = inf
         cost[i, ~alive] = inf
         cost[~alive, i] = inf
+        open_count -= 1
         if size[i] >= k:
             finished[i] = True
+            open_count -= 1
+            cost[i, :] = inf
+            cost[:, i] = inf
     left = np.flatnonzero(alive & ~finished)
     done = np.flatnonzero(alive & finished)
     if len(left) == 1 and len(done) > 0:
@@ -299,11 +317,14 @@ def k_anonymize(
         raise ValueError("block_size must be at least k")
     if output not in ("clusters", "rows"):
         raise ValueError("output must be 'clusters' or 'rows'")
+    # Several passes read the input (counts, parts, rank split points, blocks):
+    # keep it once instead of recomputing its lineage each time.
+    df = df.select(id_col, *quasi, *[c for c in df.columns if c != id_col and c not in quasi]).persist()
     total = df.count()
     if total < k:
         raise ValueError(f"table has {total} rows, fewer than k = {k}")
 
-    blocks = _blocks(df, quasi, id_col, keep, k, block_size)
+    blocks = _blocks(df, quasi, id_col, keep, k, block_size, total)
     if block_size == k:
         clustered = blocks.withColumn(_CLUSTER, F.lit(0).cast("bigint"))
     else:

@@ -99,7 +99,9 @@ def with_rank(
     """
     require_columns(df, *order_by)
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_MULT))
+    # Identical rows collapse map-side; the collapsed table is read by the count,
+    # the split-point sample and the numbering, so it is kept once.
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_MULT)).persist()
     key_fields = _order_key(distinct, order_by)
     dtypes = []
     for c in order_by:

@@ -65,14 +65,20 @@ def _chains(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         i: F.last(F.when(F.col("indent") < i, F.struct("node", "indent")), ignorenulls=True).over(earlier)
         for i in indents
     }
-    table = F.create_map(*[x for i in indents for x in (F.lit(i), below[i])]) if indents else None
-    step = F.element_at(table, F.col("indent")) if indents else F.lit(None)
-    links = [step]
-    for _ in range(max(0, len(indents) - 1)):
-        prev = links[-1]
-        links.append(F.when(prev.isNotNull(), F.element_at(table, prev.getField("indent"))))
-    chain = F.array(F.col("node"), *[lk.getField("node") for lk in links]) if indents else F.array(F.col("node"))
-    withchain = valid.select("outline", "line_no", "node", F.filter(chain, lambda x: x.isNotNull()).alias("chain"))
+    if not indents:
+        withchain = valid.select("outline", "line_no", "node", F.array(F.col("node")).alias("chain"))
+        return withchain, rejected
+    staged = valid.select(
+        "outline", "line_no", "node", "indent",
+        F.create_map(*[x for i in indents for x in (F.lit(i), below[i])]).alias("__below"),
+    )
+    # One column per ancestor level, each looked up from the previous one, so
+    # the plan grows linearly with the depth.
+    staged = staged.withColumn("__a1", F.element_at("__below", F.col("indent")))
+    for j in range(2, len(indents) + 1):
+        staged = staged.withColumn(f"__a{j}", F.element_at("__below", F.col(f"__a{j - 1}").getField("indent")))
+    chain = F.array(F.col("node"), *[F.col(f"__a{j}").getField("node") for j in range(1, len(indents) + 1)])
+    withchain = staged.select("outline", "line_no", "node", F.filter(chain, lambda x: x.isNotNull()).alias("chain"))
     return withchain, rejected
 
 
