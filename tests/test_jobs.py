@@ -19,6 +19,20 @@ CHECKED = [
     (masking.bucket_ages_floor, masking.FLOOR_BUCKETED_AGES_SQL),
     (masking.bucket_ages_bounds, masking.BOUNDED_AGES_SQL),
     (masking.join_patients_people, masking.JOINED_PATIENTS_PEOPLE_SQL),
+    (masking.generalize_gender, masking.GENERALIZED_GENDER_SQL),
+    (masking.generalize_residence, masking.GENERALIZED_RESIDENCE_SQL),
+    (masking.generalize_city, masking.GENERALIZED_CITY_SQL),
+    (masking.generalize_age, masking.GENERALIZED_AGE_SQL),
+    (masking.swap_gender_codes, masking.SWAPPED_GENDER_SQL),
+    (masking.recode_residences, masking.RECODED_RESIDENCE_SQL),
+    (masking.recode_residences_or_null, masking.RECODED_RESIDENCE_OR_NULL_SQL),
+    (masking.age_names_by_gender, masking.AGE_NAMES_SQL),
+    (masking.infant_codes_by_period, masking.INFANT_CODES_SQL),
+    (loading.outline_edges, loading.OUTLINE_EDGES_SQL),
+    (loading.outline_ancestor_levels, loading.OUTLINE_ANCESTORS_SQL),
+    (loading.lookup_maps, loading.LOOKUP_MAPS_SQL),
+    (loading.conditional_rules, loading.CONDITIONAL_RULES_SQL),
+    (loading.record_schemas, loading.RECORD_SCHEMAS_SQL),
     (masking.mean_ages, masking.MEAN_AGES_SQL),
     (masking.gender_sum_ages, masking.GENDER_SUM_AGES_SQL),
     (masking.microaggregate_ages, masking.MICROAGGREGATED_AGES_SQL),

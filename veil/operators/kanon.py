@@ -14,6 +14,7 @@ still has at least ``k`` rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -35,6 +36,8 @@ _RANK = "__veil_rank"
 
 # Largest number of keep-column parts whose offsets are computed in one window.
 MAX_WINDOW_PARTS = 1_000_000
+# Rows clustered per task by the greedy step (about 800 blocks of 256 rows).
+GREEDY_ROWS_PER_TASK = 200_000
 
 
 def _collapse_aggs(attrs: Sequence[str], marker: str) -> list[Column]:
@@ -329,6 +332,11 @@ def k_anonymize(
         clustered = blocks.withColumn(_CLUSTER, F.lit(0).cast("bigint"))
     else:
         text = blocks.select(_PART, _BLOCK, id_col, *[F.col(a).cast("string").alias(a) for a in quasi])
+        # Clustering is CPU-bound Python on little data: spread blocks over enough
+        # tasks explicitly, since adaptive execution would merge the small shuffle
+        # partitions into a few tasks.
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / GREEDY_ROWS_PER_TASK))
+        text = text.repartition(tasks, _PART, _BLOCK)
         schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(_CLUSTER, T.LongType())])
         assigned = text.groupBy(_PART, _BLOCK).applyInPandas(_greedy_udf(quasi, id_col, k, marker), schema)
         clustered = blocks.join(assigned, id_col)

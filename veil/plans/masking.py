@@ -15,9 +15,7 @@ from veil.common import read_table
 from veil.operators import aggregates, approx, kanon, lookups, masks, ranking
 from veil.operators.joins import join_on
 from veil.plans import sides
-
-PATIENT_COLUMNS = "id, gender, age, residence, time, empty, recorded_at, arrived_at"
-PEOPLE_COLUMNS = "id, gender, age, name, surname, residence, postcode"
+from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL, RULE_CTES_SQL
 
 # ---------------------------------------------------------------------------
 # Suppression, blurring, tokens
@@ -59,7 +57,7 @@ def blur_patient_ids(spark: SparkSession, root: str) -> DataFrame:
     return masks.blur(read_table(spark, root, "patients"), "id", 2, 2)
 
 
-BLURRED_IDS_SQL = f"""
+BLURRED_IDS_SQL = """
 SELECT CASE WHEN length(CAST(id AS VARCHAR)) < 4 THEN CAST(id AS VARCHAR)
             ELSE left(CAST(id AS VARCHAR), 2) || '****' || right(CAST(id AS VARCHAR), 2) END AS id,
        gender, age, residence, time, empty, recorded_at, arrived_at
@@ -107,7 +105,7 @@ def scale_ages(spark: SparkSession, root: str) -> DataFrame:
     return masks.scale(read_table(spark, root, "patients"), "age", 0.1)
 
 
-SCALED_AGES_SQL = f"""
+SCALED_AGES_SQL = """
 SELECT id, gender, CAST(age AS DOUBLE) + 0.1 * CAST(age AS DOUBLE) AS age,
        residence, time, empty, recorded_at, arrived_at FROM patients
 """
@@ -178,6 +176,25 @@ def generalize_age(spark: SparkSession, root: str) -> DataFrame:
                               sides.hierarchy(spark, root, "age"), 1, on_missing="suppress")
 
 
+def _generalized_sql(table: str, column: str, outline: str, level: int, columns: list[str], as_text: bool) -> str:
+    value = f"CAST({column} AS VARCHAR)" if as_text else column
+    picked = ", ".join(
+        f"""CASE WHEN {column} IS NULL THEN NULL ELSE coalesce((SELECT u.ancestor FROM up u
+              WHERE u.outline = '{outline}' AND u.level = {level} AND u.node = {value}), '****') END AS {column}"""
+        if c == column else c
+        for c in columns
+    )
+    return OUTLINE_CTES_SQL + f"SELECT {picked} FROM {table}"
+
+
+_PATIENT_COLS = ["id", "gender", "age", "residence", "time", "empty", "recorded_at", "arrived_at"]
+_PEOPLE_COLS = ["id", "gender", "age", "name", "surname", "residence", "postcode"]
+GENERALIZED_GENDER_SQL = _generalized_sql("patients", "gender", "gender", 1, _PATIENT_COLS, False)
+GENERALIZED_RESIDENCE_SQL = _generalized_sql("patients", "residence", "residence", 2, _PATIENT_COLS, False)
+GENERALIZED_CITY_SQL = _generalized_sql("people", "residence", "city", 2, _PEOPLE_COLS, False)
+GENERALIZED_AGE_SQL = _generalized_sql("patients", "age", "age", 1, _PATIENT_COLS, True)
+
+
 def swap_gender_codes(spark: SparkSession, root: str) -> DataFrame:
     """Gender codes swapped through the ``gender_swap`` map; others pass through."""
     return lookups.substitute(read_table(spark, root, "patients"), "gender", sides.lookup(spark, root, "gender_swap"))
@@ -195,6 +212,19 @@ def recode_residences_or_null(spark: SparkSession, root: str) -> DataFrame:
                               sides.lookup(spark, root, "residence_recode"), on_missing="null")
 
 
+def _substituted_sql(column: str, select_value: str) -> str:
+    cols = ", ".join(f"{select_value} AS {c}" if c == column else c for c in _PATIENT_COLS)
+    return f"SELECT {cols} FROM patients"
+
+
+SWAPPED_GENDER_SQL = MAPPING_CTES_SQL + _substituted_sql(
+    "gender", "coalesce((SELECT replacement FROM maps WHERE map = 'gender_swap' AND key = gender), gender)")
+RECODED_RESIDENCE_SQL = MAPPING_CTES_SQL + _substituted_sql(
+    "residence", "coalesce((SELECT replacement FROM maps WHERE map = 'residence_recode' AND key = residence), residence)")
+RECODED_RESIDENCE_OR_NULL_SQL = MAPPING_CTES_SQL + _substituted_sql(
+    "residence", "(SELECT replacement FROM maps WHERE map = 'residence_recode' AND key = residence)")
+
+
 def age_names_by_gender(spark: SparkSession, root: str) -> DataFrame:
     """Ages replaced by per-gender names from the ``age_names`` rules."""
     return lookups.substitute_by(read_table(spark, root, "patients"), "age", "gender",
@@ -207,12 +237,20 @@ def infant_codes_by_period(spark: SparkSession, root: str) -> DataFrame:
                                  sides.rule_set(spark, root, "infant_codes"))
 
 
+AGE_NAMES_SQL = RULE_CTES_SQL + _substituted_sql(
+    "age", "CASE WHEN age IS NULL THEN NULL ELSE coalesce((SELECT replacement FROM rules WHERE rule_set = 'age_names'"
+           " AND condition = gender AND key = age), CAST(age AS VARCHAR)) END")
+INFANT_CODES_SQL = RULE_CTES_SQL + _substituted_sql(
+    "age", "CASE WHEN age IS NULL THEN NULL ELSE coalesce((SELECT replacement FROM rules WHERE rule_set = 'infant_codes'"
+           " AND condition = time AND key = age), CAST(age AS VARCHAR)) END")
+
+
 def join_patients_people(spark: SparkSession, root: str) -> DataFrame:
     """Patient records joined to the person register on id, register key dropped."""
     return join_on(read_table(spark, root, "patients"), read_table(spark, root, "people"), "id", "id", "person_")
 
 
-JOINED_PATIENTS_PEOPLE_SQL = f"""
+JOINED_PATIENTS_PEOPLE_SQL = """
 SELECT p.*, q.gender AS person_gender, q.age AS person_age, q.name AS person_name,
        q.surname AS person_surname, q.residence AS person_residence, q.postcode AS person_postcode
 FROM patients p JOIN people q ON p.id = q.id
