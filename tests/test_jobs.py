@@ -47,6 +47,16 @@ CHECKED = [
     (reports.reidentification_report, reports.REIDENTIFICATION_SQL),
     (reports.repeated_people, reports.REPEATED_PEOPLE_SQL),
     (reports.outline_coverage, reports.OUTLINE_COVERAGE_SQL),
+    (releases.names_release, releases.NAMES_RELEASE_SQL),
+    (releases.patient_release, releases.PATIENT_RELEASE_SQL),
+    (releases.age_bounds_release, releases.AGE_BOUNDS_RELEASE_SQL),
+    (releases.reset_policy, releases.RESET_POLICY_SQL),
+    (releases.upsert_masked_release, releases.MASKED_RELEASE_SQL),
+    (releases.k_anonymous_keep_time, releases.K_ANONYMOUS_KEEP_TIME_SQL),
+    (releases.k_anonymous_keep_time_gender, releases.K_ANONYMOUS_KEEP_TIME_GENDER_SQL),
+    (releases.k_anonymous_rows, releases.K_ANONYMOUS_ROWS_SQL),
+    (reports.suppression_report, reports.SUPPRESSION_LOSS_SQL),
+    (loading.export_release_csv, loading.RELEASE_CSV_SQL),
 ]
 
 

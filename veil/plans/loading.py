@@ -212,3 +212,5 @@ SELECT dataset, CAST(position AS INTEGER) AS position, n[position] AS column_nam
                         WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' END AS spark_type
 FROM cols
 """
+
+RELEASE_CSV_SQL = "SELECT id, gender, age, residence, time, empty FROM patients"

@@ -11,6 +11,7 @@ from veil.functions import masks as m
 from veil.operators import kanon
 from veil.operators.versions import latest_versions
 from veil.plans import sides
+from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL
 from veil.plans.policy import PolicyContext, apply_policy
 from veil.sources.scripts import load_policy_scripts, script_steps
 from veil.streaming.keyed_table import KeyedTable, upsert_in_batches
@@ -201,3 +202,86 @@ SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY id ORDER BY arriv
 def latest_patient_versions(spark: SparkSession, root: str) -> DataFrame:
     """For each patient id, the version that arrived last."""
     return sides.latest_patients(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Plain SQL statements of the releases above
+
+
+def released_sql(col: str, over: str = "") -> str:
+    """SQL releasing one attribute of a block: null, the shared value, or the marker."""
+    def agg(f: str) -> str:
+        return f"{f}({col}){over}"
+    return (f"CASE WHEN {agg('count')} = 0 THEN NULL "
+            f"WHEN {agg('count')} = count(*){over} AND {agg('min')} = {agg('max')} "
+            f"THEN CAST({'min(' + col + ')' + over if over else 'min(' + col + ')'} AS VARCHAR) ELSE '****' END AS {col}")
+
+
+LATEST_PATIENTS_SQL = "SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC) = 1"
+SORTED_ORDER_SQL = "gender NULLS FIRST, age NULLS FIRST, residence NULLS FIRST, time NULLS FIRST, id"
+BLOCK_OF_RANK_SQL = "least((r - 1) // 3, greatest(n // 3 - 1, 0))"
+COLLAPSED_BLOCK_SQL = ", ".join(released_sql(c) for c in QUASI) + ", count(*) AS size"
+
+NAMES_RELEASE_SQL = "SELECT id, gender, age, '****' AS name, '****' AS surname, residence, postcode FROM people"
+
+PATIENT_RELEASE_SQL = OUTLINE_CTES_SQL + """
+SELECT CASE WHEN length(CAST(id AS VARCHAR)) < 4 THEN CAST(id AS VARCHAR)
+            ELSE left(CAST(id AS VARCHAR), 2) || '****' || right(CAST(id AS VARCHAR), 2) END AS id,
+       gender,
+       CAST(age - age % 5 AS VARCHAR) || '-' || CAST(age - age % 5 + 5 AS VARCHAR) AS age,
+       CASE WHEN residence IS NULL THEN NULL ELSE coalesce((SELECT u.ancestor FROM up u
+            WHERE u.outline = 'residence' AND u.level = 1 AND u.node = residence), '****') END AS residence,
+       sha256(time) AS time, empty
+FROM patients
+"""
+
+AGE_BOUNDS_RELEASE_SQL = MAPPING_CTES_SQL + """
+SELECT id, coalesce((SELECT replacement FROM maps WHERE map = 'gender_swap' AND key = gender), gender) AS gender,
+       CASE WHEN age <= 18 THEN '<18' WHEN age <= 30 THEN '19-30'
+            WHEN age <= 65 THEN '31-65' WHEN age > 65 THEN '>65' END AS age,
+       residence, time, empty
+FROM patients
+"""
+
+RESET_POLICY_SQL = "SELECT * FROM patients"
+
+MASKED_RELEASE_SQL = f"""
+WITH latest AS ({LATEST_PATIENTS_SQL})
+SELECT id, gender, CAST(age - age % 5 AS VARCHAR) || '-' || CAST(age - age % 5 + 5 AS VARCHAR) AS age,
+       residence, time, arrived_at FROM latest
+"""
+
+K_ANONYMOUS_KEEP_TIME_SQL = f"""
+WITH latest AS ({LATEST_PATIENTS_SQL}),
+split AS (SELECT min(c) >= 3 AS s FROM (SELECT count(*) AS c FROM latest GROUP BY time)),
+parted AS (SELECT l.*, (SELECT s FROM split) AS sp,
+                  CASE WHEN (SELECT s FROM split) THEN time END AS pt FROM latest l),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sp, pt ORDER BY {SORTED_ORDER_SQL}) AS r,
+                  count(*) OVER (PARTITION BY sp, pt) AS n FROM parted),
+blocks AS (SELECT *, {BLOCK_OF_RANK_SQL} AS b FROM ranked)
+SELECT {COLLAPSED_BLOCK_SQL} FROM blocks GROUP BY sp, pt, b
+"""
+
+K_ANONYMOUS_KEEP_TIME_GENDER_SQL = f"""
+WITH latest AS ({LATEST_PATIENTS_SQL}),
+split AS (SELECT min(c) >= 3 AS s FROM (SELECT count(*) AS c FROM latest GROUP BY time)),
+parted AS (SELECT l.*, (SELECT s FROM split) AS sp,
+                  CASE WHEN (SELECT s FROM split) THEN time END AS pt FROM latest l),
+split2 AS (SELECT sp, pt, min(c) >= 3 AS s2 FROM
+             (SELECT sp, pt, gender, count(*) AS c FROM parted GROUP BY sp, pt, gender) GROUP BY sp, pt),
+parted2 AS (SELECT p.*, q.s2, CASE WHEN q.s2 THEN p.gender END AS pg
+            FROM parted p JOIN split2 q ON p.sp = q.sp AND p.pt IS NOT DISTINCT FROM q.pt),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sp, pt, s2, pg ORDER BY {SORTED_ORDER_SQL}) AS r,
+                  count(*) OVER (PARTITION BY sp, pt, s2, pg) AS n FROM parted2),
+blocks AS (SELECT *, {BLOCK_OF_RANK_SQL} AS b FROM ranked)
+SELECT {COLLAPSED_BLOCK_SQL} FROM blocks GROUP BY sp, pt, s2, pg, b
+"""
+
+K_ANONYMOUS_ROWS_SQL = f"""
+WITH latest AS ({LATEST_PATIENTS_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY {SORTED_ORDER_SQL}) AS r, count(*) OVER () AS n FROM latest),
+blocks AS (SELECT *, {BLOCK_OF_RANK_SQL} AS b FROM ranked)
+SELECT {", ".join(released_sql(c, " OVER w") for c in QUASI)}, empty, recorded_at, arrived_at,
+       count(*) OVER w AS size
+FROM blocks WINDOW w AS (PARTITION BY b)
+"""

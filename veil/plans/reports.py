@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from veil.common import read_table
 from veil.operators import risk
 from veil.plans import sides
-from veil.plans.releases import QUASI, k_anonymous_sorted
+from veil.plans.releases import (
+    BLOCK_OF_RANK_SQL,
+    COLLAPSED_BLOCK_SQL,
+    LATEST_PATIENTS_SQL,
+    QUASI,
+    SORTED_ORDER_SQL,
+    k_anonymous_sorted,
+)
 
 
 def reidentification_report(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +53,20 @@ def suppression_report(spark: SparkSession, root: str) -> DataFrame:
     return risk.suppression_loss(k_anonymous_sorted(spark, root), QUASI)
 
 
+SUPPRESSION_LOSS_SQL = f"""
+WITH latest AS ({LATEST_PATIENTS_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY {SORTED_ORDER_SQL}) AS r, count(*) OVER () AS n FROM latest),
+blocks AS (SELECT *, {BLOCK_OF_RANK_SQL} AS b FROM ranked),
+released AS (SELECT {COLLAPSED_BLOCK_SQL} FROM blocks GROUP BY b),
+total AS (SELECT sum(size) AS n FROM released)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(coalesce(sum(size) FILTER (WHERE {c} = '****'), 0) AS BIGINT) "
+    f"AS suppressed_cells, coalesce(sum(size) FILTER (WHERE {c} = '****'), 0) / (SELECT n FROM total) AS share "
+    f"FROM released"
+    for c in QUASI
+)
+
+
 def repeated_people(spark: SparkSession, root: str) -> DataFrame:
     """Persons registered more than once under different ids."""
     return risk.repeated_persons(read_table(spark, root, "people"), "id",
