@@ -35,7 +35,7 @@ def approx_quantiles(
     est = df.agg(F.percentile_approx(column, qs, accuracy).alias("v"))
     rows = est.select(F.posexplode("v").alias("i", "value"))
     table = F.array(*[F.lit(q) for q in qs])
-    return rows.select(table.getItem(F.col("i")).alias("q"), F.col("value").alias(out or column))
+    return rows.select(F.get(table, F.col("i")).alias("q"), F.col("value").alias(out or column))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, out: str = "est_rows") -> DataFrame:
