@@ -224,15 +224,27 @@ def greedy_clusters(ids: np.ndarray, codes: np.ndarray, star: np.ndarray, k: int
         return per.sum(axis=1).astype(np.float64)
 
     inf = np.inf
-    cost = np.full((n, n), inf)
-    for i in range(n):
-        c = cost_row(i)
-        cost[i, i + 1:] = c[i + 1:]
+    # cost[i, j] for i < j between open clusters; inf elsewhere. Each row keeps
+    # its minimum and the first column reaching it, so a merge only rescans the
+    # rows whose minimum moved instead of the whole matrix.
+    # Every cluster starts with one row: a differing cell costs 1 if one side is
+    # already suppressed, else 2.
+    eq = vals[:, None, :] == vals[None, :, :]
+    one = (vals == STAR)[:, None, :] ^ (vals == STAR)[None, :, :]
+    cost = np.where(eq, 0, np.where(one, 1, 2)).sum(axis=2).astype(np.float64)
+    cost[np.tril_indices(n)] = inf
+    row_min = cost.min(axis=1)
+    row_arg = cost.argmin(axis=1)
+
+    def rescan(rows) -> None:
+        for r in rows:
+            row_arg[r] = int(np.argmin(cost[r]))
+            row_min[r] = cost[r, row_arg[r]]
+
     open_count = n
     while open_count >= 2:
-        # Rows and columns of merged-away or finished clusters hold inf.
-        flat = int(np.argmin(cost))
-        i, j = divmod(flat, n)
+        i = int(np.argmin(row_min))
+        j = int(row_arg[i])
         # merge j into i (i < j so the cluster id stays the lower one)
         vals[i] = np.where(vals[i] == vals[j], vals[i], STAR)
         size[i] += size[j]
@@ -240,19 +252,34 @@ def greedy_clusters(ids: np.ndarray, codes: np.ndarray, star: np.ndarray, k: int
         owner[owner == j] = i
         cost[j, :] = inf
         cost[:, j] = inf
-        c = cost_row(i)
-        cost[i, i + 1:] = c[i + 1:]
-        cost[:i, i] = c[:i]
-        cost[i, finished] = inf
-        cost[finished, i] = inf
-        cost[i, ~alive] = inf
-        cost[~alive, i] = inf
+        row_min[j] = inf
         open_count -= 1
         if size[i] >= k:
             finished[i] = True
             open_count -= 1
             cost[i, :] = inf
             cost[:, i] = inf
+            row_min[i] = inf
+            rescan(np.flatnonzero(((row_arg == i) | (row_arg == j)) & np.isfinite(row_min)))
+            continue
+        c = cost_row(i)
+        closed = finished | ~alive
+        c[closed] = inf
+        cost[i, i + 1:] = c[i + 1:]
+        cost[:i, i] = c[:i]
+        rescan([i])
+        # Rows above i: the new cost at column i may undercut their minimum, and
+        # rows whose minimum sat at column i or j must be rescanned.
+        above = np.arange(i)
+        stale = above[((row_arg[:i] == i) | (row_arg[:i] == j)) & np.isfinite(row_min[:i])]
+        better = above[(c[:i] < row_min[:i]) | ((c[:i] == row_min[:i]) & (i < row_arg[:i]))]
+        better = better[np.isfinite(c[better])]
+        row_min[better] = c[better]
+        row_arg[better] = i
+        rescan([r for r in stale if r not in set(better)])
+        # Rows between i and j may have had their minimum at column j.
+        mid = np.flatnonzero((row_arg == j) & np.isfinite(row_min))
+        rescan(mid)
     left = np.flatnonzero(alive & ~finished)
     done = np.flatnonzero(alive & finished)
     if len(left) == 1 and len(done) > 0:
