@@ -105,5 +105,7 @@ def test_monthly_cells_set_late_rows_aside(spark):
     out = job.published(input_complete=True).collect()
     counted = [r for r in data if r[7] - r[6] <= dt.timedelta(days=30)]
     assert sum((r.records or 0) for r in out) + sum(1 for r in out if r.suppressed) <= len(counted)
+    held = job.published().collect()
+    assert {r.month_start for r in held} < {r.month_start for r in out}
     jan = [r for r in out if r.month_start == dt.datetime(2010, 1, 1) and r.residence == "2417"]
     assert jan and jan[0].records == sum(1 for r in counted if r[6].month == 1 and r[6].year == 2010 and r[3] == "2417")

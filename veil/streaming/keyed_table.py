@@ -8,8 +8,8 @@ Layout under one folder:
   idempotent.
 * ``done/batch=<n>/`` is written after the log folder is complete; a batch
   without it is treated as never applied and is replayed.
-* ``base/`` is an optional compacted snapshot covering batches up to the
-  number recorded in its file name.
+* ``base/upto=<n>/`` is an optional compacted snapshot covering batches up
+  to ``n``, valid once ``base_done/upto=<n>/`` exists.
 
 Reading merges the snapshot and the committed log by key and keeps the row
 with the greatest version, so an older version never replaces a newer one
@@ -20,6 +20,7 @@ nothing. Each upsert writes only its own batch (no rewrite of the table);
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,27 +38,17 @@ class KeyedTable:
 
     # -- progress ---------------------------------------------------------
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
-    def _batches(self, sub: str) -> list[int]:
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        if not fs.exists(folder):
+    def _numbers(self, sub: str, column: str) -> list[int]:
+        """Partition values ``column=<n>`` present under ``sub``, read with Spark."""
+        try:
+            found = self.spark.read.parquet(f"{self.path}/{sub}").select(column).distinct().collect()
+        except AnalysisException:
             return []
-        out = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(int(r[0]) for r in found)
 
     def committed(self) -> list[int]:
         """Batch numbers whose upsert finished."""
-        return self._batches("done")
+        return self._numbers("done", "batch")
 
     # -- writes -----------------------------------------------------------
 
@@ -65,7 +56,7 @@ class KeyedTable:
         """Merge one batch; replaying the same batch id gives the same table."""
         newest = latest_versions(batch, self.key, self.version)
         newest.write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
-        self.spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
             f"{self.path}/done/batch={int(batch_id)}"
         )
 
@@ -75,18 +66,21 @@ class KeyedTable:
         if not done:
             return
         current = self.read()
-        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={max(done)}")
+        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={max(done)}/data")
+        self.spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(
+            f"{self.path}/base_done/upto={max(done)}"
+        )
 
     # -- reads ------------------------------------------------------------
 
     def read(self) -> DataFrame:
         """The current table: one row per key, its newest version."""
         done = self.committed()
-        bases = self._batches_named("base", "upto=")
+        bases = self._numbers("base_done", "upto")
         base_upto = max(bases) if bases else -1
         parts = []
         if base_upto >= 0:
-            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={base_upto}"))
+            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={base_upto}/data"))
         fresh = [b for b in done if b > base_upto]
         if fresh:
             logs = self.spark.read.option("basePath", f"{self.path}/log").parquet(
@@ -100,14 +94,6 @@ class KeyedTable:
             merged = merged.unionByName(p)
         return latest_versions(merged, self.key, self.version)
 
-    def _batches_named(self, sub: str, prefix: str) -> list[int]:
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        if not fs.exists(folder):
-            return []
-        return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(folder)
-                      if s.getPath().getName().startswith(prefix))
-
 
 def upsert_in_batches(table: KeyedTable, source: DataFrame, batch_of, transform=None) -> KeyedTable:
     """Merge ``source`` into ``table`` batch by batch, in batch order.

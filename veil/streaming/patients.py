@@ -17,6 +17,7 @@ without losing or repeating rows:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,7 +110,6 @@ class MonthlySmallCells:
         self.path = path.rstrip("/")
         self.late_days = late_days
         self.threshold = threshold
-        self._progress = KeyedTable(spark, f"{self.path}/progress", "batch", "batch")
 
     def _late(self) -> F.Column:
         return F.col("arrived_at") > F.col("recorded_at") + F.expr(f"INTERVAL {int(self.late_days)} DAYS")
@@ -123,16 +123,26 @@ class MonthlySmallCells:
                 F.date_trunc("month", "recorded_at").cast("timestamp_ntz").alias("month_start"), "residence"
             ).agg(F.count(F.lit(1)).alias("records"))
             counts.write.mode("overwrite").parquet(f"{self.path}/counts/batch={batch_id}")
-            seen = batch.agg(F.max("arrived_at").alias("max_arrived"), F.lit(batch_id).cast("long").alias("batch"))
-            self._progress.upsert(seen, batch_id)
+            # Written last: its presence marks the batch as complete.
+            seen = batch.agg(F.max("arrived_at").alias("max_arrived"))
+            seen.write.mode("overwrite").parquet(f"{self.path}/progress/batch={batch_id}")
         finally:
             batch.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return _run(stream.writeStream.foreachBatch(self.process), checkpoint)
 
+    def _progress(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/progress")
+        except AnalysisException:
+            return None
+
     def _committed(self) -> list[int]:
-        return self._progress.committed()
+        progress = self._progress()
+        if progress is None:
+            return []
+        return sorted(int(r[0]) for r in progress.select("batch").distinct().collect())
 
     def published(self, input_complete: bool = False) -> DataFrame:
         """Final months: ``(month_start, residence, records, suppressed)``.
@@ -147,9 +157,9 @@ class MonthlySmallCells:
             *[f"{self.path}/counts/batch={b}" for b in done]).drop("batch")
         total = counts.groupBy("month_start", "residence").agg(F.sum("records").alias("records"))
         if not input_complete:
-            horizon = self._progress.read().agg(F.max("max_arrived")).scalar()
+            horizon = self._progress().agg(F.max("max_arrived")).first()[0]
             month_end = F.add_months(F.col("month_start"), 1).cast("timestamp_ntz")
-            total = total.filter(month_end + F.expr(f"INTERVAL {int(self.late_days)} DAYS") < horizon)
+            total = total.filter(month_end + F.expr(f"INTERVAL {int(self.late_days)} DAYS") < F.lit(horizon))
         small = F.col("records") < F.lit(self.threshold)
         return total.select(
             "month_start", "residence",
