@@ -100,6 +100,10 @@ def closest_pair(
         F.col(block).alias("block"), F.col(id_col).alias("id"), F.explode(F.array(*variants)).alias("x")
     ).select("block", "id", "x.*")
     group = ["block", "e", *[f"v{i}" for i in range(d)]]
+    # The expanded rows are sorted per group; keep them spread over the
+    # configured number of tasks instead of letting the shuffle be merged.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, *group, "s")
     w = Window.partitionBy(*group, "s").orderBy("id")
     top = rows.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 2)
     aggs = []

@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 from veil.common import require_columns
 from veil.functions.keyed_random import fresh_seed, keyed_bits
 
-# Target rows per rank bucket; a bucket is one window partition.
+# Target rows per rank bucket; a bucket is one window partition. The split
+# points become a comparison tree in the plan, so their number is capped.
 DEFAULT_BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 32
 
 _MULT = "__veil_m"
