@@ -125,3 +125,27 @@ def test_conditional_rules(spark):
     ok, rejected = lookups.load_conditional_rules(df)
     assert sorted(tuple(r) for r in ok.collect()) == [("r", "F", 24, "a"), ("r", "f", 24, "d")]
     assert sorted((r.condition, r.key) for r in rejected.collect()) == [("F", 25), ("M", 24)]
+
+
+def test_read_records_treats_quotes_as_text_and_fails_on_bad_lines(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/good.csv", "w", encoding="utf-8") as fh:
+        fh.write('1,F,23,"2417",2008 - 2010,\n2,M,,2418,2011 - 2013,note\n')
+    rows = records.read_records(spark, f"{folder}/good.csv", PATIENT).orderBy("id").collect()
+    assert rows[0].residence == '"2417"' and rows[0].empty is None
+    assert rows[1].age is None and rows[1].empty == "note"
+    with open(f"{folder}/bad.csv", "w", encoding="utf-8") as fh:
+        fh.write("x,F,23,2417,2008 - 2010,\n")
+    with pytest.raises(Exception):
+        records.read_records(spark, f"{folder}/bad.csv", PATIENT).collect()
+
+
+def test_write_records_round_trip(spark):
+    from veil.common import work_dir
+
+    df = spark.createDataFrame([(1, "F", 3, "a", "p", None)], PATIENT)
+    path = work_dir(spark, "test-write") + "/out"
+    records.write_records(df, path)
+    assert spark.read.parquet(path).collect() == df.collect()

@@ -164,3 +164,16 @@ def read_csv_folders(spark: SparkSession, path: str, schema: T.StructType, parti
         .csv(path)
     )
 
+
+
+def write_records(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+    """Write a masked table as a distributed release (parquet by default, or headerless CSV)."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.option("header", "false").option("escape", '"').option("emptyValue", '""').csv(path)
+    else:
+        raise ValueError("format must be 'parquet' or 'csv'")
