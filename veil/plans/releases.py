@@ -18,6 +18,8 @@ from veil.streaming.keyed_table import KeyedTable, upsert_in_batches
 
 QUASI = ["gender", "age", "residence", "time"]
 SCRIPT_SEED = "policy-seed-7"
+# Script commands whose operators make several passes over their input.
+MULTI_PASS = {"average", "aggregate", "UMicroaggregation", "shuffle", "kAnonymity"}
 
 
 def _steps(spark: SparkSession, root: str, script: str):
@@ -56,6 +58,10 @@ def run_script(spark: SparkSession, root: str, script: str, dataset: str, table:
     if latest:
         source = latest_versions(source, "id", "arrived_at")
     data = sides.declared(source, schema)
+    if {c for c, _ in steps} & MULTI_PASS:
+        # Aggregate, rank-based and clustering steps read their input several
+        # times (counts, split points, joins back): keep it once.
+        data = data.persist()
     masked = apply_policy(data, steps, _context(spark, root, steps))
     return _write(spark, masked, f"script-{script}")
 
