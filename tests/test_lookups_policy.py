@@ -55,6 +55,7 @@ def test_join_on_drops_right_key_and_refuses_clashes(spark):
 
 
 def test_policy_steps_reset_and_checks(spark):
+    # A made-up person register.
     df = spark.createDataFrame([(1, "Ann", 23), (2, None, 41)], "id long, name string, age int")
     out = apply_policy(df, [("suppress", ["name"]), ("bucketize", ["age", "18,30,65"])])
     assert [tuple(r) for r in out.collect()] == [(1, "****", "19-30"), (2, "****", "31-65")]

@@ -30,6 +30,7 @@ def test_suppress_if_different(spark):
 
 
 def test_blur_examples(spark):
+    # Names and ids here are made up for the test.
     df = spark.createDataFrame([("12345678",), ("abcd",), ("abc",), (None,), ("Kroová",)], "s string")
     assert values(df.select(m.blur("s", 2, 2)), 0) == ["12****78", "ab****cd", "abc", None, "Kr****vá"]
     assert values(df.select(m.blur("s", 1, 1)), 0)[-1] == "K****á"

@@ -16,6 +16,7 @@ def lines_df(spark, rows):
 
 
 def test_plain_lines_parse_or_quarantine(spark):
+    # Patient lines, broken ones included, are made up for the test.
     rows = [
         ("a", 1, "1,F,23,2417,2008 - 2010,"),
         ("a", 2, "2,M,,2417,2008 - 2010,2011-01-02"),
@@ -36,6 +37,7 @@ def test_plain_lines_parse_or_quarantine(spark):
 
 
 def test_quoted_lines(spark):
+    # Made-up export lines with quoting.
     rows = [
         ("e", 2, '"1","F",23,"24,17","2008 - 2010",""'),
         ("e", 3, '2,M,30,2417,2008 - 2010,'),
@@ -51,6 +53,7 @@ def test_quoted_lines(spark):
 
 
 def test_csv_round_trip_keeps_odd_values(spark):
+    # Made-up records with awkward text.
     from veil.common import work_dir
 
     rows = [

@@ -17,6 +17,7 @@ T0 = dt.datetime(2010, 1, 1)
 
 
 def rows():
+    """Made-up patient versions: daily records, one re-delivery and one late arrival."""
     out = []
     for i in range(60):
         rec = T0 + dt.timedelta(days=i)

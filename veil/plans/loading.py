@@ -64,20 +64,20 @@ def policy_scripts(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str, prefix: str, lenient: bool, job: str) -> tuple[DataFrame, DataFrame]:
     """Parse one family of CSV files and write parsed rows and bad lines in one pass.
 
-    The judged lines are written once as a table partitioned by status, so
+    The classified lines are written once as a table partitioned by status, so
     the raw lines are read a single time; parsed rows and the quarantine are
     then read back from their partitions.
     """
     schema = sides.schema_of(spark, root, "patients")
     lines = read_table(spark, root, "record_lines").filter(F.col("file").startswith(prefix))
     if lenient:
-        judged = records.judge_quoted(records.skip_first_line(lines), schema)
+        classified = records.classify_quoted(records.skip_first_line(lines), schema)
     else:
-        judged = records.judge_plain(lines, schema)
+        classified = records.classify_plain(lines, schema)
     out = f"{work_dir(spark, job)}/lines"
-    judged.write.mode("errorifexists").partitionBy("status").parquet(out)
-    back = spark.read.schema(judged.schema).parquet(out)
-    return records.split_judged(back, schema)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(out)
+    back = spark.read.schema(classified.schema).parquet(out)
+    return records.split_classified(back, schema)
 
 
 def ingest_intake_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -63,9 +63,9 @@ def load_conditional_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(F.col("__filled") < F.col("__n"), F.lit("null replacement")).when(
         F.col("__n") > 1, F.lit("conflicting replacements")
     )
-    judged = grouped.withColumn("reason", reason)
-    accepted = judged.filter(F.col("reason").isNull()).select("rule_set", "condition", "key", "replacement")
-    rejected = judged.filter(F.col("reason").isNotNull()).select("rule_set", "condition", "key", "reason")
+    checked = grouped.withColumn("reason", reason)
+    accepted = checked.filter(F.col("reason").isNull()).select("rule_set", "condition", "key", "replacement")
+    rejected = checked.filter(F.col("reason").isNotNull()).select("rule_set", "condition", "key", "reason")
     return accepted, rejected
 
 

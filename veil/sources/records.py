@@ -43,7 +43,7 @@ def _typed(text: Column, dtype: T.DataType, empty_is_null: bool) -> tuple[Column
     raise TypeError(f"unsupported column type {dtype.simpleString()}")
 
 
-def _judge(fields: Column, texts: list[Column], lines: DataFrame, schema: T.StructType,
+def _classify(fields: Column, texts: list[Column], lines: DataFrame, schema: T.StructType,
            required, empty_is_null: bool) -> DataFrame:
     """Every line with its typed fields and ``status``: ``parsed`` or ``quarantine``."""
     required = tuple(required) or (schema.fieldNames()[0],)
@@ -59,10 +59,10 @@ def _judge(fields: Column, texts: list[Column], lines: DataFrame, schema: T.Stru
     return lines.select("file", "line_no", "line", *values, status.alias("status"))
 
 
-def split_judged(judged: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, quarantine)`` from judged lines: typed rows, and raw bad lines."""
-    parsed = judged.filter(F.col("status") == "parsed").select("file", "line_no", *schema.fieldNames())
-    quarantine = judged.filter(F.col("status") == "quarantine").select("file", "line_no", "line")
+def split_classified(classified: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """``(parsed, quarantine)`` from classified lines: typed rows, and raw bad lines."""
+    parsed = classified.filter(F.col("status") == "parsed").select("file", "line_no", *schema.fieldNames())
+    quarantine = classified.filter(F.col("status") == "quarantine").select("file", "line_no", "line")
     return parsed, quarantine
 
 
@@ -77,14 +77,14 @@ def parse_plain(lines: DataFrame, schema: T.StructType, required=()) -> tuple[Da
     ``file`` and ``line_no``; quarantine holds ``(file, line_no, line)`` of
     every other line.
     """
-    return split_judged(judge_plain(lines, schema, required), schema)
+    return split_classified(classify_plain(lines, schema, required), schema)
 
 
-def judge_plain(lines: DataFrame, schema: T.StructType, required=()) -> DataFrame:
+def classify_plain(lines: DataFrame, schema: T.StructType, required=()) -> DataFrame:
     """Lines split at every comma, typed, with a parse ``status`` per line."""
     fields = F.split(F.col("line"), ",", -1)
     texts = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(schema))]
-    return _judge(fields, texts, lines, schema, required, empty_is_null=True)
+    return _classify(fields, texts, lines, schema, required, empty_is_null=True)
 
 
 def parse_quoted(lines: DataFrame, schema: T.StructType, required=()) -> tuple[DataFrame, DataFrame]:
@@ -95,10 +95,10 @@ def parse_quoted(lines: DataFrame, schema: T.StructType, required=()) -> tuple[D
     unquoted empty field reads as null and a quoted empty field as the empty
     string. Validity is as in ``parse_plain``.
     """
-    return split_judged(judge_quoted(lines, schema, required), schema)
+    return split_classified(classify_quoted(lines, schema, required), schema)
 
 
-def judge_quoted(lines: DataFrame, schema: T.StructType, required=()) -> DataFrame:
+def classify_quoted(lines: DataFrame, schema: T.StructType, required=()) -> DataFrame:
     """Lines split at commas outside double quotes, unquoted, typed, with a ``status``."""
     fields = F.split(F.col("line"), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
     texts = []
@@ -106,7 +106,7 @@ def judge_quoted(lines: DataFrame, schema: T.StructType, required=()) -> DataFra
         f = F.try_element_at(fields, F.lit(i + 1))
         inner = F.regexp_replace(f.substr(F.lit(2), F.char_length(f) - 2), '""', '"')
         texts.append(F.when(f.rlike('^".*"$'), inner).when(f == "", F.lit(None).cast("string")).otherwise(f))
-    return _judge(fields, texts, lines, schema, required, empty_is_null=False)
+    return _classify(fields, texts, lines, schema, required, empty_is_null=False)
 
 
 def skip_first_line(lines: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def load_record_schemas(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               F.format_string("%d names but %d types", F.size("names"), F.size("types")))
         .when(F.size(unsupported) > 0, F.concat(F.lit("unsupported type "), F.array_join(unsupported, ",")))
     )
-    judged = split.withColumn("reason", reason)
-    rejected = judged.filter(F.col("reason").isNotNull()).select("dataset", "reason")
-    valid = judged.filter(F.col("reason").isNull())
+    checked = split.withColumn("reason", reason)
+    rejected = checked.filter(F.col("reason").isNotNull()).select("dataset", "reason")
+    valid = checked.filter(F.col("reason").isNull())
     columns = valid.select(
         "dataset", F.posexplode(F.arrays_zip("names", "types")).alias("pos", "nt")
     ).select(
