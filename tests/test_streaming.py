@@ -110,3 +110,17 @@ def test_monthly_cells_set_late_rows_aside(spark):
     assert {r.month_start for r in held} < {r.month_start for r in out}
     jan = [r for r in out if r.month_start == dt.datetime(2010, 1, 1) and r.residence == "2417"]
     assert jan and jan[0].records == sum(1 for r in counted if r[6].month == 1 and r[6].year == 2010 and r[3] == "2417")
+
+
+def test_catch_up_merge_equals_batch_by_batch(spark):
+    data = rows()
+    src = spark.createDataFrame(data, PATIENT_SCHEMA)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = F.dayofyear("arrived_at")
+    one = KeyedTable(spark, f"{base}/one", "id", "arrived_at")
+    upsert_in_batches(one, src.filter(F.col("arrived_at") < T0 + dt.timedelta(days=20)), day)
+    upsert_in_batches(one, src, day, together=True)        # resumes: only missing batches
+    each = KeyedTable(spark, f"{base}/each", "id", "arrived_at")
+    upsert_in_batches(each, src, day)
+    assert sorted(map(tuple, one.read().collect())) == sorted(map(tuple, each.read().collect()))
+    assert one.committed() == each.committed()

@@ -163,11 +163,12 @@ def k_anonymous_greedy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_masked_release(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Merge patient records into a masked release by id, one arrival year at a time.
+    """Merge patient records into a masked release by id in yearly arrival batches.
 
     A version replaces the stored one only if it arrived later; progress is
     recorded per batch, so a stopped job resumes without losing or repeating
-    a batch. Returns the release after every batch is merged.
+    a batch. All batches not yet merged are caught up by one job. Returns the
+    release after every batch is merged.
     """
     path = path or f"{work_dir(spark, 'masked-release')}/table"
     table = KeyedTable(spark, path, "id", "arrived_at")
@@ -177,7 +178,7 @@ def upsert_masked_release(spark: SparkSession, root: str, path: str | None = Non
     def mask(batch: DataFrame) -> DataFrame:
         return batch.withColumn("age", m.bucket_width("age", 5))
 
-    upsert_in_batches(table, source, year, mask)
+    upsert_in_batches(table, source, year, mask, together=True)
     return table.read().select("id", "gender", "age", "residence", "time", "arrived_at")
 
 

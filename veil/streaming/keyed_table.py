@@ -60,6 +60,31 @@ class KeyedTable:
             f"{self.path}/done/batch={int(batch_id)}"
         )
 
+    def upsert_pending(self, rows: DataFrame, batch_col: str) -> list[int]:
+        """Merge every batch of ``rows`` not yet committed, in one distributed write.
+
+        Each pending batch is reduced to its newest version per key and written
+        to its own ``log/batch=<n>`` folder (dynamic partition overwrite, so a
+        rerun after a crash rewrites exactly those folders); the markers are
+        written afterwards. Returns the batch numbers merged.
+        """
+        done = set(self.committed())
+        numbers = [int(r[0]) for r in rows.select(batch_col).distinct().collect()]
+        pending = sorted(n for n in numbers if n not in done)
+        if not pending:
+            return []
+        todo = rows.filter(F.col(batch_col).isin(pending))
+        others = [c for c in todo.columns if c not in (batch_col, self.key)]
+        newest = todo.groupBy(batch_col, self.key).agg(
+            F.max_by(F.struct(*others), F.col(self.version)).alias("__veil_row")
+        ).select(batch_col, self.key, *[F.col(f"__veil_row.{c}").alias(c) for c in others])
+        (newest.withColumnRenamed(batch_col, "batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.path}/log"))
+        markers = self.spark.createDataFrame([(True, n) for n in pending], "committed boolean, batch long")
+        (markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{self.path}/done"))
+        return pending
+
     def compact(self) -> None:
         """Fold the snapshot and the committed log into a new snapshot."""
         done = self.committed()
@@ -95,15 +120,22 @@ class KeyedTable:
         return latest_versions(merged, self.key, self.version)
 
 
-def upsert_in_batches(table: KeyedTable, source: DataFrame, batch_of, transform=None) -> KeyedTable:
+def upsert_in_batches(table: KeyedTable, source: DataFrame, batch_of, transform=None,
+                      together: bool = False) -> KeyedTable:
     """Merge ``source`` into ``table`` batch by batch, in batch order.
 
     ``batch_of`` is a column giving each row's batch number (for example its
     arrival month); batches already committed are skipped, so a job stopped
     part way resumes where it left off without losing or repeating a batch.
-    ``transform`` (a mask) is applied to each batch before it is merged.
+    ``transform`` (a row-local mask) is applied to each batch before it is
+    merged. With ``together`` all pending batches are merged by one job (a
+    catch-up run); otherwise one job per batch, in batch order.
     """
     tagged = source.withColumn("__veil_batch", batch_of.cast("long"))
+    if together:
+        masked = transform(tagged) if transform is not None else tagged
+        table.upsert_pending(masked, "__veil_batch")
+        return table
     numbers = [r[0] for r in tagged.select("__veil_batch").distinct().orderBy("__veil_batch").collect()]
     done = set(table.committed())
     for n in numbers:
