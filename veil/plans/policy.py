@@ -20,6 +20,9 @@ from veil.operators import aggregates, kanon, lookups, masks, ranking
 
 Step = Callable[[DataFrame], DataFrame] | tuple[str, list[str]]
 
+# Commands built on a global rank or clustering.
+RANKED = {"UMicroaggregation", "shuffle", "kAnonymity"}
+
 
 @dataclass
 class PolicyContext:
@@ -106,8 +109,9 @@ def apply_policy(df: DataFrame, steps: Iterable[Step], ctx: PolicyContext | None
     are checked against the current table before the step is added.
     """
     ctx = ctx or PolicyContext()
+    steps = list(steps)
     current = df
-    for step in steps:
+    for n, step in enumerate(steps):
         if callable(step):
             current = current.transform(step)
             continue
@@ -120,4 +124,8 @@ def apply_policy(df: DataFrame, steps: Iterable[Step], ctx: PolicyContext | None
         if command in ("conditionalSubstitute", "aggregate"):
             require_columns(current, args[1])
         current = current.transform(command_step(command, args, ctx))
+        if command in RANKED and n < len(steps) - 1:
+            # Later steps read this result several times; keep it instead of
+            # repeating the global sort behind it.
+            current = current.persist()
     return current
