@@ -45,6 +45,7 @@ CHECKED = [
     (releases.tokenized_linkage, releases.TOKENIZED_LINKAGE_SQL),
     (releases.k_anonymous_sorted, releases.K_ANONYMOUS_SORTED_SQL),
     (reports.reidentification_report, reports.REIDENTIFICATION_SQL),
+    (reports.l_diversity_report, reports.L_DIVERSITY_SQL),
     (reports.repeated_people, reports.REPEATED_PEOPLE_SQL),
     (reports.outline_coverage, reports.OUTLINE_COVERAGE_SQL),
     (releases.names_release, releases.NAMES_RELEASE_SQL),

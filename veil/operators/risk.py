@@ -139,3 +139,32 @@ def unplaceable_values(df: DataFrame, column: str, labels: DataFrame, source_tab
         F.lit(source_table).alias("source_table"), F.lit(column).alias("source_column"), "value",
         F.col("rows").cast("bigint"),
     )
+
+
+def l_diversity(df: DataFrame, quasi: Sequence[str], sensitive: str, ls: Sequence[int] = (2, 3)) -> DataFrame:
+    """For each ``l``: classes whose sensitive column has fewer than ``l`` distinct values.
+
+    A class of equal quasi-identifiers that shows only one stay period (say)
+    reveals it for every member, however many members it has. Distinct
+    values count null as a value. Returns ``(l, classes_below_l,
+    rows_below_l, share_below_l)``. Per class, distinct values come from one
+    aggregation of (class, value) pairs, so no class is gathered in one place.
+    """
+    require_columns(df, *quasi, sensitive)
+    pairs = df.groupBy(*quasi, sensitive).agg(F.count(F.lit(1)).alias("rows"))
+    classes = pairs.groupBy(*quasi).agg(F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows"))
+    aggs = [F.sum("rows").alias("n")]
+    for lv in ls:
+        low = F.col("values") < F.lit(int(lv))
+        aggs.append(F.count(F.when(low, 1)).alias(f"c{lv}"))
+        aggs.append(F.coalesce(F.sum(F.when(low, F.col("rows"))), F.lit(0)).alias(f"r{lv}"))
+    totals = classes.agg(*aggs)
+    per_l = F.explode(F.array(*[
+        F.struct(F.lit(int(lv)).alias("l"), F.col(f"c{lv}").alias("c"), F.col(f"r{lv}").alias("r")) for lv in ls
+    ])).alias("x")
+    return totals.select("n", per_l).select(
+        F.col("x.l").cast("int").alias("l"),
+        F.col("x.c").cast("bigint").alias("classes_below_l"),
+        F.col("x.r").cast("bigint").alias("rows_below_l"),
+        (F.col("x.r") / F.col("n")).cast("double").alias("share_below_l"),
+    )

@@ -183,3 +183,29 @@ def attribute_inference(spark: SparkSession, root: str) -> DataFrame:
         F.greatest(F.col("share_f"), 1 - F.col("share_f")).alias("baseline_accuracy"),
         F.lit(float(auc)).alias("auc"),
     )
+
+
+def l_diversity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of (gender, age, residence) among the latest records whose stay period is not diverse.
+
+    For l = 2 and 3: classes with fewer than l distinct periods, the rows in
+    them and their share of all rows.
+    """
+    latest = sides.latest_patients(spark, root)
+    return risk.l_diversity(latest, ["gender", "age", "residence"], "time", (2, 3))
+
+
+L_DIVERSITY_SQL = """
+WITH latest AS (
+  SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC) = 1
+), classes AS (
+  SELECT count(DISTINCT time) + CAST(count(*) FILTER (WHERE time IS NULL) > 0 AS INTEGER) AS vals,
+         count(*) AS rows
+  FROM latest GROUP BY gender, age, residence
+), ls AS (SELECT unnest([2, 3]) AS l)
+SELECT CAST(l AS INTEGER) AS l,
+       count(*) FILTER (WHERE vals < l) AS classes_below_l,
+       CAST(coalesce(sum(rows) FILTER (WHERE vals < l), 0) AS BIGINT) AS rows_below_l,
+       coalesce(sum(rows) FILTER (WHERE vals < l), 0) / sum(rows) AS share_below_l
+FROM ls, classes GROUP BY l
+"""
