@@ -156,7 +156,7 @@ def attribute_inference(spark: SparkSession, root: str) -> DataFrame:
         (F.col("gender") == "F").cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in ("age", "residence", "time")],
         (keyed_uniform(INFERENCE_SEED, "split", "id") < 0.8).alias("train"),
-    )
+    ).persist()  # indexing, encoding, every solver iteration and scoring read it
     cols = ["age", "residence", "time"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=cols, outputCols=[f"{c}_i" for c in cols], handleInvalid="keep"),
