@@ -132,10 +132,15 @@ def test_script_releases(spark, small_dir):
 
 def test_k_anonymous_releases(spark, small_dir):
     n = releases.latest_patient_versions(spark, small_dir).count()
-    for job in (releases.k_anonymous_keep_time, releases.k_anonymous_keep_time_gender, releases.k_anonymous_greedy):
+    for job in (releases.k_anonymous_keep_time, releases.k_anonymous_keep_time_gender, releases.k_anonymous_greedy,
+                releases.k_anonymous_greedy_keep_time):
         out = job(spark, small_dir)
         assert out.agg(F.sum("size")).first()[0] == n
         assert out.agg(F.min("size")).first()[0] >= 3
+    periods = {r.time for r in releases.k_anonymous_greedy_keep_time(spark, small_dir).collect()}
+    latest = releases.latest_patient_versions(spark, small_dir)
+    if latest.groupBy("time").count().agg(F.min("count")).first()[0] >= 3:
+        assert "****" not in periods
     rows = releases.k_anonymous_rows(spark, small_dir)
     assert rows.count() == n
     counts = rows.groupBy("gender", "age", "residence", "time").count()

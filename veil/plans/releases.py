@@ -158,6 +158,12 @@ def k_anonymous_greedy(spark: SparkSession, root: str) -> DataFrame:
     return kanon.k_anonymize(data, 3, "id", QUASI)
 
 
+def k_anonymous_greedy_keep_time(spark: SparkSession, root: str) -> DataFrame:
+    """3-anonymous greedy release inside the parts that keeping the period allows."""
+    data = _latest_quasi(spark, root).select("id", *QUASI)
+    return kanon.k_anonymize(data, 3, "id", QUASI, keep=["time"])
+
+
 # ---------------------------------------------------------------------------
 # Keeping a masked release current
 
