@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from veil.functions import masks as m
 from veil.operators import masks as om

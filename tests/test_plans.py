@@ -4,7 +4,7 @@ and results do not depend on how the input is partitioned."""
 from pyspark.sql import functions as F
 
 from veil.operators import kanon, masks
-from veil.plans import masking, releases
+from veil.plans import masking
 
 
 def plan_of(df) -> str:
