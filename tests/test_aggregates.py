@@ -79,3 +79,14 @@ def test_group_sizes(spark):
     df = spark.createDataFrame([("F", 1), ("F", 1), ("F", 1), (None, 1), (None, 1)], "g string, a int")
     out = {(r.g, r.a): (r.rows, r.below_k) for r in ag.group_sizes(df, ["g", "a"], 3).collect()}
     assert out == {("F", 1): (3, False), (None, 1): (2, True)}
+
+
+def test_l_diversity_counts_null_as_a_value(spark):
+    from veil.operators.risk import l_diversity
+
+    # Made-up classes: A has periods p and null (2 values), B only p, C only null.
+    rows = [("A", "p"), ("A", None), ("A", "p"), ("B", "p"), ("B", "p"), ("C", None)]
+    df = spark.createDataFrame(rows, "g string, t string")
+    out = {r.l: (r.classes_below_l, r.rows_below_l, r.share_below_l) for r in l_diversity(df, ["g"], "t", (2, 3)).collect()}
+    assert out[2] == (2, 3, 0.5)
+    assert out[3] == (3, 6, 1.0)
