@@ -100,7 +100,7 @@ class BytePairCodec:
         self.bytes_of.update({i: token.encode() for token, i in self.special.items()})
         longest_first = sorted(self.special, key=len, reverse=True)
         self._marks = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
-        self._run = lru_cache(remembered)(self._encode_run)
+        self._run = lru_cache(remembered // 4)(self._encode_run)
         self._piece = lru_cache(remembered)(self._encode_piece)
 
     def _encode_run(self, run: str) -> bytes:

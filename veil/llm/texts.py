@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+# Rows that are Python objects at the same time.
+ROWS_AT_ONCE = 256
+
 Kernel = Callable[[list[str]], list[pa.Array]]
 
 
@@ -26,8 +29,10 @@ def annotate(df: DataFrame, text_col: str, fields: list[StructField], make_kerne
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = make_kernel()
         for batch in batches:
-            texts = [t or "" for t in batch.column(text_col).to_pylist()]
-            columns = [batch.column(c) for c in carried] + kernel(texts)
-            yield pa.RecordBatch.from_arrays(columns, names=carried + [f.name for f in fields])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = [t or "" for t in part.column(text_col).to_pylist()]
+                columns = [part.column(c) for c in carried] + kernel(texts)
+                yield pa.RecordBatch.from_arrays(columns, names=carried + [f.name for f in fields])
 
     return kept.mapInArrow(run, StructType([kept.schema[c] for c in carried] + fields))
