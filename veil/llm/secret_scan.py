@@ -144,7 +144,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", threshold: float = 0.7
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every reported span of the text replaced by ``mask``; other columns and null texts stay."""
+    """``docs`` with every reported span of the text replaced by ``mask``; ``n_chars``, if there, follows the text.
+
+    Other columns and null texts stay.
+    """
     dictionary = identifier_dictionary(docs, text_col)
 
     def kernel():
@@ -164,7 +167,11 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET
 
     named = "__redacted"
     clean = annotate(docs.withColumn(named, F.col(text_col)), named, [StructField(named, StringType())], kernel)
-    return clean.withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.col(named))).select(docs.columns)
+    clean = clean.withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.col(named)))
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col(text_col).isNotNull(), F.length(text_col).cast(docs.schema["n_chars"].dataType))
+        clean = clean.withColumn("n_chars", F.coalesce(changed, "n_chars"))
+    return clean.select(docs.columns)
 
 
 def _listed(spans: Column) -> Column:
