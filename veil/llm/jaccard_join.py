@@ -32,6 +32,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 # Parts beyond those that two sets can differ in, so that few sets have to name their empty parts.
 _SPARE = 3
+# Members of clusters, of about 30 bytes each, that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -239,6 +241,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     (clustered.join(totals.withColumn("blocks", blocks), "component").select("id", "component", "blocks", own.alias("own"))
      .distinct().write.parquet(f"{folder}/members"))
     members = spark.read.parquet(f"{folder}/members")
+    if members.count() <= BROADCAST_ROWS:
+        # Then texts outside every cluster need not be shuffled.
+        members = F.broadcast(members)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     grouped = (texts.join(members, "id").select("id", "text", "component", "own", other.alias("other"))
                .select(F.concat_ws(":", "component", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
