@@ -30,8 +30,6 @@ from veil.llm.texts import annotate
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-# Parts beyond those that two sets can differ in, so that few sets have to name their empty parts.
-_SPARE = 3
 # Members of clusters, of about 30 bytes each, that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -65,6 +63,18 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(ends)
 
 
+def part_count(differing: int) -> tuple[int, int]:
+    """How many parts to cut sets into that differ in up to ``differing`` n-grams, and how many may be empty.
+
+    A set with more empty parts would have to name those too. The spare parts
+    exceed by five standard deviations the number that chance leaves empty, at
+    the four to five n-grams that a part has.
+    """
+    empty = 0.0123 * differing
+    spare = 3 + int(empty + 5 * empty**0.5)
+    return differing + 1 + spare, spare
+
+
 def part_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
     """One key per part of a set, for its own size class and the next; similar sets share at least one."""
     keys = []
@@ -72,13 +82,13 @@ def part_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarra
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams * _ODD))])
     for size_class in (own, own + 1):
         differing = (100 - percent) * 2 * (int(classes[size_class + 1]) - 1) // (100 + percent)
-        n = differing + 1 + _SPARE
+        n, spare = part_count(differing)
         edges = (np.arange(n + 1, dtype=object) * (1 << 64) // n)[1:-1].astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         parts = np.arange(n, dtype=np.uint64)
         filled = cuts[1:] > cuts[:-1]
-        if n - np.count_nonzero(filled) <= _SPARE:
+        if n - np.count_nonzero(filled) <= spare:
             content, parts = content[filled], parts[filled]
         keys.append(_mixed(content * _ODD + parts * _MIX + np.uint64(size_class)))
     return np.concatenate(keys)
