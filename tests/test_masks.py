@@ -9,11 +9,11 @@ def values(df, col=0):
 
 
 def test_suppress_hides_nulls_and_keeps_position(spark):
-    df = spark.createDataFrame([(1, "hello"), (2, None)], "id long, name string")
+    df = spark.createDataFrame([(1, "Orvane"), (2, None)], "id long, name string")
     out = om.suppress(df, "name")
     assert out.columns == ["id", "name"]
     assert values(out, "name") == ["****", "****"]
-    assert values(om.suppress(df, "name", "xxxxx"), "name") == ["xxxxx", "xxxxx"]
+    assert values(om.suppress(df, "name", "hidden"), "name") == ["hidden", "hidden"]
 
 
 def test_suppress_rejects_unknown_column(spark):
@@ -40,14 +40,14 @@ def test_blur_examples(spark):
 
 
 def test_tokenize_is_sha256_hex(spark):
-    df = spark.createDataFrame([("Adam",), (None,), ("Åsa",), ("ÅSA",)], "s string")
+    df = spark.createDataFrame([("Teliska",), (None,), ("Åsa",), ("ÅSA",)], "s string")
     out = values(df.select(m.tokenize("s")), 0)
-    assert out[0] == "3f0c9b03e8e39b03773c7ea7621035cb6fc947cd41ca7c44056d7e7bbaebb3d4"
+    assert out[0] == "b008c3b39e7ce402ff3f93d283ff75faa59d41483381a5eecfe40544bc22a5a8"
     assert out[1] is None
     assert out[2] != out[3]
     salted = values(df.select(m.tokenize("s", salt="k7-salt")), 0)
     import hashlib
-    assert salted[0] == hashlib.sha256("k7-saltAdam".encode()).hexdigest()
+    assert salted[0] == hashlib.sha256("k7-saltTeliska".encode()).hexdigest()
 
 
 def test_scale(spark):
@@ -56,10 +56,10 @@ def test_scale(spark):
 
 
 def test_bucket_width_truncates_toward_zero(spark):
-    df = spark.createDataFrame([(23.0,), (25.0,), (24.9,), (-3.0,), (-7.0,), (None,)], "v double")
-    assert values(df.select(m.bucket_width("v", 5)), 0) == ["20-25", "25-30", "20-25", "0-5", "-5-0", None]
-    big = spark.createDataFrame([(144,)], "v int")
-    assert values(big.select(m.bucket_width("v", 30)), 0) == ["120-150"]
+    df = spark.createDataFrame([(41.0,), (45.0,), (44.9,), (-3.0,), (-7.0,), (None,)], "v double")
+    assert values(df.select(m.bucket_width("v", 5)), 0) == ["40-45", "45-50", "40-45", "0-5", "-5-0", None]
+    big = spark.createDataFrame([(171,)], "v int")
+    assert values(big.select(m.bucket_width("v", 30)), 0) == ["150-180"]
 
 
 def test_bucket_width_floor_contains_value(spark):

@@ -95,18 +95,19 @@ def test_script_grammar(spark):
 
 
 def test_outlines_parents_and_rejections(spark):
-    rows = [("city", 1, "World"), ("city", 2, " Europe"), ("city", 3, "   Paris"), ("city", 4, "   Berlin"),
-            ("city", 5, " Oceania"), ("city", 6, "  Sydney "),
+    # The places are made up.
+    rows = [("city", 1, "All"), ("city", 2, "  Norhaven"), ("city", 3, "    Tilm "), ("city", 4, "  Sudrike"),
+            ("city", 5, "     Ombry"), ("city", 6, "     Quell"),
             ("two", 1, "A"), ("two", 2, " B"), ("two", 3, "C"),
             ("rep", 1, "A"), ("rep", 2, " B"), ("rep", 3, "  X"), ("rep", 4, " C"), ("rep", 5, "  X")]
     df = spark.createDataFrame(rows, "outline string, line_no int, line string")
     edges, rejected = outlines.load_outlines(df)
     got = {r.node: (r.parent, r.depth) for r in edges.collect()}
-    assert got == {"World": (None, 0), "Europe": ("World", 1), "Paris": ("Europe", 2), "Berlin": ("Europe", 2),
-                   "Oceania": ("World", 1), "Sydney ": ("Oceania", 2)}
+    assert got == {"All": (None, 0), "Norhaven": ("All", 1), "Tilm ": ("Norhaven", 2), "Sudrike": ("All", 1),
+                   "Ombry": ("Sudrike", 2), "Quell": ("Sudrike", 2)}
     assert sorted(r.outline for r in rejected.collect()) == ["rep", "two"]
     anc = {(r.node, r.level): r.ancestor for r in outlines.ancestor_levels(df).collect()}
-    assert anc[("Paris", 0)] == "Paris" and anc[("Paris", 2)] == "World"
+    assert anc[("Ombry", 0)] == "Ombry" and anc[("Ombry", 2)] == "All"
     rec = {(r.node, r.level): r.ancestor for r in outlines.ancestors(edges).collect()}
     assert rec == anc
 

@@ -105,6 +105,9 @@ def microaggregate(
     )
     kept = means.select(*df.columns)
     nulls = df.filter(F.col(column).isNull()).withColumn(column, F.col(column).cast("double"))
+    if remainder == "merge":
+        # Without any value there is no run to raise the error.
+        nulls = nulls.withColumn(column, F.coalesce(check.cast("double"), column))
     return kept.unionByName(nulls)
 
 

@@ -189,7 +189,7 @@ def _blocks(
     local = F.col(_RANK) - 1 - F.col("__veil_first")
     n = F.col("__veil_pn")
     block = F.least(F.floor(local / block_size), F.greatest(F.floor(n / block_size) - 1, F.lit(0)))
-    return ranked.withColumn(_BLOCK, block.cast("bigint")).drop("__veil_first", "__veil_pn", _RANK)
+    return ranked.withColumn(_BLOCK, block.cast("bigint")).drop("__veil_first", "__veil_pn")
 
 
 # ---------------------------------------------------------------------------
@@ -299,7 +299,7 @@ def greedy_clusters(ids: np.ndarray, codes: np.ndarray, star: np.ndarray, k: int
 
 def _greedy_udf(quasi: Sequence[str], id_col: str, k: int, marker: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
+        pdf = pdf.sort_values([id_col, _RANK]).reset_index(drop=True)
         n = len(pdf)
         codes = np.zeros((n, len(quasi)), dtype=np.int64)
         star = np.zeros((n, len(quasi)), dtype=bool)
@@ -308,9 +308,9 @@ def _greedy_udf(quasi: Sequence[str], id_col: str, k: int, marker: str):
             filled = col.where(col.notna(), "\u0000null")
             codes[:, j] = pd.factorize(filled)[0]
             star[:, j] = (col == marker).to_numpy()
-        ids = pdf[id_col].to_numpy(dtype=np.int64)
-        clusters = greedy_clusters(ids, codes, star, k)
-        return pd.DataFrame({id_col: ids, _CLUSTER: clusters})
+        # The rank is unique for each row, which ids need not be.
+        ranks = pdf[_RANK].to_numpy(dtype=np.int64)
+        return pd.DataFrame({_RANK: ranks, _CLUSTER: greedy_clusters(ranks, codes, star, k)})
 
     return run
 
@@ -362,15 +362,15 @@ def k_anonymize(
     if block_size == k:
         clustered = blocks.withColumn(_CLUSTER, F.lit(0).cast("bigint"))
     else:
-        text = blocks.select(_PART, _BLOCK, id_col, *[F.col(a).cast("string").alias(a) for a in quasi])
+        text = blocks.select(_PART, _BLOCK, _RANK, F.col(id_col).alias("__veil_id"), *[F.col(a).cast("string").alias(a) for a in quasi])
         # Clustering is CPU-bound Python on little data: spread blocks over enough
         # tasks explicitly, since adaptive execution would merge the small shuffle
         # partitions into a few tasks.
         tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / GREEDY_ROWS_PER_TASK))
         text = text.repartition(tasks, _PART, _BLOCK)
-        schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(_CLUSTER, T.LongType())])
-        assigned = text.groupBy(_PART, _BLOCK).applyInPandas(_greedy_udf(quasi, id_col, k, marker), schema)
-        clustered = blocks.join(assigned, id_col)
+        schema = T.StructType([T.StructField(_RANK, T.LongType()), T.StructField(_CLUSTER, T.LongType())])
+        assigned = text.groupBy(_PART, _BLOCK).applyInPandas(_greedy_udf(quasi, "__veil_id", k, marker), schema)
+        clustered = blocks.join(assigned, _RANK)
     keys = [_PART, _BLOCK, _CLUSTER]
     if output == "clusters":
         return collapse_clusters(clustered, keys, quasi, marker).select(*quasi, "size")

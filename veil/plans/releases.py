@@ -14,7 +14,7 @@ from veil.plans import sides
 from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL
 from veil.plans.policy import PolicyContext, apply_policy
 from veil.sources.scripts import load_policy_scripts, script_steps
-from veil.streaming.keyed_table import KeyedTable, upsert_in_batches
+from veil.streaming.keyed_table import KeyedTable
 
 QUASI = ["gender", "age", "residence", "time"]
 SCRIPT_SEED = "policy-seed-7"
@@ -169,22 +169,25 @@ def k_anonymous_greedy_keep_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_masked_release(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Merge patient records into a masked release by id in yearly arrival batches.
+    """Merge newly arrived patient records into a masked release by id.
 
-    A version replaces the stored one only if it arrived later; progress is
-    recorded per batch, so a stopped job resumes without losing or repeating
-    a batch. All batches not yet merged are caught up by one job. Returns the
-    release after every batch is merged.
+    A version replaces the stored one only if it arrived later. Each run merges
+    the rows that arrived at or after the newest arrival merged so far, so a job
+    may stop and resume at any point of a year; rows that arrived at that very
+    moment are merged again, which changes nothing. Returns the release.
     """
     path = path or f"{work_dir(spark, 'masked-release')}/table"
     table = KeyedTable(spark, path, "id", "arrived_at")
     source = read_table(spark, root, "patients").select("id", "gender", "age", "residence", "time", "arrived_at")
-    year = F.year("arrived_at")
 
     def mask(batch: DataFrame) -> DataFrame:
         return batch.withColumn("age", m.bucket_width("age", 5))
 
-    upsert_in_batches(table, source, year, mask, together=True)
+    done = table.committed()
+    if done:
+        newest = table.read().agg(F.max("arrived_at")).first()[0]
+        source = source.filter(F.col("arrived_at") >= F.lit(newest))
+    table.upsert(mask(source), max(done, default=0) + 1)
     return table.read().select("id", "gender", "age", "residence", "time", "arrived_at")
 
 

@@ -174,6 +174,7 @@ def write_records(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", "false").option("escape", '"').option("emptyValue", '""').csv(path)
+        writer.option("header", "false").option("escape", '"').option("emptyValue", '""').option(
+            "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     else:
         raise ValueError("format must be 'parquet' or 'csv'")

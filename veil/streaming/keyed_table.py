@@ -8,8 +8,9 @@ Layout under one folder:
   idempotent.
 * ``done/batch=<n>/`` is written after the log folder is complete; a batch
   without it is treated as never applied and is replayed.
-* ``base/upto=<n>/`` is an optional compacted snapshot covering batches up
-  to ``n``, valid once ``base_done/upto=<n>/`` exists.
+* ``base/snapshot=<n>/`` is an optional compacted snapshot, valid once
+  ``base_done/snapshot=<n>/`` exists, which lists the batches it holds. A batch
+  that commits later is read from the log, whatever its number.
 
 Reading merges the snapshot and the committed log by key and keeps the row
 with the greatest version, so an older version never replaces a newer one
@@ -90,23 +91,27 @@ class KeyedTable:
         done = self.committed()
         if not done:
             return
-        current = self.read()
-        current.write.mode("overwrite").parquet(f"{self.path}/base/upto={max(done)}/data")
-        self.spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(
-            f"{self.path}/base_done/upto={max(done)}"
+        number = max(self._numbers("base_done", "snapshot"), default=0) + 1
+        self._merged(done).write.mode("overwrite").parquet(f"{self.path}/base/snapshot={number}/data")
+        self.spark.createDataFrame([(b,) for b in done], "held bigint").write.mode("overwrite").parquet(
+            f"{self.path}/base_done/snapshot={number}"
         )
 
     # -- reads ------------------------------------------------------------
 
     def read(self) -> DataFrame:
         """The current table: one row per key, its newest version."""
-        done = self.committed()
-        bases = self._numbers("base_done", "upto")
-        base_upto = max(bases) if bases else -1
-        parts = []
-        if base_upto >= 0:
-            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={base_upto}/data"))
-        fresh = [b for b in done if b > base_upto]
+        return self._merged(self.committed())
+
+    def _merged(self, done: list[int]) -> DataFrame:
+        """The newest versions in the latest snapshot and in those of the batches ``done`` that it lacks."""
+        snapshot = max(self._numbers("base_done", "snapshot"), default=0)
+        parts, held = [], set()
+        if snapshot:
+            parts.append(self.spark.read.parquet(f"{self.path}/base/snapshot={snapshot}/data"))
+            marks = self.spark.read.parquet(f"{self.path}/base_done/snapshot={snapshot}")
+            held = {r.held for r in marks.collect()}
+        fresh = [b for b in done if b not in held]
         if fresh:
             logs = self.spark.read.option("basePath", f"{self.path}/log").parquet(
                 *[f"{self.path}/log/batch={b}" for b in fresh]

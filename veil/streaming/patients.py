@@ -67,16 +67,14 @@ def start_masked_release(stream: DataFrame, residence_outline: DataFrame, sink:
     return _run(masked.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
 
 
-def dedupe_redeliveries(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
+def dedupe_redeliveries(stream: DataFrame) -> DataFrame:
     """Drop rows equal to an earlier row; copies share id and arrival time.
 
-    Keys include the arrival time with a watermark, so state for a key is
-    dropped once the stream has moved ``lateness`` past it.
+    There is no watermark: files may be read in any order, and a watermark would
+    discard the rows of an older file. The state holds each key once, spread over
+    the shuffle partitions.
     """
-    # Watermarks need a zoned timestamp; the stored arrival time is zone-less.
-    timed = stream.withColumn("__veil_event", F.col("arrived_at").cast("timestamp"))
-    kept = timed.withWatermark("__veil_event", lateness).dropDuplicates(["id", "__veil_event"])
-    return kept.drop("__veil_event")
+    return stream.dropDuplicates(["id", "arrived_at"])
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
