@@ -107,9 +107,9 @@ def _ranges(length: int):
             first, later = _settle([np.concatenate(c) for c in zip(*found, strict=True)])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in first], names=_RANGE)
             gone = np.ones(len(later[0]), bool)
-            # Dealt out by content, so that they spread evenly.
+            # Dealt out by place, so that copies of one text spread evenly.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(later[1]), pa.array(later[1], mask=gone), *map(pa.array, later[2:])], names=_RANGE)
+                [pa.array(later[2] * 1_000_003 + later[3]), pa.array(later[1], mask=gone), *map(pa.array, later[2:])], names=_RANGE)
     return run
 
 
