@@ -51,12 +51,13 @@ def test_jaccard_blocks_give_the_same_components(spark, docs):
 def test_part_keys_meet_for_all_similar_sets():
     rng = np.random.default_rng(5)
     classes = jaccard_join.size_classes(85)
+    weights = np.random.default_rng(2).choice(np.array([1, jaccard_join.RARE], np.uint8), jaccard_join.SLOTS)
     for n in (1, 2, 7, 12, 40, 300, 2000):
         whole = np.unique(rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
         for _ in range(20):
             most = int((1 - 0.85) * len(whole))
             fewer = np.sort(rng.permutation(whole)[:len(whole) - rng.integers(0, most + 1)])
-            assert np.intersect1d(*(jaccard_join.part_keys(s, 85, classes) for s in (whole, fewer))).size
+            assert np.intersect1d(*(jaccard_join.part_keys(s, 85, classes, weights) for s in (whole, fewer))).size
 
 
 def test_repeated_bytes_match_brute_force(spark, docs):

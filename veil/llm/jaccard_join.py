@@ -1,8 +1,9 @@
 """Link texts whose sets of word n-grams are nearly equal, exactly and without comparing all pairs.
 
 1. The range of n-gram hashes is cut into more parts than two similar sets can
-   differ in, so similar sets agree in a whole part. Sets that agree in a part
-   are chained, never paired, which gives loose clusters.
+   differ in, so similar sets agree in a whole part. Parts that hold only
+   n-grams of common passages are left out where enough others must agree. Sets
+   that agree in a part are chained, never paired, which gives loose clusters.
 2. Inside a cluster, an index lists each n-gram's sets by position, in order of
    size; entries behind the current set are skipped. The overlaps of a set with
    all others are derived from those of a similar set by the n-grams in which
@@ -32,6 +33,11 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 # Members of clusters, of about 30 bytes each, that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
+# N-grams are counted by slot of their hash; those of few texts weigh RARE times as much as common ones.
+SLOTS = 1 << 20
+RARE = 16
+# Parts beyond the least number, so that sets can leave their lightest parts out.
+SPARE_PERCENT = 25
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -39,6 +45,10 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
 def ngram_set(text: str, width: int) -> np.ndarray:
     """Sorted hashes of a text's distinct word n-grams; a shorter text is one n-gram, an empty one none.
 
@@ -63,34 +73,63 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(ends)
 
 
-def part_count(differing: int) -> tuple[int, int]:
-    """How many parts to cut sets into that differ in up to ``differing`` n-grams, and how many may be empty.
+def gram_weights(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
+    """Per slot of n-gram hashes, the weight of its n-grams: 1 if many texts hold them, else ``RARE``.
 
-    A set with more empty parts would have to name those too. The spare parts
-    exceed by five standard deviations the number that chance leaves empty, at
-    the four to five n-grams that a part has.
+    All texts are counted. Weights only order the parts of a set, so n-grams that
+    fall into one slot cost time at most, never a link. Every task adds up its own
+    counts first, and the driver gets one number per slot.
     """
-    empty = 0.0123 * differing
-    spare = 3 + int(empty + 5 * empty**0.5)
-    return differing + 1 + spare, spare
-
+    chunk = 4096
 
-def part_keys(grams: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """One key per part of a set, for its own size class and the next; similar sets share at least one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts[_slots(ngram_set(text.as_py() or "", width))] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(SLOTS // chunk), pa.int64()), pa.array(list(counts.reshape(-1, chunk)))],
+            names=["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, row in enumerate(batch.column("chunk").to_pylist()):
+                sums[row] = sums.get(row, 0) + batch.column("counts")[k].values.to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.list_(pa.int64()))],
+            names=["chunk", "counts"])
+
+    schema = "chunk bigint, counts array<bigint>"
+    table = docs.select(text_col).mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).toArrow()
+    counts = np.zeros((SLOTS // chunk, chunk), np.int64)
+    for k, row in enumerate(table["chunk"].to_pylist()):
+        counts[row] = table["counts"][k].values.to_numpy()
+    usual = np.median(counts)
+    return np.where(counts.ravel() > usual + 5 * np.sqrt(usual + 1), 1, RARE).astype(np.uint8)
+
+
+def part_keys(grams: np.ndarray, percent: int, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Keys of a set's parts, for its own size class and the next; similar sets share at least one.
+
+    Sets of a class differ in up to ``differing`` n-grams, so similar ones agree in
+    all but that many parts. Each set leaves out as many parts as are sure to
+    agree, less one: the lightest, which are empty or hold only n-grams of common
+    passages. The heaviest part in which two sets agree is then left out by neither.
+    """
     keys = []
     own = int(np.searchsorted(classes, len(grams), side="right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams * _ODD))])
+    weighed = np.concatenate([[0], np.cumsum(weights[_slots(grams)], dtype=np.int64)])
     for size_class in (own, own + 1):
         differing = (100 - percent) * 2 * (int(classes[size_class + 1]) - 1) // (100 + percent)
-        n, spare = part_count(differing)
-        edges = (np.arange(n + 1, dtype=object) * (1 << 64) // n)[1:-1].astype(np.uint64)
+        n = differing + 1 + 3 + differing * SPARE_PERCENT // 100
+        edges = (np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n))
         cuts = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
-        parts = np.arange(n, dtype=np.uint64)
-        filled = cuts[1:] > cuts[:-1]
-        if n - np.count_nonzero(filled) <= spare:
-            content, parts = content[filled], parts[filled]
-        keys.append(_mixed(content * _ODD + parts * _MIX + np.uint64(size_class)))
+        named = _mixed(content * _ODD + np.arange(n, dtype=np.uint64) * _MIX + np.uint64(size_class))
+        lightest_first = np.lexsort((named, weighed[cuts[1:]] - weighed[cuts[:-1]]))
+        keys.append(named[lightest_first[n - differing - 1:]])
     return np.concatenate(keys)
 
 
@@ -222,11 +261,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     folder = work_dir(spark, "jaccard")
     classes = size_classes(percent)
+    weights = spark.sparkContext.broadcast(gram_weights(docs, text_col, width))
 
     def sketch():
         def run(texts: list[str]) -> list[pa.Array]:
             sets = [ngram_set(t, width) for t in texts]
-            keys = [part_keys(s, percent, classes).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            keys = [part_keys(s, percent, classes, weights.value).view(np.int64) if len(s) else np.empty(0, np.int64)
+                    for s in sets]
             whole = [np.array([s.sum(), _mixed(s * _ODD).sum()], np.uint64).view(np.int64) for s in sets]
             return [pa.array([len(s) for s in sets], pa.int64()), pa.array([w[0] for w in whole], pa.int64()),
                     pa.array([w[1] for w in whole], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
