@@ -144,16 +144,18 @@ def _chain(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _loose_links(sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that chain all ids with a common key.
+    """Links ``a``, ``b`` that chain the nodes of all sets with a common key.
 
-    Keys are chained within a batch first; only the least id of each goes on, so a
+    A set's node is its least key. Copies and most near copies have the same node,
+    so they need no link, while a link of their ids would be found once per key.
+    Keys are chained within a batch first; only the least node of each goes on, so a
     key that very many sets share adds one row per batch to the shuffle.
     """
     def within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("keys")
             per_row = np.diff(lists.offsets.to_numpy())
-            ids = np.repeat(batch.column("id").to_numpy(), per_row)
+            ids = np.repeat(batch.column("node").to_numpy(), per_row)
             keys, ids, a, b = _chain(lists.flatten().to_numpy(), ids)
             # A link is dealt out by its own id and keeps the least in column b.
             yield pa.RecordBatch.from_arrays(
@@ -174,7 +176,7 @@ def _loose_links(sets: DataFrame) -> DataFrame:
             _, _, a, b = _chain(np.concatenate(keys), np.concatenate(ids))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    keyed = sets.select("id", "keys").mapInArrow(within_batch, "key bigint, a bigint, b bigint")
+    keyed = sets.select("node", "keys").mapInArrow(within_batch, "key bigint, a bigint, b bigint")
     return keyed.repartition("key").mapInArrow(across, "a bigint, b bigint")
 
 
@@ -270,22 +272,25 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     for s in sets]
             whole = [np.array([s.sum(), _mixed(s * _ODD).sum()], np.uint64).view(np.int64) for s in sets]
             return [pa.array([len(s) for s in sets], pa.int64()), pa.array([w[0] for w in whole], pa.int64()),
-                    pa.array([w[1] for w in whole], pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+                    pa.array([w[1] for w in whole], pa.int64()),
+                    pa.array([k.min(initial=np.iinfo(np.int64).max) for k in keys], pa.int64()),
+                    pa.array(keys, pa.list_(pa.int64()))]
         return run
 
-    fields = [StructField(n, LongType()) for n in ("n", "sum_a", "sum_b")] + [StructField("keys", ArrayType(LongType()))]
+    fields = [StructField(n, LongType()) for n in ("n", "sum_a", "sum_b", "node")]
+    fields.append(StructField("keys", ArrayType(LongType())))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     annotate(texts, "text", fields, sketch).drop("text").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     filled = sets.filter("n > 0 and id is not null")
 
     # Equal sets are one class, of which the least id stands for all.
-    equal = filled.groupBy("n", "sum_a", "sum_b").agg(F.min("id").alias("b"))
-    copies = (filled.select("id", "n", "sum_a", "sum_b").join(equal, ["n", "sum_a", "sum_b"])
+    equal = filled.groupBy("n", "sum_a", "sum_b").agg(F.min("id").alias("b"), F.min("node").alias("node"))
+    copies = (filled.select("id", "n", "sum_a", "sum_b").join(equal.drop("node"), ["n", "sum_a", "sum_b"])
               .filter("id != b").select(F.col("id").alias("a"), "b"))
-    loose = connected_components(_loose_links(filled))
-    heads = loose.select(F.col("component").alias("id"), "component").distinct()
-    clustered = (loose.union(heads).join(equal.select(F.col("b").alias("id"), "n"), "id"))
+    loose = connected_components(_loose_links(filled)).withColumnRenamed("id", "node")
+    clustered = (equal.join(loose, "node", "left")
+                 .select(F.col("b").alias("id"), "n", F.coalesce("component", "node").alias("component")))
     totals = clustered.groupBy("component").agg(F.count("*").alias("texts"), F.sum("n").alias("grams")).filter("texts > 1")
     blocks = F.ceil(F.greatest(F.col("texts") / block_texts, F.col("grams") / block_grams)).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
