@@ -33,6 +33,7 @@ def test_blur_examples(spark):
     df = spark.createDataFrame([("12345678",), ("abcd",), ("abc",), (None,), ("Kroová",)], "s string")
     assert values(df.select(m.blur("s", 2, 2)), 0) == ["12****78", "ab****cd", "abc", None, "Kr****vá"]
     assert values(df.select(m.blur("s", 1, 1)), 0)[-1] == "K****á"
+    assert values(df.select(m.blur("s", 2, 2, short="suppress")), 0)[2:4] == ["****", None]
     one = spark.createDataFrame([("hello",)], "s string")
     assert values(one.select(m.blur("s", 2, 0)), 0) == ["he****"]
     with pytest.raises(ValueError):

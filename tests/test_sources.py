@@ -43,10 +43,17 @@ def test_quoted_lines(spark):
         ("e", 3, '2,M,30,2417,2008 - 2010,'),
         ("e", 4, '3,F,30,"say ""hi""",x,y'),
         ("e", 5, '4,F,30,2417,x'),
+        ("e", 6, '5,F,30,5" pipe,x,y'),                           # a stray quote is an ordinary character
+        ("e", 7, '6,F,30,"' + '""' * 10_000 + '","a\nb",'),       # a long field of quotes, a line end in quotes
+        ("e", 8, '7,"F,30,a,b,'),                                 # a quote that never closes
+        ("e", 9, ""), ("e", 10, None),
     ]
     parsed, _ = records.parse_quoted(lines_df(spark, rows), PATIENT)
     got = {r.line_no: r for r in parsed.collect()}
-    assert sorted(got) == [2, 3, 4]
+    assert sorted(got) == [2, 3, 4, 6, 7, 8]
+    assert got[6].residence == '5" pipe'
+    assert got[7].residence == '"' * 10_000 and got[7].time == "a\nb" and got[7].empty is None
+    assert got[8].gender == '"F'
     assert got[2].residence == "24,17" and got[2].empty == ""
     assert got[3].empty is None
     assert got[4].residence == 'say "hi"'
@@ -61,6 +68,8 @@ def test_csv_round_trip_keeps_odd_values(spark):
         (2, None, None, ' padded ', "p1", ""),
         (3, "M", 4, 'quote " inside', None, "line\nbreak"),
         (4, "ö", 5, "x" * 3000, "p2", "ünïcode"),
+        (5, "F", 5, "r", "", None),
+        (6, "F", 5, "r", "~", None),
     ]
     df = spark.createDataFrame(rows, PATIENT)
     path = work_dir(spark, "test-csv") + "/out"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from veil.common import work_dir
 from veil.operators.aggregates import microaggregate
+from veil.operators import copies
 from veil.operators.kanon import k_anonymize
+from veil.plans.masking import noisy_mean_ages, release_preview_sample
 from veil.plans.releases import upsert_masked_release
 from veil.sources.records import write_records
 from veil.streaming.keyed_table import KeyedTable
@@ -50,3 +52,32 @@ def test_csv_keeps_blanks(spark):
     path = f"{work_dir(spark, 'test-csv')}/out"
     write_records(spark.createDataFrame([(" padded ",)], "name string"), path, "csv")
     assert [r.value for r in spark.read.text(path).collect()] == [" padded "]
+
+
+def test_copies_are_numbered_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(copies, "RANGE", 4)
+    rows = spark.createDataFrame([("a", None)] * 11 + [("a", 1)] * 4 + [(None, 1)], "s string, n int")
+    got = sorted((r.s or "", r.n or 0, r.copy) for r in copies.number_copies(rows, "copy").collect())
+    assert got == [("", 1, 1)] + [("a", 0, i) for i in range(1, 12)] + [("a", 1, i) for i in range(1, 5)]
+
+
+@pytest.mark.parametrize("job", [noisy_mean_ages, release_preview_sample])
+def test_draws_do_not_depend_on_files(spark, job):
+    base = spark.range(3000).selectExpr(
+        "id % 1500 AS id", "'F' AS gender", "cast(id % 90 AS int) AS age", "'r' AS residence", "'t' AS time",
+        "cast(null AS string) AS empty", "timestamp_ntz'2012-01-01 00:00:00' AS recorded_at",
+        "timestamp_ntz'2012-01-02 00:00:00' AS arrived_at").withColumn("age", F.lit(40))
+    results = []
+    for files in (1, 4):
+        root = work_dir(spark, "test-draws")
+        base.repartition(files).write.parquet(f"{root}/patients.parquet")
+        results.append(sorted((r.id, r.age) for r in job(spark, root).collect()))
+    assert results[0] == results[1] and results[0]
+
+
+def test_clusters_do_not_change_method_with_k(spark):
+    rows = spark.range(1200).selectExpr("id", "cast(id % 2 AS string) AS side")
+    for k in (255, 256):
+        out = k_anonymize(rows, k, "id").collect()
+        assert sum(r["size"] for r in out) == 1200 and min(r["size"] for r in out) >= k
+        assert {r["side"] for r in out} >= {"0", "1"}

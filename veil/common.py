@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    The cluster's ``spark.checkpoint.dir`` when set, else the session's
-    warehouse directory; both name storage every executor can reach.
+    The cluster's ``spark.checkpoint.dir`` when set. A session on one machine
+    may leave it unset and then uses its warehouse directory; on a cluster that
+    may be a folder of one machine, so the setting is required.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")

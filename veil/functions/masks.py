@@ -31,17 +31,20 @@ def suppress_if_different(a, b, marker: str = MARKER) -> Column:
     return F.when(a.eqNullSafe(b), a.cast("string")).otherwise(F.lit(marker))
 
 
-def blur(c, start: int = 2, end: int = 2, marker: str = MARKER) -> Column:
+def blur(c, start: int = 2, end: int = 2, marker: str = MARKER, short: str = "keep") -> Column:
     """Keep ``start`` leading and ``end`` trailing characters around a fixed marker.
 
-    Values shorter than ``start + end`` characters are released unchanged, so
-    the marker never reveals the hidden length. Characters are code points.
+    Values shorter than ``start + end`` characters are released unchanged with
+    ``short="keep"`` and become the marker with ``short="suppress"``.
+    Characters are code points.
     """
+    if short not in ("keep", "suppress"):
+        raise ValueError("short must be 'keep' or 'suppress'")
     if start < 0 or end < 0:
         raise ValueError("blur needs start >= 0 and end >= 0")
     s = _col(c).cast("string")
     tail = F.substring(s, -end, end) if end > 0 else F.lit("")
-    return F.when(F.char_length(s) < start + end, s).otherwise(
+    return F.when(F.char_length(s) < start + end, s if short == "keep" else F.lit(marker)).otherwise(
         F.concat(F.substring(s, 1, start), F.lit(marker), tail)
     )
 

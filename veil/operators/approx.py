@@ -54,8 +54,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, out: str = "est_rows
 def sample_rows(df: DataFrame, fraction: float, seed: str, key: Sequence[str]) -> DataFrame:
     """Keep each row with probability ``fraction``, independently, by a keyed draw.
 
-    ``key`` must identify a row (for copies of a row too, e.g. its file and
-    position); the sample is then the same for a seed on every partitioning
+    ``key`` must identify a row (for copies of a row too, as all columns
+    after ``copies.number_copies`` do); the sample is then the same for a seed on every partitioning
     and every retry. A map-side filter: no shuffle.
     """
     if not 0.0 <= fraction <= 1.0:

@@ -329,7 +329,7 @@ def k_anonymize(
 
     ``keep`` columns are split on first, in order, wherever every subgroup has
     ``k`` rows, so they survive unsuppressed. Rows are sorted (part, quasi,
-    id) and cut into blocks of ``block_size`` (default ``max(k, 256)``). With
+    id) and cut into blocks of ``block_size`` (default ``max(2 * k, 256)``). With
     ``block_size == k`` each block is one cluster; otherwise greedy cheapest-
     merge clustering runs inside each block in parallel.
 
@@ -346,7 +346,7 @@ def k_anonymize(
     missing_keep = [c for c in keep if c not in quasi]
     if missing_keep:
         raise ValueError(f"keep columns must be quasi-identifiers: {missing_keep}")
-    block_size = max(k, 256) if block_size is None else int(block_size)
+    block_size = max(2 * k, 256) if block_size is None else int(block_size)
     if block_size < k:
         raise ValueError("block_size must be at least k")
     if output not in ("clusters", "rows"):

@@ -32,9 +32,11 @@ def suppress_if_different(df: DataFrame, column: str, other, marker: str = MARKE
     return replace_column(df, column, m.suppress_if_different(column, other, marker))
 
 
-def blur(df: DataFrame, column: str, start: int = 2, end: int = 2, marker: str = MARKER) -> DataFrame:
-    """Keep ``start`` leading and ``end`` trailing characters of ``column``."""
-    return replace_column(df, column, m.blur(column, start, end, marker))
+def blur(
+    df: DataFrame, column: str, start: int = 2, end: int = 2, marker: str = MARKER, short: str = "keep"
+) -> DataFrame:
+    """Keep ``start`` leading and ``end`` trailing characters of ``column``; ``short`` values are kept or suppressed."""
+    return replace_column(df, column, m.blur(column, start, end, marker, short))
 
 
 def tokenize(df: DataFrame, column: str, salt: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from veil.common import read_table
 from veil.operators import aggregates, approx, kanon, lookups, masks, ranking
+from veil.operators.copies import number_copies
 from veil.operators.joins import join_on
 from veil.plans import sides
 from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL, RULE_CTES_SQL
@@ -276,12 +277,12 @@ NOISY_MEAN_SEED = "mean-noise-7"
 def noisy_mean_ages(spark: SparkSession, root: str) -> DataFrame:
     """Every age replaced by the truncated mean plus seeded normal noise of deviation 2.
 
-    Draws are keyed by each row's file and position, so copies of a record
-    get independent draws and the result is the same on any cluster.
+    Draws are keyed by each row's content and copy number, so copies of a
+    record get independent draws and the result does not depend on files or
+    partitions.
     """
-    rows = sides.with_row_identity(spark, root, "patients")
-    out = aggregates.replace_with_mean(rows, "age", 2.0, seed=NOISY_MEAN_SEED, key=["__veil_row"])
-    return out.drop("__veil_row")
+    rows = number_copies(read_table(spark, root, "patients"), "__veil_copy")
+    return aggregates.replace_with_mean(rows, "age", 2.0, seed=NOISY_MEAN_SEED).drop("__veil_copy")
 
 
 def gender_sum_ages(spark: SparkSession, root: str) -> DataFrame:
@@ -434,5 +435,5 @@ PREVIEW_SEED = "preview-7"
 
 def release_preview_sample(spark: SparkSession, root: str) -> DataFrame:
     """A seeded 1% sample of patient records, each copy drawn independently."""
-    rows = sides.with_row_identity(spark, root, "patients")
-    return approx.sample_rows(rows, 0.01, PREVIEW_SEED, ["__veil_row"]).drop("__veil_row")
+    rows = number_copies(read_table(spark, root, "patients"), "__veil_copy")
+    return approx.sample_rows(rows, 0.01, PREVIEW_SEED, rows.columns).drop("__veil_copy")

@@ -63,17 +63,3 @@ def declared(df: DataFrame, schema: T.StructType) -> DataFrame:
 def latest_patients(spark: SparkSession, root: str) -> DataFrame:
     """Each patient id's version that arrived last."""
     return latest_versions(read_table(spark, root, "patients"), "id", "arrived_at")
-
-
-def with_row_identity(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table plus ``__veil_row``: its file name and row position.
-
-    Copies of a row get different identities, and the identity does not
-    depend on how the scan is split into partitions, so keyed random draws
-    over it are independent per copy and repeatable.
-    """
-    df = read_table(spark, root, name)
-    ident = F.concat_ws(
-        ":", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1), F.col("_metadata.row_index").cast("string")
-    )
-    return df.select("*", ident.alias("__veil_row"))

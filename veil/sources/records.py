@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGER = r"^-?[0-9]+$"
+# One field behind its comma: quoted up to the next comma, else all up to it. The
+# possessive quantifiers keep matching linear and flat in long fields.
+_QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def record_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
@@ -90,22 +93,23 @@ def classify_plain(lines: DataFrame, schema: T.StructType, required=()) -> DataF
 def parse_quoted(lines: DataFrame, schema: T.StructType, required=()) -> tuple[DataFrame, DataFrame]:
     """Parse CSV lines whose fields may be quoted in double quotes.
 
-    Fields split at commas outside quotes. A field that starts and ends with
-    a double quote is unquoted, a doubled quote inside standing for one; an
-    unquoted empty field reads as null and a quoted empty field as the empty
-    string. Validity is as in ``parse_plain``.
+    A field that starts and ends with a double quote is unquoted and may hold
+    commas and line ends, a doubled quote inside standing for one; a quote
+    anywhere else is an ordinary character. An unquoted empty field reads as
+    null and a quoted empty field as the empty string. Validity is as in
+    ``parse_plain``.
     """
     return split_classified(classify_quoted(lines, schema, required), schema)
 
 
 def classify_quoted(lines: DataFrame, schema: T.StructType, required=()) -> DataFrame:
     """Lines split at commas outside double quotes, unquoted, typed, with a ``status``."""
-    fields = F.split(F.col("line"), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_QUOTED_FIELD), 1)
     texts = []
     for i in range(len(schema)):
         f = F.try_element_at(fields, F.lit(i + 1))
         inner = F.regexp_replace(f.substr(F.lit(2), F.char_length(f) - 2), '""', '"')
-        texts.append(F.when(f.rlike('^".*"$'), inner).when(f == "", F.lit(None).cast("string")).otherwise(f))
+        texts.append(F.when(f.startswith('"') & f.endswith('"') & (F.char_length(f) > 1), inner).when(f == "", F.lit(None).cast("string")).otherwise(f))
     return _classify(fields, texts, lines, schema, required, empty_is_null=False)
 
 
@@ -130,9 +134,13 @@ def write_csv_by(df: DataFrame, path: str, partition_by: str, columns: list[str]
 
     Fields holding commas, quotes or line breaks are quoted with quotes
     doubled, blanks are kept, null is written as an empty unquoted field and
-    the empty string as ``""``, so every value reads back unchanged.
+    the empty string as ``""``, so every value reads back unchanged. A folder
+    cannot be named by the empty string: it is written as ``~``, and names of
+    tildes alone get one more.
     """
     out = df.select(*columns, partition_by) if partition_by not in columns else df.select(*columns)
+    if isinstance(df.schema[partition_by].dataType, T.StringType):
+        out = out.withColumn(partition_by, F.regexp_replace(partition_by, r"\A(~*)\z", "~$1"))
     (
         out.write.mode("errorifexists")
         .partitionBy(partition_by)
@@ -148,7 +156,7 @@ def write_csv_by(df: DataFrame, path: str, partition_by: str, columns: list[str]
 def read_csv_folders(spark: SparkSession, path: str, schema: T.StructType, partition_by: str) -> DataFrame:
     """Read folders written by ``write_csv_by`` back with the declared schema."""
     full = T.StructType([f for f in schema.fields if f.name != partition_by] + [T.StructField(partition_by, T.StringType())])
-    return (
+    back = (
         spark.read.schema(full)
         .option("header", "false")
         .option("multiLine", "true")
@@ -163,7 +171,7 @@ def read_csv_folders(spark: SparkSession, path: str, schema: T.StructType, parti
         .option("emptyValue", "")
         .csv(path)
     )
-
+    return back.withColumn(partition_by, F.regexp_replace(partition_by, r"\A~(~*)\z", "$1"))
 
 
 def write_records(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:

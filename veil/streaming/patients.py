@@ -7,8 +7,7 @@ without losing or repeating rows:
 
 * ``start_masked_release`` masks rows as they arrive and appends them to a
   parquet release (the file sink commits each batch exactly once);
-* ``start_dedupe`` drops exact re-deliveries, with state bounded by a
-  watermark on the arrival time;
+* ``start_dedupe`` drops exact re-deliveries, whatever order files land in;
 * ``start_latest_upsert`` upserts each batch into a keyed table;
 * ``MonthlySmallCells`` counts records per month and residence, sets late
   rows aside and publishes a month only once its counts are final, with
