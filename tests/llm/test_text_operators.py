@@ -165,3 +165,14 @@ def test_archives_read_back(spark):
     assert [out[i].record_type for i in (1, 2, 3, 4)] == ["revisit", "response", "response", "response"]
     assert out[1].refers_to == 2 and out[1].payload_bytes == 9 and bytes(out[4].payload) == b"WARC/1.1\r\n\r\n"
     assert web_archive.read_pages(table.filter("page_id = 4"), folder).count() == 1
+
+
+def test_licence_notices_count_whatever_stands_around_them(spark):
+    texts = ["Released under the MIT License by Acme and its many friends", "Copyright 2020 Acme. All rights reserved.",
+             "They defend all rights of people", "Seats are reserved for all", None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    many = table.union(spark.range(100, 20100).select("id", F.lit("other words")))
+    for files in (table, many):
+        out = licences.with_own_notice(files).filter("doc_id < 100").collect()
+        assert {r.doc_id: r.notice and r.notice.licence for r in out} == {
+            0: "MIT", 1: "Proprietary", 2: None, 3: None, 4: None, 5: None}

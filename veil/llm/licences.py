@@ -1,7 +1,9 @@
 """Find the licence of each file: its own notice, else that of the nearest directory above.
 
-A line is compared with every licence's notices by the cosine of their TF-IDF
-vectors. Files named like a licence file speak for their directory; files
+Every stretch of a line that is as long as a licence's notice is compared with
+it by the cosine of their TF-IDF vectors. Words are weighted by how many notices
+have them, so a verdict depends on the line alone, not on what stands around the
+notice or in other files. Files named like a licence file speak for their directory; files
 without a notice inherit from the nearest ancestor directory that has one.
 """
 
@@ -9,77 +11,76 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veil.common import work_dir
 
-# The notices that licences ask files to carry, and the titles of their full texts.
+# The notices that licences ask files to carry, and the titles of their full texts. Words before the bar must all
+# stand in a text for it to carry the notice, the rarest first.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Proprietary", "All rights reserved."),
+    ("Apache-2.0", "apache license | Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "apache license | Apache License Version 2.0, January 2004"),
+    ("BSD-3-Clause", "redistribution source binary | Redistribution and use in source and binary forms, with or without"
+                     " modification, are permitted provided that the following conditions are met"),
+    ("CC-BY-4.0", "cc by | Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "cc by nc | Licensed under CC BY-NC 4.0."),
+    ("GPL-3.0", "gnu general public | This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "gnu general public | GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "gnu lesser public | This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("MIT", "mit license | Released under the MIT License."),
+    ("MIT", "granted permission charge | Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+            " software"),
+    ("MPL-2.0", "mozilla public | This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Proprietary", "reserved rights | All rights reserved."),
 ]
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != ""))
-
-
-def _squared_weights(files: DataFrame, text_col: str, words: set[str]) -> tuple[dict[str, float], float]:
-    """The squared inverse document frequency of each notice word over all texts, and that of a word in no text."""
-    here = F.array_intersect(F.split(F.lower(F.col(text_col)), "[^a-z0-9]+"), F.lit(sorted(words)))
-    counts = files.select(F.explode(here).alias("word")).groupBy("word").count().collect()
-    seen = {r["word"]: r["count"] for r in counts}
-    total = files.count()
-    weight = lambda n: (1 + math.log((total + 1) / (n + 1))) ** 2
-    return {w: weight(seen.get(w, 0)) for w in sorted(words)}, weight(0)
-
-
-def _cue_words(words: set[str], weights: dict[str, float], cut: float) -> list[str]:
-    """Words of a notice without any of which a line's cosine with it stays below ``cut``."""
-    rest = total = sum(weights[w] for w in words)
-    cues = []
-    for word in sorted(words, key=lambda w: (-weights[w], w)):
-        if rest < cut * cut * total:
-            break
-        cues.append(word)
-        rest -= weights[word]
-    return cues
+def _notice_table() -> tuple[list[tuple[str, list[str], list[str], int]], dict[str, float], float]:
+    """Licence, needed words, distinct words and length of each notice; squared weights of all words, and of any other."""
+    rows = []
+    for licence, notice in NOTICES:
+        needed, _, text = notice.partition("|")
+        words = re.findall("[a-z0-9]+", text.lower())
+        rows.append((licence, needed.split(), sorted(set(words)), len(words)))
+    seen = Counter(w for _, _, words, _ in rows for w in words)
+    weight = lambda n: (1 + math.log((len(rows) + 1) / (n + 1))) ** 2
+    return rows, {w: weight(n) for w, n in sorted(seen.items())}, weight(0)
 
 
 def with_own_notice(files: DataFrame, text_col: str = "text", cut: float = 0.6) -> DataFrame:
     """``files`` with ``notice`` in place of the text: the best licence and score over all of its lines, or null."""
-    notices = [(name, set(re.findall("[a-z0-9]+", text.lower()))) for name, text in NOTICES]
-    weights, unseen = _squared_weights(files, text_col, set().union(*(words for _, words in notices)))
-    cues = sorted({c for _, words in notices for c in _cue_words(words, weights, cut)})
-    cue = rf"(?i)\b(?:{'|'.join(cues)})\b"
+    rows, weights, other = _notice_table()
+    cue = rf"(?i)\b(?:{'|'.join(sorted({needed[0] for _, needed, _, _ in rows}))})\b"
     weight_of = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    summed = lambda words: F.aggregate(words, F.lit(0.0), lambda acc, w: acc + weight_of[w])
-    known = F.lit(list(weights))
-
-    def best(line: Column) -> Column:
-        words = _terms(line)
-        of_notices = F.array_intersect(words, known)
-        length = summed(of_notices) + (F.size(words) - F.size(of_notices)) * unseen
-        return F.greatest(*[
-            F.struct((summed(F.array_intersect(of_notices, F.lit(sorted(n)))) / F.sqrt(length * sum(weights[w] for w in n)))
-                     .alias("score"), F.lit(name).alias("licence")) for name, n in notices])
+    notices = F.array(*[
+        F.struct(F.lit(licence).alias("licence"), F.lit(needed).alias("needed"), F.lit(words).alias("words"),
+                 F.lit(size).alias("size"), F.lit(sum(weights[w] for w in words)).alias("length"))
+        for licence, needed, words, size in rows])
+    holds = lambda words, notice: F.size(F.array_except(notice["needed"], words)) == 0
+
+    def cosine(stretch: Column, notice: Column) -> Column:
+        def add(sums: Column, word: Column) -> Column:
+            weight = F.coalesce(weight_of[word], F.lit(other))
+            return F.struct((sums["common"] + F.when(F.array_contains(notice["words"], word), weight).otherwise(0.0)).alias("common"),
+                            (sums["length"] + weight).alias("length"))
+        return F.aggregate(F.array_distinct(stretch), F.struct(F.lit(0.0).alias("common"), F.lit(0.0).alias("length")), add,
+                           lambda sums: sums["common"] / F.sqrt(sums["length"] * notice["length"]))
+
+    def best(words: Column) -> Column:
+        def of_notice(notice: Column) -> Column:
+            starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (
+                F.array_contains(notice["words"], F.get(words, i - 1)) & holds(F.slice(words, i, notice["size"]), notice)))
+            score = F.array_max(F.transform(starts, lambda i: cosine(F.slice(words, i, notice["size"]), notice)))
+            return F.struct(F.round(score, 9).alias("score"), notice["licence"].alias("licence"))
+        return F.array_max(F.transform(F.filter(notices, lambda n: holds(words, n)), of_notice))
 
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(cue))
-    found = F.when(F.col(text_col).rlike(cue), F.array_max(F.transform(lines, best)))
+    in_words = F.transform(lines, lambda line: F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda w: w != ""))
+    found = F.when(F.col(text_col).rlike(cue), F.array_max(F.transform(in_words, best)))
     return files.withColumn("notice", found).withColumn(
         "notice", F.when(F.col("notice.score") >= cut, F.col("notice"))).drop(text_col)
 
