@@ -3,6 +3,7 @@
 All texts, credentials and chat turns here are made up for the tests.
 """
 
+import base64
 import os
 import random
 
@@ -176,3 +177,25 @@ def test_licence_notices_count_whatever_stands_around_them(spark):
         out = licences.with_own_notice(files).filter("doc_id < 100").collect()
         assert {r.doc_id: r.notice and r.notice.licence for r in out} == {
             0: "MIT", 1: "Proprietary", 2: None, 3: None, 4: None, 5: None}
+
+
+def test_wrapped_keys_and_long_tokens_are_masked_whole(spark):
+    # Keys and tokens are random bytes made up for this test.
+    rng = random.Random(8)
+    coded = lambda n: base64.b64encode(rng.randbytes(n)).decode()
+    texts, whole = [], []
+    for k in range(40):
+        key = coded(1190 + k % 7)
+        lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+        end = "\\n" if k % 2 else "\n"
+        texts.append(end.join(["see", "-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----", "an ordinary line"]))
+        whole.append(lines)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secret_scan.redact_secrets(table).collect()}
+    for k, lines in enumerate(whole):
+        assert not any(line in masked[k] for line in lines)
+        assert masked[k].startswith("see") and masked[k].endswith("an ordinary line")
+    scan = secret_scan.SecretScanner(b"configuration connection parameter")
+    parts = [coded(27), coded(150), coded(33)]
+    token = f"Authorization: Bearer {'.'.join(parts)} configuration_connection_parameter"
+    assert [token[s["start"]:s["end"]] for s in scan(token)][-2:] == parts[1:]

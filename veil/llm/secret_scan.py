@@ -4,7 +4,9 @@ Known formats are matched by pattern. Every other long string that stands
 behind a sensitive word (key, auth, credential ...) is judged by its novelty:
 the bytes it adds to a zstandard frame that holds the text around it, with a
 dictionary of the identifiers that the whole corpus uses. A name made of known
-words adds few bytes; a random key adds nearly all of its own.
+words adds few bytes; a random key adds nearly all of its own. Strings that
+follow a reported one directly, such as the lines of a wrapped key or the parts
+of a token, are judged too. Between the marks of a private key every string counts.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ _HEX = re.compile(rb"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 _SENSITIVE = re.compile(
     rb"pass|pwd|secret|token|\bkey|key\b|_key|auth|credential|bearer|private|signature|webhook")
+_GAP = re.compile(rb"[\s.\\]{1,64}")
+_KEY_BEGIN = re.compile(rb"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+# The last line of a key can be shorter than a candidate. Line ends may be written as escapes.
+_KEY_TAIL = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{1,15}(?=(?:\\[nr]|\s)*\Z)")
 _PIECE = re.compile(rb"[A-Za-z]{3,24}")
 
 SPAN_TYPE = ArrayType(StructType([
@@ -90,17 +96,45 @@ class Novelty:
         return (self._size(before + after + value) - self._size(before + after)) / len(value)
 
 
+def _private_keys(data: bytes) -> Iterator[tuple[int, int]]:
+    """(start, end) of what stands between the marks of each private key."""
+    for m in _KEY_BEGIN.finditer(data):
+        end = data.find(b"-----", m.end())
+        if end < 0:
+            return
+        if data.startswith(b"-----END", end):
+            yield m.end(), end
+
+
 def _novel_spans(data: bytes, lowered: bytes, known, novelty: Novelty, threshold: float, reach: int):
-    """(start, kind, end, novelty) of candidates behind a sensitive word that hardly compress."""
-    ends = [(start, end) for start, _, end in known]
-    for m in _CANDIDATE.finditer(data):
-        start, end = m.span()
-        if not _SENSITIVE.search(lowered, max(0, start - reach), start):
+    """(start, kind, end, novelty) of candidates in private keys, and of those in sensitive places that hardly compress."""
+    keys = list(_private_keys(data))
+    tails = [m.span() for start, end in keys if (m := _KEY_TAIL.search(data, max(start, end - 64), end))]
+    candidates = (m.span() for m in _CANDIDATE.finditer(data))
+    at = covered = key = run_start = 0
+    run_end = None
+    for start, end in sorted([*candidates, *tails]) if tails else candidates:
+        while key < len(keys) and keys[key][1] <= start:
+            key += 1
+        in_key = key < len(keys) and keys[key][0] <= start
+        follows = run_end is not None and _GAP.fullmatch(data, run_end, start)
+        if not (in_key or follows or _SENSITIVE.search(lowered, max(0, start - reach), start)):
             continue
-        if any(s < end and start < e for s, e in ends):
+        while at < len(known) and known[at][0] < end:
+            covered = max(covered, known[at][2])
+            at += 1
+        if covered > start:
+            run_start, run_end = run_start if follows else start, end
             continue
-        score = novelty(data[max(0, start - 256):start], m[0], data[end:end + 256])
-        if score >= threshold:
+        if follows:
+            # The rest of a key would make its own letters cheap, so only the text before the key counts.
+            score = novelty(data[max(0, run_start - 256):run_start], data[start:end], b"")
+        else:
+            run_start = start
+            score = novelty(data[max(0, start - 256):start], data[start:end], data[end:end + 256])
+        reported = in_key or score >= threshold
+        run_end = end if reported or follows else None
+        if reported:
             yield start, 3, end, score
 
 
