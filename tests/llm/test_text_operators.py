@@ -199,3 +199,13 @@ def test_wrapped_keys_and_long_tokens_are_masked_whole(spark):
     parts = [coded(27), coded(150), coded(33)]
     token = f"Authorization: Bearer {'.'.join(parts)} configuration_connection_parameter"
     assert [token[s["start"]:s["end"]] for s in scan(token)][-2:] == parts[1:]
+
+
+def test_equal_captures_in_several_blocks_are_all_read(spark):
+    url = "http://a.example/x"
+    pages = [(5, url, f"copy {k}") for k in range(5)] + [(None, url, f"no id {k}") for k in range(5)] + [(6, url, "last")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    folder = work_dir(spark, "test-archive")
+    web_archive.build_index(web_archive.write_archives(table, folder), folder, block_lines=2)
+    read = web_archive.read_pages(table, folder).collect()
+    assert sorted(bytes(r.payload).decode() for r in read) == sorted(html for _, _, html in pages)

@@ -144,7 +144,7 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = 1000, max_b
             text = "\n".join("\t".join(map(str, row)) for row in rows)
             return pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().hex], "first_key": [rows[0][0]], "first_id": pa.array([rows[0][1]], pa.int64()),
-                "data": [zlib.compress(text.encode())]})
+                "several": [rows[0][:2] != rows[-1][:2]], "data": [zlib.compress(text.encode())]})
 
         for batch in batches:
             held += zip(*(c.to_pylist() for c in batch.columns), strict=True)
@@ -156,24 +156,28 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = 1000, max_b
 
     (captures.select("url_key", F.coalesce("page_id", F.lit(-1)).alias("page_id"), "file", "offset", "length")
      .repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-     .mapInArrow(pack, "block string, first_key string, first_id bigint, data binary").write.parquet(f"{folder}/index"))
+     .mapInArrow(pack, "block string, first_key string, first_id bigint, several boolean, data binary").write.parquet(f"{folder}/index"))
 
 
 def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
     """The records of the ``wanted`` pages (``page_id``, ``url``), found through the index under ``folder``."""
     spark = wanted.sparkSession
     blocks = spark.read.parquet(f"{folder}/index")
-    directory = sorted((r.first_key, r.first_id, r.block) for r in blocks.select("first_key", "first_id", "block").collect())
-    firsts, names = [d[:2] for d in directory], [d[2] for d in directory]
+    # Of blocks with equal first keys, only the last one goes on to other keys.
+    directory = sorted(tuple(r) for r in blocks.select("first_key", "first_id", "several", "block").collect())
+    firsts, names = [d[:2] for d in directory], [d[3] for d in directory]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [-1 if i is None else i for i in batch.column("page_id").to_pylist()]
             keys = list(map(url_key, batch.column("url").to_pylist()))
-            at = [max(bisect_right(firsts, pair) - 1, 0) for pair in zip(keys, ids, strict=True)]
+            # Equal captures can run over several blocks and begin at the end of the one before.
+            at = [(k, row) for row, pair in enumerate(zip(keys, ids, strict=True))
+                  for k in range(max(bisect_left(firsts, pair) - 1, 0), max(bisect_right(firsts, pair), 1))]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([names[k] for k in at], pa.string()), "url_key": pa.array(keys, pa.string()),
-                "page_id": pa.array(ids, pa.int64())})
+                "block": pa.array([names[k] for k, _ in at], pa.string()),
+                "url_key": pa.array([keys[row] for _, row in at], pa.string()),
+                "page_id": pa.array([ids[row] for _, row in at], pa.int64())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
