@@ -209,3 +209,19 @@ def test_equal_captures_in_several_blocks_are_all_read(spark):
     web_archive.build_index(web_archive.write_archives(table, folder), folder, block_lines=2)
     read = web_archive.read_pages(table, folder).collect()
     assert sorted(bytes(r.payload).decode() for r in read) == sorted(html for _, _, html in pages)
+
+
+def test_leaks_do_not_depend_on_item_blocks(spark):
+    common = made_up(20, 12)
+    items = [(k // 2, f"{common} {made_up(30 + k, 10 + k)}. {made_up(60 + k, 9)}.") for k in range(12)] + [(50, None), (None, common)]
+    texts = [f"{made_up(90, 80)} {items[2][1]} {made_up(91, 60)} {items[9][1]}", items[5][1], items[5][1], common, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+
+    def leaks(**options):
+        rows = leaked_items.find_test_leaks(docs, table, **options).collect()
+        return {r.doc_id: [(x.item_id, round(x.score, 9), x.question_overlap, x.answer_overlap) for x in r.leaks] for r in rows}
+
+    whole = leaks()
+    assert [[x[0] for x in whole[k]] for k in range(6)] == [[1, 4], [2], [2], [], [], []]
+    assert leaks(block_items=4) == whole

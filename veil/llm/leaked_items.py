@@ -6,24 +6,32 @@ into blocks with the largest score that the pair gives any item of the block.
 Every passage of every text is a query. The bounds of its pairs, then of its
 blocks, rule out nearly all items before any is scored; what is left above the
 threshold counts only if both the item's question and its answer are there.
+
+More items than one index should hold are cut into blocks with an index each.
+Frequencies and lengths are those of all items, so scores do not depend on blocks.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from veil.common import read_table
+from veil.common import read_table, work_dir
 from veil.llm.texts import annotate
 
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
+MIN_WORDS = 8
 _FIELDS = [("item_id", LongType(), pa.int64()), ("score", DoubleType(), pa.float64()),
            ("question_overlap", DoubleType(), pa.float64()), ("answer_overlap", DoubleType(), pa.float64())]
 LEAKS_TYPE = ArrayType(StructType([StructField(n, t) for n, t, _ in _FIELDS]))
@@ -53,10 +61,36 @@ def overlap(part: list[bytes], passage: list[bytes], width: int = 3) -> float:
     return sum(g in held for g in grams) / len(grams)
 
 
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.uint64)
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return ((first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second).view(np.int64)
+
+
+@dataclass
+class ItemStatistics:
+    """Figures of all items, for the index of a part of them. ``pairs`` are sorted; a pair that is not there is in one item."""
+
+    n: int
+    mean_length: float
+    longest: int
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    def frequencies(self, pairs: np.ndarray) -> np.ndarray:
+        if not len(self.pairs):
+            return np.ones(len(pairs), np.int64)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.counts[at], 1)
+
+
 class ItemIndex:
     """Block-max BM25 index whose scores are shares of the score that an item gives itself."""
 
-    def __init__(self, items: list[tuple[int, str]], min_words: int = 8, block: int = 16, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], min_words: int = MIN_WORDS, block: int = 16, k1: float = 1.2, b: float = 0.75,
+                 among: ItemStatistics | None = None):
         items = [(i, t, words_of(t)) for i, t in items if t]
         self.items = [(i, t, w) for i, t, w in items if len(w) >= min_words]
         self.block = block
@@ -69,8 +103,13 @@ class ItemIndex:
         n = len(self.items)
         lengths = np.array([len(w) for _, _, w in self.items], float)
         df = np.bincount(term, minlength=len(self.pairs))
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        scale = k1 * (1 - b + b * lengths / max(lengths.mean(), 1)) if n else lengths
+        everywhere, total, mean = df, n, lengths.mean() if n else 1
+        if among:
+            hashes = _word_hashes(list(self.words))
+            everywhere = among.frequencies(_pair_hashes(*(hashes[k] for k in np.divmod(self.pairs, max(len(self.words), 1)))))
+            total, mean = among.n, among.mean_length
+        idf = np.log1p((total - everywhere + 0.5) / (everywhere + 0.5))
+        scale = k1 * (1 - b + b * lengths / max(mean, 1))
         score = idf[term] * tf * (k1 + 1) / (tf + scale[self.item])
         self.score = score / np.bincount(self.item, score, n)[self.item]
         self.starts = np.concatenate([[0], np.cumsum(df)])
@@ -81,7 +120,7 @@ class ItemIndex:
         self.block_starts = np.searchsorted(keys // (n // block + 1), np.arange(len(self.pairs) + 1))
         self.pair_max = np.zeros(len(self.pairs) + 1)
         np.maximum.at(self.pair_max, term, self.score)
-        self.longest = int(lengths.max(initial=1))
+        self.longest = among.longest if among else int(lengths.max(initial=1))
 
     def _ids(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
@@ -147,21 +186,7 @@ class ItemIndex:
         return [found[i] for i in sorted(found)]
 
 
-def find_test_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", threshold: float = 0.5,
-                    min_overlap: float = 0.5, max_items: int = 200_000) -> DataFrame:
-    """``docs`` with ``leaks``: the test items that each whole text holds.
-
-    ``items`` has ``item_id`` and ``text``. Its index goes to every worker, so more
-    than ``max_items`` items raise an error: search them in parts. Items without
-    text or with fewer than eight words are not searched for. Null and empty texts
-    hold nothing.
-    """
-    rows = items.select("item_id", "text").limit(max_items + 1).collect()
-    if len(rows) > max_items:
-        raise ValueError(f"over {max_items} test items; search for them in parts")
-    index = docs.sparkSession.sparkContext.broadcast(
-        ItemIndex(sorted(((r.item_id, r.text) for r in rows if r.item_id is not None), key=lambda r: (r[0], r[1] or ""))))
-
+def _search(docs: DataFrame, text_col: str, index: Broadcast[ItemIndex], threshold: float, min_overlap: float) -> DataFrame:
     def kernel():
         find = index.value.leaks
         return lambda texts: [pa.array([find(t, threshold, min_overlap) for t in texts], _ARROW_LEAKS)]
@@ -169,6 +194,67 @@ def find_test_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", t
     return annotate(docs, text_col, [StructField("leaks", LEAKS_TYPE)], kernel)
 
 
+def _in_order(rows: list) -> list[tuple[int, str]]:
+    return sorted(((r.item_id, r.text) for r in rows if r.item_id is not None), key=lambda r: (r[0], r[1] or ""))
+
+
+def _item_blocks(items: DataFrame, n_blocks: int, folder: str) -> Iterator[ItemIndex]:
+    """One index after another, which together hold all items."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for item_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = words_of(text or "")
+                if item_id is not None and len(words) >= MIN_WORDS:
+                    hashes = _word_hashes(words)
+                    rows.append((item_id, text, len(words), np.unique(_pair_hashes(hashes[:-1], hashes[1:]))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int64())))],
+                names=["item_id", "text", "n_words", "pairs"])
+
+    spark = items.sparkSession
+    (items.select(F.col("item_id").cast("bigint"), "text").mapInArrow(measure, "item_id bigint, text string, n_words bigint, pairs array<bigint>")
+     .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))).write.parquet(f"{folder}/items"))
+    measured = spark.read.parquet(f"{folder}/items")
+    (measured.select("block", F.explode("pairs").alias("pair")).groupBy("pair")
+     .agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks")).filter("n > 1").write.parquet(f"{folder}/pairs"))
+    total = measured.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean"), F.max("n_words").alias("longest")).first()
+    for k in range(n_blocks):
+        shared = spark.read.parquet(f"{folder}/pairs").filter(F.array_contains("blocks", F.lit(k).cast("bigint"))).select("pair", "n").toArrow()
+        pairs, counts = (shared.column(c).to_numpy() for c in ("pair", "n"))
+        order = np.argsort(pairs)
+        among = ItemStatistics(total.n, total.mean or 1, total.longest or 1, pairs[order], counts[order])
+        yield ItemIndex(_in_order(measured.filter(F.col("block") == k).select("item_id", "text").collect()), among=among)
+
+
+def find_test_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", threshold: float = 0.5,
+                    min_overlap: float = 0.5, block_items: int = 50_000) -> DataFrame:
+    """``docs`` with ``leaks``: the test items that each whole text holds.
+
+    ``items`` has ``item_id`` and ``text``. Every worker holds an index of about
+    ``block_items`` items at a time; more items take one pass over the texts for
+    each block. Items without text or with fewer than eight words are not searched
+    for. Null and empty texts hold nothing.
+    """
+    spark = docs.sparkSession
+    rows = items.select("item_id", "text").limit(block_items + 1).collect()
+    if len(rows) <= block_items:
+        return _search(docs, text_col, spark.sparkContext.broadcast(ItemIndex(_in_order(rows))), threshold, min_overlap)
+    folder = work_dir(spark, "leaked-items")
+    n_blocks = -(-items.count() // block_items)
+    digest = F.sha2(F.col(text_col), 256)
+    for k, block in enumerate(_item_blocks(items, n_blocks, folder)):
+        index = spark.sparkContext.broadcast(block)
+        (_search(docs.select(text_col), text_col, index, threshold, min_overlap).filter(F.size("leaks") > 0)
+         .select(digest.alias("__digest"), "leaks").write.parquet(f"{folder}/leaks/part={k}"))
+        index.unpersist()
+    # Copies of a text have equal leaks in each part.
+    found = (spark.read.schema(StructType([StructField("__digest", StringType()), StructField("leaks", LEAKS_TYPE)]))
+             .parquet(f"{folder}/leaks").groupBy("__digest").agg(F.array_sort(F.flatten(F.collect_set("leaks"))).alias("leaks")))
+    return (docs.drop("leaks").withColumn("__digest", digest).join(found, "__digest", "left").drop("__digest")
+            .withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS_TYPE))))
+
+
 def leaked_test_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per document and test item that it holds."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
