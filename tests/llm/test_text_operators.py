@@ -225,3 +225,17 @@ def test_leaks_do_not_depend_on_item_blocks(spark):
     whole = leaks()
     assert [[x[0] for x in whole[k]] for k in range(6)] == [[1, 4], [2], [2], [], [], []]
     assert leaks(block_items=4) == whole
+
+
+def test_common_phrases_are_compared_by_window(spark, docs):
+    phrase = made_up(40, 9)[:45]
+    footer = made_up(41, 30)[:130]
+    rows = [(100 + k, f"{made_up(200 + k % 17, 20)} {phrase} {made_up(300 + k % 13, 20)} {footer}{made_up(400 + k, 12)}", "x") for k in range(60)]
+    table = docs.union(spark.createDataFrame(rows, DOCS))
+    whole = repeated_bytes.remove_repeated_bytes(table, crowd=10 ** 6)
+    dealt = repeated_bytes.remove_repeated_bytes(table, crowd=3)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, dealt.collect()))
+    # What one task holds of an anchor is bounded, and a window that all texts share is settled before it is dealt out.
+    keys = repeated_bytes.window_keys(footer.encode(), 5, 100)
+    columns = repeated_bytes._dealt_windows([(keys, np.full(31, i), np.arange(31)) for i in range(60)])
+    assert len(set(keys.tolist())) == 31 and len(columns[1]) - columns[1].null_count == 31

@@ -11,6 +11,8 @@ below a common anchor:
 3. Where ranges around an anchor differ, their windows are put in suffix order,
    ties by position. The neighbour before a window is then its previous smaller
    position, and an equal neighbour is an earlier match.
+4. Where very many ranges around an anchor differ, as around a common phrase,
+   their windows are dealt out by hash instead, and all but the first of each go.
 """
 
 from __future__ import annotations
@@ -113,24 +115,49 @@ def _ranges(length: int):
     return run
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Later ranges, without an anchor, and first ones that differ from others below their anchor."""
-    parts: list[list[np.ndarray]] = []
+def _across(crowd: int):
+    """Later ranges, without an anchor, and first ones that differ from others below their anchor.
+
+    The latter have the number of such ranges, up to just above ``crowd``, in place of their content.
+    """
     def gone(columns):
         n = len(columns[0])
         return pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), *map(pa.array, columns[2:])], names=_RANGE)
 
-    for batch in batches:
-        settled = batch.column("content").is_null()
-        yield gone([c.to_numpy(zero_copy_only=False) for c in batch.filter(settled).columns])
-        parts.append([c.to_numpy() for c in batch.filter(pa.compute.invert(settled)).columns])
-    if parts:
-        first, later = _settle([np.concatenate(c) for c in zip(*parts, strict=True)])
-        yield gone(later)
-        same = first[0][1:] == first[0][:-1]
-        several = np.concatenate([[False], same])[:len(first[0])] | np.concatenate([same, [False]])[:len(first[0])]
-        yield pa.RecordBatch.from_arrays([pa.array(c[several]) for c in first], names=_RANGE)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list[np.ndarray]] = []
+        for batch in batches:
+            settled = batch.column("content").is_null()
+            yield gone([c.to_numpy(zero_copy_only=False) for c in batch.filter(settled).columns])
+            parts.append([c.to_numpy() for c in batch.filter(pa.compute.invert(settled)).columns])
+        if parts:
+            first, later = _settle([np.concatenate(c) for c in zip(*parts, strict=True)])
+            yield gone(later)
+            _, group, sizes = np.unique(first[0], return_inverse=True, return_counts=True)
+            first[1] = np.minimum(sizes[group], crowd + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(c[first[1] > 1]) for c in first], names=_RANGE)
+    return run
+
+
+def window_keys(data: bytes, anchor: int, length: int) -> np.ndarray:
+    """A hash of each window of ``data``, all of which have the given anchor."""
+    up, down = _powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * up[:-1], out=sums[1:])
+    content = (sums[length:] - sums[:-length]) * down[:len(data) - length + 1]
+    return _mixed(content + np.array([anchor], np.int64).view(np.uint64) * _MIX).view(np.int64)
+
+
+def _dealt_windows(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Windows (hash, id, start) settled among themselves, as rows (anchor, content, id, start, count) for ``_across``."""
+    key, ids, start = (np.concatenate(c) for c in zip(*found, strict=True))
+    first, later = _settle([key, np.zeros(len(key), np.int64), ids, start, np.ones(len(key), np.int64)])
+    gone = np.concatenate([np.zeros(len(first[0]), bool), np.ones(len(later[0]), bool)])
+    rows = [np.concatenate(c) for c in zip(first, later, strict=True)]
+    # Dealt out by place, so that copies of one window spread evenly.
+    rows[0] = np.where(gone, rows[2] * 1_000_003 + rows[3], rows[0])
+    return [pa.array(rows[0]), pa.array(rows[1], mask=gone), *map(pa.array, rows[2:])]
 
 
 def earlier_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -183,21 +210,24 @@ def _cut(data: bytes, starts: list[int], counts: list[int], length: int) -> tupl
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(runs)
 
 
-def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                          crowd: int = 1000) -> DataFrame:
     """Per row of ``docs``: its id, ``n_bytes``, ``n_spans`` removed and ``kept``, the bytes that are left.
 
     A byte goes if a string of ``length`` bytes over it also starts earlier: in a
     document with a smaller id, or further ahead in the same one. Null texts are
     empty. Rows that repeat an id are one document; rows without one stay whole.
+    Up to ``crowd`` differing ranges around one anchor are compared in one task.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "repeated-bytes")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     (texts.filter("id is not null").mapInArrow(_ranges(length), _RANGE_DDL)
-     .repartition("anchor").mapInArrow(_across, _RANGE_DDL).write.parquet(f"{folder}/ranges"))
+     .repartition("anchor").mapInArrow(_across(crowd), _RANGE_DDL).write.parquet(f"{folder}/ranges"))
     ranges = spark.read.parquet(f"{folder}/ranges")
     gone = ranges.filter("anchor is null").select("id", "start", "count")
-    per_text = ranges.filter("anchor is not null").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("ranges"))
+    per_text = lambda which: (ranges.filter("anchor is not null").filter(which).groupBy("id")
+                              .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("ranges")))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,11 +240,27 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      pa.array([data[r["start"]:r["start"] + r["count"] - 1 + length] for r in found], pa.binary())],
                     names=["anchor", "id", "start", "text"])
 
-    unsettled = (texts.join(per_text, "id").select("id", "text", "ranges")
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dealt = []
+            for i, text, found in zip(*batch.columns, strict=True):
+                data = (text.as_py() or "").encode()
+                for r in found.as_py():
+                    part = data[r["start"]:r["start"] + r["count"] - 1 + length]
+                    if len(part) == r["count"] - 1 + length:
+                        starts = np.arange(r["start"], r["start"] + r["count"])
+                        dealt.append((window_keys(part, r["anchor"], length), np.full(len(starts), i.as_py(), np.int64), starts))
+            if dealt:
+                yield pa.RecordBatch.from_arrays(_dealt_windows(dealt), names=_RANGE)
+
+    crowded = (texts.join(per_text(F.col("content") > crowd), "id").select("id", "text", "ranges")
+               .mapInArrow(windows, _RANGE_DDL).repartition("anchor").mapInArrow(_across(crowd), _RANGE_DDL)
+               .filter("anchor is null").select("id", "start", "count"))
+    unsettled = (texts.join(per_text(F.col("content") <= crowd), "id").select("id", "text", "ranges")
                  .mapInArrow(around, "anchor bigint, id bigint, start bigint, text binary")
                  .repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(_compare(length), "id bigint, start bigint, count bigint"))
-    spans = gone.union(unsettled).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    spans = gone.union(unsettled).union(crowded).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
