@@ -239,3 +239,19 @@ def test_common_phrases_are_compared_by_window(spark, docs):
     keys = repeated_bytes.window_keys(footer.encode(), 5, 100)
     columns = repeated_bytes._dealt_windows([(keys, np.full(31, i), np.arange(31)) for i in range(60)])
     assert len(set(keys.tolist())) == 31 and len(columns[1]) - columns[1].null_count == 31
+
+
+def test_licence_versions_must_agree(spark):
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "GPL-2.0",
+        "Under the GNU General Public License": "GPL", "GNU General Public License, version 9": "GPL",
+        "GNU Lesser General Public License, version 2.1": "LGPL-2.1", "GNU Affero General Public License version 3.0": "AGPL-3.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0", "Eclipse Public License - v 2.0": "EPL-2.0", "BSD 2-Clause License": "BSD-2-Clause",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "ISC License": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense"}
+    table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: r.notice and r.notice.licence for r in licences.with_own_notice(table).collect()}
+    assert dict(zip(expected, (found[k] for k in range(len(expected))), strict=True)) == expected

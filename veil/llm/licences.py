@@ -21,21 +21,39 @@ from veil.common import work_dir
 # The notices that licences ask files to carry, and the titles of their full texts. Words before the bar must all
 # stand in a text for it to carry the notice, the rarest first.
 NOTICES = [
-    ("Apache-2.0", "apache license | Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "apache license | Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "redistribution source binary | Redistribution and use in source and binary forms, with or without"
                      " modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "cc by | Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "cc by nc | Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "gnu general public | This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "gnu general public | GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", "gnu lesser public | This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("BSD-2-Clause", "bsd 2 clause | BSD 2-Clause License"),
+    ("BSD-3-Clause", "bsd 3 clause | BSD 3-Clause License"),
+    ("ISC", "isc license | Released under the ISC License."),
+    ("ISC", "fee permission distribute | Permission to use, copy, modify, and/or distribute this software for any purpose with"
+            " or without fee is hereby granted"),
     ("MIT", "mit license | Released under the MIT License."),
     ("MIT", "granted permission charge | Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software"),
-    ("MPL-2.0", "mozilla public | This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "unencumbered public domain | This is free and unencumbered software released into the public domain."),
     ("Proprietary", "reserved rights | All rights reserved."),
 ]
+# Licences with versions: short name, needed words, full name, versions.
+_FAMILIES = [
+    ("Apache", "apache license", "Apache License", ("1.0", "1.1", "2.0")),
+    ("GPL", "gnu general public", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "gnu lesser public", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "gnu affero public", "GNU Affero General Public License", ("3.0",)),
+    ("MPL", "mozilla public", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    ("EPL", "eclipse public", "Eclipse Public License", ("1.0", "2.0")),
+    *((f"CC-{kind}", f"cc {kind.lower().replace('-', ' ')}", f"CC {kind}", ("2.0", "2.5", "3.0", "4.0"))
+      for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
+]
+for _short, _needed, _name, _versions in _FAMILIES:
+    NOTICES.append((_short, f"{_needed} | {_name}"))
+    for _version in _versions:
+        _number = _version.removesuffix(".0")
+        NOTICES += [(f"{_short}-{_version}", f"{_needed} {_number} | {_text}") for _text in (
+            f"{_name} {_number}", f"{_name}, version {_number}", f"Licensed under the {_name}, version {_number}")]
+_UNVERSIONED = {short for short, _, _, _ in _FAMILIES}
+# A number's last ".0" says nothing: version 3 is version 3.0.
+_WORD = "[a-z]+|[0-9]+(?:[.][1-9][0-9]*)*"
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 
@@ -44,7 +62,7 @@ def _notice_table() -> tuple[list[tuple[str, list[str], list[str], int]], dict[s
     rows = []
     for licence, notice in NOTICES:
         needed, _, text = notice.partition("|")
-        words = re.findall("[a-z0-9]+", text.lower())
+        words = re.findall(_WORD, text.lower())
         rows.append((licence, needed.split(), sorted(set(words)), len(words)))
     seen = Counter(w for _, _, words, _ in rows for w in words)
     weight = lambda n: (1 + math.log((len(rows) + 1) / (n + 1))) ** 2
@@ -75,11 +93,16 @@ def with_own_notice(files: DataFrame, text_col: str = "text", cut: float = 0.6)
             starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (
                 F.array_contains(notice["words"], F.get(words, i - 1)) & holds(F.slice(words, i, notice["size"]), notice)))
             score = F.array_max(F.transform(starts, lambda i: cosine(F.slice(words, i, notice["size"]), notice)))
-            return F.struct(F.round(score, 9).alias("score"), notice["licence"].alias("licence"))
+            # A stated version goes before the bare name of its licence.
+            return F.struct((~notice["licence"].isin(*_UNVERSIONED) & (score >= cut)).alias("exact"),
+                            F.round(score, 9).alias("score"), notice["licence"].alias("licence"))
         return F.array_max(F.transform(F.filter(notices, lambda n: holds(words, n)), of_notice))
 
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(cue))
-    in_words = F.transform(lines, lambda line: F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda w: w != ""))
+    # Titles have their version on the next line.
+    joined = F.regexp_replace(text_col, r"(?i)\n[ \t]*(?=version [0-9])", " ")
+    lines = F.filter(F.split(joined, "\n"), lambda line: line.rlike(cue))
+    in_words = F.transform(lines, lambda line: F.regexp_extract_all(
+        F.regexp_replace(F.regexp_replace(F.lower(line), "licence", "license"), r"[.]0\b", " "), F.lit(_WORD), F.lit(0)))
     found = F.when(F.col(text_col).rlike(cue), F.array_max(F.transform(in_words, best)))
     return files.withColumn("notice", found).withColumn(
         "notice", F.when(F.col("notice.score") >= cut, F.col("notice"))).drop(text_col)
