@@ -56,12 +56,26 @@ def test_rank_is_consecutive_and_partition_independent(spark):
     df = spark.createDataFrame(rows, "a int, b long")
     expected = sorted(rows, key=lambda r: ((r[0] is not None), r[0] or 0, r[1]))
     for part in (1, 7):
-        ranked = rk.with_rank(df.repartition(part), ["a", "b"], "rank", bucket_rows=20)
+        ranked = rk.with_rank(df.repartition(part), ["a", "b"], "rank")
         got = [(r.a, r.b) for r in ranked.orderBy("rank").collect()]
         assert got == expected
         assert [r.rank for r in ranked.orderBy("rank").collect()] == list(range(1, len(rows) + 1))
 
 
+def test_rank_spreads_copies_and_descends(spark):
+    # Most rows are copies of one row, more than are numbered in one go.
+    df = spark.createDataFrame([(5, "x", 10_000), (7, None, 3), (None, "y", 1), (5, "w", 2)], "a int, b string, n int")
+    rows = df.select("a", "b", F.explode(F.sequence(F.lit(1), "n")).alias("k")).drop("k")
+    ranked = rk.with_rank(rows, ["a"], descending=["a"])
+    spans = {(r.a, r.b): (r.lo, r.hi, r.n) for r in ranked.groupBy("a", "b").agg(
+        F.min("rank").alias("lo"), F.max("rank").alias("hi"), F.countDistinct("rank").alias("n")).collect()}
+    assert spans == {(7, None): (1, 3, 3), (5, "w"): (4, 5, 2), (5, "x"): (6, 10_005, 10_000), (None, "y"): (10_006, 10_006, 1)}
+    assert rk.with_rank(rows.limit(0), ["a"]).count() == 0
+    assert [r.rank for r in rk.with_rank(df, ["n"], unique=True).orderBy("n").collect()] == [1, 2, 3, 4]
+    with pytest.raises(ValueError):
+        rk.with_rank(rows, ["a"], "b")
+
+
 def test_permute_keeps_multiset_and_is_seeded(spark):
     df = spark.createDataFrame([(i, f"n{i % 13}" if i % 11 else None, i * 2) for i in range(200)],
                                "id long, name string, age int")

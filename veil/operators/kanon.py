@@ -34,8 +34,6 @@ _BLOCK = "__veil_block"
 _CLUSTER = "__veil_cluster"
 _RANK = "__veil_rank"
 
-# Largest number of keep-column parts whose offsets are computed in one window.
-MAX_WINDOW_PARTS = 1_000_000
 # Rows clustered per task by the greedy step (about 800 blocks of 256 rows).
 GREEDY_ROWS_PER_TASK = 200_000
 
@@ -166,23 +164,14 @@ def _blocks(
     """Rows with their part and block: blocks of ``block_size`` to ``2 * block_size - 1`` rows.
 
     Ranks run over (part, quasi-identifiers, id), so each part's rows are
-    consecutive; a part's first rank is the number of rows in the parts that
-    sort before it, computed on the small table of parts.
+    consecutive and start at the part's least rank.
     """
     if keep:
         parts = _parts(df, keep, k)
-        sizes = parts.groupBy(_PART).agg(F.sum("__veil_n").alias("__veil_pn"))
-        n_parts = sizes.count()
-        if n_parts > MAX_WINDOW_PARTS:
-            raise ValueError(f"keep columns give {n_parts} parts; at most {MAX_WINDOW_PARTS} are supported")
-        # One row per part, so a single ordered window over them stays small.
-        offsets = sizes.select(
-            _PART, "__veil_pn",
-            (F.sum("__veil_pn").over(Window.orderBy(_PART)) - F.col("__veil_pn")).alias("__veil_first"),
-        )
         tagged = join_small(df, parts.select(*keep, _PART), list(keep), null_safe=True, how="inner")
         ranked = with_rank(tagged, [_PART, *quasi, id_col], _RANK)
-        ranked = ranked.join(F.broadcast(offsets), _PART)
+        spans = ranked.groupBy(_PART).agg((F.min(_RANK) - 1).alias("__veil_first"), F.count(F.lit(1)).alias("__veil_pn"))
+        ranked = join_small(ranked, spans, [_PART])
     else:
         ranked = with_rank(df.withColumn(_PART, F.lit("[]")), [_PART, *quasi, id_col], _RANK)
         ranked = ranked.withColumn("__veil_first", F.lit(0)).withColumn("__veil_pn", F.lit(int(total)))

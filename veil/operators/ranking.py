@@ -1,150 +1,67 @@
 """Consecutive global ranks and seeded permutations without a single-task sort.
 
 ``row_number().over(Window.orderBy(...))`` with no partition moves every row
-into one task. ``with_rank`` instead:
-
-1. collapses identical rows into one row with a multiplicity ``m`` (a
-   partial aggregate, so a huge group of copies shrinks on the map side);
-2. cuts the ordered key space into buckets at split points taken from a
-   bounded sample of the distinct keys, frozen as literals so every branch
-   of the plan agrees on them;
-3. counts rows per bucket (a table of at most a few thousand rows) and turns
-   the counts into starting offsets;
-4. numbers rows inside each bucket with a running sum of ``m`` and expands
-   each distinct row back into its ``m`` consecutive ranks.
-
-The ranks do not depend on where the split points fall, so the result is the
-same for any partitioning of the input.
+into one task. ``with_rank`` instead deals the rows out by ranges of their sort
+key, sorts each partition, and writes the rows with their positions. A row's
+rank is its position plus the sizes of the partitions before its own, a table
+with one row per partition.
+
+Equal rows are numbered first, so no two sort keys are equal and a value that
+holds most of the rows is spread over many partitions. Nothing grows with the
+size of a group: there are no per-group arrays, windows or buckets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from veil.common import require_columns
+from veil.common import require_columns, work_dir
 from veil.functions.keyed_random import fresh_seed, keyed_bits
+from veil.operators.copies import number_copies
 
-# Target rows per rank bucket; a bucket is one window partition. The split
-# points become a comparison tree in the plan, so their number is capped.
-DEFAULT_BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 32
-
-_MULT = "__veil_m"
-_BUCKET = "__veil_bucket"
-
-
-def _order_key(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
-    """Sort key fields, each null-flag first so nulls sort first and never compare."""
-    fields = []
-    for c in order_by:
-        fields.append(F.col(c).isNotNull())
-        fields.append(F.col(c))
-    return fields
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _tuple_less(key: Sequence[Column], cut: Sequence, dtypes: Sequence[T.DataType]) -> Column:
-    """Lexicographic ``key < cut`` for a null-free prefix encoding (flag, value) pairs."""
-    result = F.lit(False)
-    # Build from the last field backwards: k0 < c0 or (k0 == c0 and (rest)).
-    for kcol, cval, dt in reversed(list(zip(key, cut, dtypes))):
-        lit = _literal(cval, dt)
-        if cval is None:
-            # Value fields are null only when their flag is false; then both sides
-            # are equal on this field and the comparison moves on.
-            result = F.when(kcol.isNull(), result).otherwise(F.lit(False))
-        else:
-            result = F.when(kcol.isNull(), F.lit(True)).otherwise(
-                (kcol < lit) | ((kcol == lit) & result)
-            )
-    return result
-
-
-def _bucket_expr(key: Sequence[Column], cuts: list, dtypes) -> Column:
-    """Index of the first cut greater than the key, by a balanced comparison tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        # Bucket lies in [lo, hi]; cuts[i] separates bucket i and i + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_less(key, cuts[mid], dtypes), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts))
+_AT = "__veil_at"
+_COPY = "__veil_copy"
+# Spark numbers rows by partition in the upper bits and by position in the lower ones.
+_POSITION_BITS = 33
 
 
 def with_rank(
     df: DataFrame,
     order_by: Sequence[str],
     rank_col: str = "rank",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    seed: int = 7,
+    descending: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n following ``order_by`` ascending, nulls first.
 
-    Rows equal in every column take consecutive ranks; other ties must be
-    broken by ``order_by`` (end it with a unique key) for ranks to be fully
-    determined. Runs two small jobs (a count and a bounded sample) to choose
-    the bucket split points.
+    Columns also named in ``descending`` run from high to low, nulls last. Ties
+    are broken by the other columns, ascending; rows equal in every column take
+    consecutive ranks. Pass ``unique`` if no two rows are equal in ``order_by``,
+    which saves a shuffle. The sorted rows are written to the shared work folder,
+    so ranks stay the same when an executor is lost.
     """
-    require_columns(df, *order_by)
-    cols = df.columns
-    # Identical rows collapse map-side; the collapsed table is read by the count,
-    # the split-point sample and the numbering, so it is kept once.
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_MULT)).persist()
-    key_fields = _order_key(distinct, order_by)
-    dtypes = []
-    for c in order_by:
-        dtypes.append(T.BooleanType())
-        dtypes.append(df.schema[c].dataType)
-
-    n_distinct = distinct.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n_distinct / max(1, bucket_rows))))
-    if buckets > 1:
-        fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n_distinct)
-        keyed = distinct.select(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key_fields)]).alias("k"))
-        sample = [tuple(r["k"]) for r in keyed.sample(False, fraction, seed).collect()]
-        sample.sort(key=lambda t: tuple((v is not None, v) for v in t))
-        step = len(sample) / buckets
-        cuts = []
-        for i in range(1, buckets):
-            cut = sample[min(len(sample) - 1, int(i * step))]
-            if not cuts or cut != cuts[-1]:
-                cuts.append(cut)
-        bucket = _bucket_expr(key_fields, cuts, dtypes) if cuts else F.lit(0)
-    else:
-        bucket = F.lit(0)
-
-    tagged = distinct.withColumn(_BUCKET, bucket)
-    sizes = tagged.groupBy(_BUCKET).agg(F.sum(_MULT).alias("__veil_size"))
-    # At most MAX_BUCKETS rows: a single-partition window over them is cheap.
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum("__veil_size").over(Window.orderBy(_BUCKET)) - F.col("__veil_size")).alias("__veil_off"),
-    )
-    order_cols = [F.col(c).asc_nulls_first() for c in order_by] + [
-        F.col(c).asc_nulls_first() for c in cols if c not in order_by
-    ]
-    w = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = tagged.join(F.broadcast(offsets), _BUCKET).withColumn(
-        "__veil_end", F.col("__veil_off") + F.sum(_MULT).over(w)
-    )
-    expanded = numbered.withColumn(
-        rank_col,
-        F.explode(F.sequence(F.col("__veil_end") - F.col(_MULT) + 1, F.col("__veil_end"))),
-    )
-    return expanded.select(*cols, rank_col)
+    require_columns(df, *order_by, *descending)
+    if rank_col in df.columns:
+        raise ValueError(f"column {rank_col} exists already")
+    spark = df.sparkSession
+    rows = df if unique else number_copies(df, _COPY)
+    ties = [] if unique else [c for c in rows.columns if c not in order_by]
+    keys = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first() for c in [*order_by, *ties]]
+    path = work_dir(spark, "ranked")
+    (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .select(*df.columns, F.monotonically_increasing_id().alias(_AT)).write.parquet(path))
+    placed = spark.read.parquet(path)
+    part = F.shiftright(_AT, _POSITION_BITS)
+    sizes = placed.groupBy(part.alias("__veil_slice")).agg(F.count(F.lit(1)).alias("__veil_size"))
+    # One row per partition.
+    before = F.sum("__veil_size").over(Window.orderBy("__veil_slice")) - F.col("__veil_size")
+    offsets = sizes.select("__veil_slice", before.alias("__veil_before"))
+    position = F.col(_AT).bitwiseAND((1 << _POSITION_BITS) - 1)
+    return (placed.join(F.broadcast(offsets), part == F.col("__veil_slice"))
+            .select(*df.columns, (F.col("__veil_before") + position + 1).alias(rank_col)))
 
 
 def permute(df: DataFrame, column: str, key: str, seed: str | None = None) -> DataFrame:
