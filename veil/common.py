@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veil import MARKER
 
-__all__ = ["MARKER", "require_columns", "read_table", "work_dir", "field_type"]
+__all__ = ["MARKER", "require_columns", "read_table", "work_dir", "staged"]
 
 
 def require_columns(df: DataFrame, *columns: str) -> None:
@@ -23,11 +23,6 @@ def require_columns(df: DataFrame, *columns: str) -> None:
         raise ValueError(f"unknown column(s) {missing}; table has {df.columns}")
 
 
-def field_type(df: DataFrame, column: str):
-    require_columns(df, column)
-    return df.schema[column].dataType
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -51,3 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/veil-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    For results that several later steps read: they are computed once, and a lost
+    executor costs no more than its own tasks.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

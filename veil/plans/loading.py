@@ -5,30 +5,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veil.common import read_table, work_dir
 from veil.plans import sides
 from veil.sources import lookups, outlines, records, schemas, scripts
 
 
+def _load(job: str, accepted: DataFrame, rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write a loaded side input and the report of what was rejected next to each other, and read both back."""
+    spark, folder = accepted.sparkSession, work_dir(accepted.sparkSession, job)
+    accepted.write.parquet(f"{folder}/accepted")
+    rejected.write.parquet(f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/accepted"), spark.read.parquet(f"{folder}/rejected")
+
+
+def load_schemas(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _load("load-schemas", *schemas.load_record_schemas(read_table(spark, root, "schema_lines")))
+
+
+def load_edges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _load("load-outlines", *outlines.load_outlines(read_table(spark, root, "outline_lines")))
+
+
+def load_maps(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _load("load-maps", *lookups.load_mappings(read_table(spark, root, "map_lines")))
+
+
+def load_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _load("load-rules", *lookups.load_conditional_rules(read_table(spark, root, "cond_rules")))
+
+
 def record_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Typed column lists of every valid two-line schema file."""
-    return schemas.load_record_schemas(read_table(spark, root, "schema_lines"))[0]
+    return load_schemas(spark, root)[0]
 
 
 def rejected_record_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Schema files rejected, with the reason."""
-    return schemas.load_record_schemas(read_table(spark, root, "schema_lines"))[1]
+    return load_schemas(spark, root)[1]
 
 
 def outline_edges(spark: SparkSession, root: str) -> DataFrame:
     """Parent links ``(outline, node, parent, depth)`` of every valid outline."""
-    return outlines.load_outlines(read_table(spark, root, "outline_lines"))[0]
+    return load_edges(spark, root)[0]
 
 
 def rejected_outlines(spark: SparkSession, root: str) -> DataFrame:
     """Outlines rejected for two roots or a repeated label."""
-    return outlines.load_outlines(read_table(spark, root, "outline_lines"))[1]
+    return load_edges(spark, root)[1]
 
 
 def outline_ancestor_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -38,22 +63,22 @@ def outline_ancestor_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_maps(spark: SparkSession, root: str) -> DataFrame:
     """``(map, key, replacement)`` of every accepted mapping file."""
-    return lookups.load_mappings(read_table(spark, root, "map_lines"))[0]
+    return load_maps(spark, root)[0]
 
 
 def rejected_maps(spark: SparkSession, root: str) -> DataFrame:
     """Mapping files rejected, with the first malformed line."""
-    return lookups.load_mappings(read_table(spark, root, "map_lines"))[1]
+    return load_maps(spark, root)[1]
 
 
 def conditional_rules(spark: SparkSession, root: str) -> DataFrame:
     """Validated conditional rules: one replacement per rule set, condition and key."""
-    return lookups.load_conditional_rules(read_table(spark, root, "cond_rules"))[0]
+    return load_rules(spark, root)[0]
 
 
 def rejected_rules(spark: SparkSession, root: str) -> DataFrame:
     """Conditional rules rejected for conflicting or null replacements."""
-    return lookups.load_conditional_rules(read_table(spark, root, "cond_rules"))[1]
+    return load_rules(spark, root)[1]
 
 
 def policy_scripts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,25 +86,28 @@ def policy_scripts(spark: SparkSession, root: str) -> DataFrame:
     return scripts.load_policy_scripts(read_table(spark, root, "script_lines"))
 
 
-def _ingest(spark: SparkSession, root: str, prefix: str, lenient: bool, job: str) -> tuple[DataFrame, DataFrame]:
-    """Parse one family of CSV files and write parsed rows and bad lines in one pass.
+def parse_lines(lines: DataFrame, schema: T.StructType, folder: str, quoted: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV lines and write ``(parsed rows, quarantined lines)`` under ``folder`` in one pass.
 
     The classified lines are written once as a table partitioned by status, so
     the raw lines are read a single time; parsed rows and the quarantine are
-    then read back from their partitions.
+    then read back from their partitions. ``quoted`` files start with a header line.
     """
-    schema = sides.schema_of(spark, root, "patients")
-    lines = read_table(spark, root, "record_lines").filter(F.col("file").startswith(prefix))
-    if lenient:
+    if quoted:
         classified = records.classify_quoted(records.skip_first_line(lines), schema)
     else:
         classified = records.classify_plain(lines, schema)
-    out = f"{work_dir(spark, job)}/lines"
-    classified.write.mode("errorifexists").partitionBy("status").parquet(out)
-    back = spark.read.schema(classified.schema).parquet(out)
+    classified.write.mode("errorifexists").partitionBy("status").parquet(f"{folder}/lines")
+    back = lines.sparkSession.read.schema(classified.schema).parquet(f"{folder}/lines")
     return records.split_classified(back, schema)
 
 
+def _ingest(spark: SparkSession, root: str, prefix: str, quoted: bool, job: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one family of patient CSV files, chosen by the start of their paths."""
+    lines = read_table(spark, root, "record_lines").filter(F.col("file").startswith(prefix))
+    return parse_lines(lines, sides.schema_of(spark, root, "patients"), work_dir(spark, job), quoted)
+
+
 def ingest_intake_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parse headerless intake CSV lines with the declared patient schema.
 
@@ -87,17 +115,17 @@ def ingest_intake_csv(spark: SparkSession, root: str) -> DataFrame:
     parse (with file and line number) under the shared work folder, and
     returns the parsed records.
     """
-    return _ingest(spark, root, "intake/", lenient=False, job="ingest-intake")[0]
+    return _ingest(spark, root, "intake/", quoted=False, job="ingest-intake")[0]
 
 
 def ingest_intake_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine side of ``ingest_intake_csv``: lines that did not parse."""
-    return _ingest(spark, root, "intake/", lenient=False, job="ingest-intake")[1]
+    return _ingest(spark, root, "intake/", quoted=False, job="ingest-intake")[1]
 
 
 def ingest_export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parse quoted export CSV files: skip each header line and drop invalid lines."""
-    return _ingest(spark, root, "export/", lenient=True, job="ingest-export")[0]
+    return _ingest(spark, root, "export/", quoted=True, job="ingest-export")[0]
 
 
 def export_release_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veil import MARKER
-from veil.common import require_columns
+from veil.common import staged
 from veil.operators import aggregates, kanon, lookups, masks, ranking
+from veil.plans.script_check import ScriptLine, column_kinds, require_runnable
 
 Step = Callable[[DataFrame], DataFrame] | tuple[str, list[str]]
 
@@ -105,27 +107,31 @@ def command_step(command: str, args: list[str], ctx: PolicyContext) -> Callable[
 def apply_policy(df: DataFrame, steps: Iterable[Step], ctx: PolicyContext | None = None) -> DataFrame:
     """Apply ``steps`` in order, each to the previous result.
 
-    ``("reset", [])`` returns to the input table. Column names in commands
-    are checked against the current table before the step is added.
+    ``("reset", [])`` returns to the input table. The columns that commands name,
+    and whether they hold numbers, are checked for the whole policy before its
+    first step; commands behind a Python step are checked when they are reached.
     """
     ctx = ctx or PolicyContext()
     steps = list(steps)
     current = df
+    _check_commands(steps, df, df, ctx)
     for n, step in enumerate(steps):
         if callable(step):
             current = current.transform(step)
+            _check_commands(steps[n + 1:], df, current, ctx)
             continue
         command, args = step
         if command == "reset":
             current = df
             continue
-        if command != "kAnonymity":
-            require_columns(current, args[0])
-        if command in ("conditionalSubstitute", "aggregate"):
-            require_columns(current, args[1])
         current = current.transform(command_step(command, args, ctx))
         if command in RANKED and n < len(steps) - 1:
-            # Later steps read this result several times; keep it instead of
-            # repeating the global sort behind it.
-            current = current.persist()
+            # Later steps read this result several times.
+            current = staged(current, "policy-step")
     return current
+
+
+def _check_commands(steps: list[Step], source: DataFrame, current: DataFrame, ctx: PolicyContext) -> None:
+    """Check the commands up to the next Python step, whose effect on the columns isn't known."""
+    lines = [ScriptLine(step[0], tuple(step[1])) for step in takewhile(lambda s: not callable(s), steps)]
+    require_runnable(lines, column_kinds(source.schema), key=ctx.key, current=column_kinds(current.schema))

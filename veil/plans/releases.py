@@ -3,32 +3,47 @@ releases, keep a masked release current and link releases through tokens."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from veil.common import read_table, work_dir
+from veil.common import read_table, staged, work_dir
 from veil.functions import masks as m
 from veil.operators import kanon
+from veil.operators.ranking import with_rank
 from veil.operators.versions import latest_versions
 from veil.plans import sides
-from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL
+from veil.plans.loading import MAPPING_CTES_SQL, OUTLINE_CTES_SQL, parse_lines
 from veil.plans.policy import PolicyContext, apply_policy
-from veil.sources.scripts import load_policy_scripts, script_steps
+from veil.plans.script_check import ScriptLine, check_scripts, column_kinds, names_by_command, require_runnable
+from veil.sources.schemas import load_record_schemas
+from veil.sources.scripts import load_policy_scripts
 from veil.streaming.keyed_table import KeyedTable
 
 QUASI = ["gender", "age", "residence", "time"]
 SCRIPT_SEED = "policy-seed-7"
 # Script commands whose operators make several passes over their input.
 MULTI_PASS = {"average", "aggregate", "UMicroaggregation", "shuffle", "kAnonymity"}
+# Those that draw for each row or put rows in order.
+ROW_ORDER = {"average", "UMicroaggregation", "shuffle"}
+ROW_KEY = "__veil_row"
 
 
-def _steps(spark: SparkSession, root: str, script: str):
-    return script_steps(load_policy_scripts(read_table(spark, root, "script_lines")), script)
+def _lines(spark: SparkSession, root: str, script: str) -> list[ScriptLine]:
+    """The lines of one script, in order, valid or not. A script is a short program, so it fits the driver."""
+    parsed = load_policy_scripts(read_table(spark, root, "script_lines")).filter(F.col("script") == script)
+    lines = [ScriptLine(r.command, tuple(r.args), r.valid) for r in parsed.orderBy("line_no").collect()]
+    if not lines:
+        raise ValueError(f"no script named {script!r}")
+    return lines
 
 
-def _context(spark: SparkSession, root: str, steps) -> PolicyContext:
+def _context(spark: SparkSession, root: str, lines: list[ScriptLine]) -> PolicyContext:
     """Load only the side inputs the script's commands refer to."""
-    commands = {c for c, _ in steps}
+    commands = {line.command for line in lines}
     ctx = PolicyContext(seed=SCRIPT_SEED)
     if "generalize" in commands:
         ctx.ancestors = sides.outline_ancestors(spark, root)
@@ -45,30 +60,82 @@ def _write(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prepare_script(spark: SparkSession, root: str, script: str, dataset: str) -> tuple[T.StructType, Callable[[DataFrame], DataFrame]]:
+    """The declared schema of ``dataset`` and ``script`` as one step over tables of that schema.
+
+    Fails, before any record is read, if a line is invalid, names a missing
+    column, needs a number where the script has made a text, or refers to an
+    outline, map or rule set that doesn't exist.
+    """
+    lines = _lines(spark, root, script)
+    schema = sides.schema_of(spark, root, dataset)
+    ctx = _context(spark, root, lines)
+    inputs = names_by_command(ctx.ancestors, ctx.mappings, ctx.rules)
+    require_runnable(lines, column_kinds(schema), inputs, what=f"script {script!r} on dataset {dataset!r}")
+    steps = [(line.command, list(line.args)) for line in lines]
+    commands = {line.command for line in lines}
+
+    def run(data: DataFrame) -> DataFrame:
+        if not commands & ROW_ORDER or "kAnonymity" in commands:
+            return apply_policy(staged(data, "script-input") if commands & MULTI_PASS else data, steps, ctx)
+        # Noise, runs and permutations need to tell rows apart, and ids may be repeated.
+        keyed = with_rank(data, data.columns, ROW_KEY)
+        return apply_policy(keyed, steps, replace(ctx, key=ROW_KEY)).drop(ROW_KEY)
+
+    return schema, run
+
+
 def run_script(spark: SparkSession, root: str, script: str, dataset: str, table: str | None = None,
                latest: bool = False) -> DataFrame:
     """Run operator script ``script`` over ``dataset`` read with its declared schema.
 
-    Every script line is validated before anything runs; the masked table is
-    written under the shared work folder and read back.
+    The whole script is checked against the declared columns before anything
+    runs; the masked table is written under the shared work folder and read
+    back. Every row takes part unless ``latest`` asks for each id's last version,
+    which k-anonymity needs where ids are repeated.
     """
-    steps = _steps(spark, root, script)
-    schema = sides.schema_of(spark, root, dataset)
+    schema, run = prepare_script(spark, root, script, dataset)
     source = read_table(spark, root, table or dataset)
     if latest:
         source = latest_versions(source, "id", "arrived_at")
-    data = sides.declared(source, schema)
-    if {c for c, _ in steps} & MULTI_PASS:
-        # Aggregate, rank-based and clustering steps read their input several
-        # times (counts, split points, joins back): keep it once.
-        data = data.persist()
-    masked = apply_policy(data, steps, _context(spark, root, steps))
-    return _write(spark, masked, f"script-{script}")
+    return _write(spark, run(sides.declared(source, schema)), f"script-{script}")
+
+
+def release_lines(spark: SparkSession, root: str, lines: DataFrame, dataset: str, script: str,
+                  quoted: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Turn raw CSV lines into a masked release: ``(release, quarantine)``, both written and read back.
+
+    ``lines`` has ``(file, line_no, line)``, as ``records.record_lines_from_text``
+    reads it from CSV files. They are parsed with the declared schema of
+    ``dataset`` and masked by ``script``; the schema, script and side inputs come
+    from the tables under ``root``. Lines that do not parse are kept with file and
+    line number in the quarantine. Nothing is read or written if the script has a
+    problem.
+    """
+    schema, run = prepare_script(spark, root, script, dataset)
+    folder = work_dir(spark, "csv-release")
+    parsed, quarantine = parse_lines(lines, schema, folder, quoted)
+    run(parsed.select(*schema.fieldNames())).write.parquet(f"{folder}/release")
+    return spark.read.parquet(f"{folder}/release"), quarantine
+
+
+def csv_release(spark: SparkSession, root: str, files: str = "intake/", dataset: str = "patients",
+                script: str = "patient_release") -> DataFrame:
+    """Release the raw CSV files whose paths start with ``files``, masked by an operator script."""
+    lines = read_table(spark, root, "record_lines").filter(F.col("file").startswith(files))
+    return release_lines(spark, root, lines, dataset, script)[0]
+
+
+def script_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every operator script on every declared dataset, with the problem it would meet."""
+    inputs = names_by_command(sides.outline_ancestors(spark, root), sides.mappings(spark, root), sides.rules(spark, root))
+    columns = load_record_schemas(read_table(spark, root, "schema_lines"))[0]
+    return check_scripts(load_policy_scripts(read_table(spark, root, "script_lines")), columns, inputs)
 
 
 def mixed_script_release(spark: SparkSession, root: str) -> DataFrame:
-    """Run script ``mixed`` over the latest patient records (ids unique)."""
-    return run_script(spark, root, "mixed", "patients", latest=True)
+    """Run script ``mixed`` over all patient records: noisy means, group sums, run means, shuffled gender."""
+    return run_script(spark, root, "mixed", "patients")
 
 
 def names_release(spark: SparkSession, root: str) -> DataFrame:
@@ -93,10 +160,10 @@ def cluster_release(spark: SparkSession, root: str) -> DataFrame:
 
 def reset_policy(spark: SparkSession, root: str) -> DataFrame:
     """Script ``mixed`` up to its reset line: the masks before the reset are discarded."""
-    steps = _steps(spark, root, "mixed")
-    upto = next(i for i, (c, _) in enumerate(steps) if c == "reset") + 1
-    data = read_table(spark, root, "patients")
-    return apply_policy(data, steps[:upto], _context(spark, root, steps[:upto]))
+    lines = _lines(spark, root, "mixed")
+    upto = next(i for i, line in enumerate(lines) if line.command == "reset") + 1
+    steps = [(line.command, list(line.args)) for line in lines[:upto]]
+    return apply_policy(read_table(spark, root, "patients"), steps, _context(spark, root, lines[:upto]))
 
 
 # ---------------------------------------------------------------------------
@@ -301,3 +368,20 @@ SELECT {", ".join(released_sql(c, " OVER w") for c in QUASI)}, empty, recorded_a
        count(*) OVER w AS size
 FROM blocks WINDOW w AS (PARTITION BY b)
 """
+
+# Plain SQL of the CSV release: valid intake lines split at commas, then the patient masks.
+CSV_RELEASE_SQL = OUTLINE_CTES_SQL + """
+, fields AS (SELECT list_transform(string_split(line, ','), lambda x: nullif(x, '')) AS f
+             FROM record_lines WHERE starts_with(file, 'intake/')),
+parsed AS (
+  SELECT f, CAST(f[3] AS INTEGER) AS age FROM fields
+  WHERE len(f) = 6 AND regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND (f[3] IS NULL OR regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL)
+), ids AS (SELECT *, CAST(CAST(f[1] AS BIGINT) AS VARCHAR) AS id FROM parsed)
+SELECT CASE WHEN length(id) < 4 THEN id ELSE left(id, 2) || '****' || right(id, 2) END AS id, f[2] AS gender,
+       CAST(age - age % 5 AS VARCHAR) || '-' || CAST(age - age % 5 + 5 AS VARCHAR) AS age,
+       CASE WHEN f[4] IS NULL THEN NULL ELSE coalesce((SELECT u.ancestor FROM up u
+            WHERE u.outline = 'residence' AND u.level = 1 AND u.node = f[4]), '****') END AS residence,
+       sha256(f[5]) AS time, f[6] AS empty
+FROM ids
+"""

@@ -8,7 +8,7 @@ exactly which lines failed instead of silently dropping them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,13 +19,20 @@ _QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def record_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``(file, line_no, line)``, one row per physical line."""
-    raw = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    lines = raw.select(
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    """Read text files into ``(file, line_no, line)``, one row per physical line.
+
+    Large files are read by many tasks. Each numbers the lines of its part of a
+    file; a count of the lines in every part gives the number each part starts from.
+    """
+    part = F.struct("file", "start")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "\r$", "").alias("line"))
+    sizes = raw.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select(part.alias("part"), "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return raw.join(firsts, part == F.col("part")).select(
+        "file", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def _typed(text: Column, dtype: T.DataType, empty_is_null: bool) -> tuple[Column, Column]:
