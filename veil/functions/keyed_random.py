@@ -49,3 +49,9 @@ def keyed_normal(seed, tag: str, *keys) -> Column:
     u1 = keyed_uniform(seed, f"{tag}#1", *keys)
     u2 = keyed_uniform(seed, f"{tag}#2", *keys)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def keyed_laplace(seed, tag: str, scale: float, *keys) -> Column:
+    """A draw per row from the Laplace distribution with mean 0 and the given scale."""
+    centred = keyed_uniform(seed, tag, *keys) - F.lit(0.5)
+    return F.lit(-float(scale)) * F.signum(centred) * F.log(F.lit(1.0) - F.lit(2.0) * F.abs(centred))

@@ -5,14 +5,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veil import MARKER
 from veil.common import read_table, staged, work_dir
 from veil.functions import masks as m
 from veil.operators import kanon
+from veil.operators.generalizing import generalize_to_k
+from veil.operators.joins import join_small
+from veil.operators.lookups import generalize
+from veil.operators.noisy_counts import noisy_counts
 from veil.operators.ranking import with_rank
 from veil.operators.versions import latest_versions
 from veil.plans import sides
@@ -31,6 +38,8 @@ MULTI_PASS = {"average", "aggregate", "UMicroaggregation", "shuffle", "kAnonymit
 ROW_ORDER = {"average", "UMicroaggregation", "shuffle"}
 ROW_KEY = "__veil_row"
 
+LATEST_PATIENTS_SQL = "SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC) = 1"
+
 
 def _lines(spark: SparkSession, root: str, script: str) -> list[ScriptLine]:
     """The lines of one script, in order, valid or not. A script is a short program, so it fits the driver."""
@@ -148,6 +157,33 @@ def patient_release(spark: SparkSession, root: str) -> DataFrame:
     return run_script(spark, root, "patient_release", "patients")
 
 
+def register_release(spark: SparkSession, root: str) -> DataFrame:
+    """The person register with blurred names; names too short to blur are hidden, and so are all postcodes."""
+    people = read_table(spark, root, "people")
+    placed = generalize(people, "residence", sides.hierarchy(spark, root, "city"), 1, on_missing="suppress")
+    return _write(spark, placed.select(
+        m.tokenize("id").alias("id"), "gender", m.bucket_width("age", 5).alias("age"),
+        *[blur_or_hide(c).alias(c) for c in ("name", "surname")], "residence", m.suppress().alias("postcode"),
+    ), "register-release")
+
+
+def blur_or_hide(column: str) -> F.Column:
+    """Two characters at each end around the marker; the marker alone for four characters or fewer."""
+    return F.when(F.char_length(column) <= 4, F.lit(MARKER)).otherwise(m.blur(column, 2, 2))
+
+
+REGISTER_RELEASE_SQL = OUTLINE_CTES_SQL + """
+SELECT sha256(CAST(id AS VARCHAR)) AS id, gender,
+       CAST(age - age % 5 AS VARCHAR) || '-' || CAST(age - age % 5 + 5 AS VARCHAR) AS age,
+       CASE WHEN length(name) <= 4 THEN '****' ELSE left(name, 2) || '****' || right(name, 2) END AS name,
+       CASE WHEN length(surname) <= 4 THEN '****' ELSE left(surname, 2) || '****' || right(surname, 2) END AS surname,
+       CASE WHEN residence IS NULL THEN NULL ELSE coalesce((SELECT u.ancestor FROM up u
+            WHERE u.outline = 'city' AND u.level = 1 AND u.node = residence), '****') END AS residence,
+       '****' AS postcode
+FROM people
+"""
+
+
 def age_bounds_release(spark: SparkSession, root: str) -> DataFrame:
     """Script ``age_bounds``: bounded age buckets, then swapped gender codes."""
     return run_script(spark, root, "age_bounds", "patients")
@@ -231,6 +267,58 @@ def k_anonymous_greedy_keep_time(spark: SparkSession, root: str) -> DataFrame:
     return kanon.k_anonymize(data, 3, "id", QUASI, keep=["time"])
 
 
+def generalized_release(spark: SparkSession, root: str) -> DataFrame:
+    """The latest records at the lowest age and residence levels that make them 5-anonymous.
+
+    At most 5 percent of the rows, those in classes that stay small, are
+    withheld. Writes the release and, next to it, a report of the chosen levels
+    and the withheld rows.
+    """
+    outlines = {c: sides.hierarchy(spark, root, c) for c in ("age", "residence")}
+    rows, choice = generalize_to_k(_latest_quasi(spark, root).select(*QUASI), QUASI, outlines)
+    folder = work_dir(spark, "generalized-release")
+    report = [(choice.levels["age"], choice.levels["residence"], choice.rows, choice.withheld)]
+    spark.createDataFrame(report, "age_level int, residence_level int, rows bigint, withheld bigint").write.parquet(
+        f"{folder}/report")
+    rows.select("gender", "age", "residence", "time", F.lit(choice.levels["age"]).alias("age_level"),
+                F.lit(choice.levels["residence"]).alias("residence_level")).write.parquet(f"{folder}/release")
+    return spark.read.parquet(f"{folder}/release")
+
+
+GENERALIZED_RELEASE_SQL = OUTLINE_CTES_SQL + f"""
+, latest AS ({LATEST_PATIENTS_SQL}),
+options AS (SELECT a.range AS a, r.range AS r FROM range(4) a, range(4) r),
+levels AS (SELECT o.a, o.r, l.gender, l.time,
+    CASE WHEN o.a = 0 OR l.age IS NULL THEN CAST(l.age AS VARCHAR) ELSE coalesce(x.ancestor, '****') END AS age,
+    CASE WHEN o.r = 0 OR l.residence IS NULL THEN l.residence ELSE coalesce(y.ancestor, '****') END AS residence
+  FROM latest l CROSS JOIN options o
+  LEFT JOIN up x ON x.outline = 'age' AND x.level = o.a AND x.node = CAST(l.age AS VARCHAR)
+  LEFT JOIN up y ON y.outline = 'residence' AND y.level = o.r AND y.node = l.residence),
+sized AS (SELECT *, count(*) OVER (PARTITION BY a, r, gender, age, residence, time) AS size FROM levels),
+best AS (SELECT a, r FROM sized GROUP BY a, r HAVING count(*) FILTER (WHERE size < 5) * 100 <= 5 * count(*)
+         ORDER BY a + r, count(*) FILTER (WHERE size < 5), a LIMIT 1)
+SELECT s.gender, s.age, s.residence, s.time, CAST(s.a AS INTEGER) AS age_level, CAST(s.r AS INTEGER) AS residence_level
+FROM sized s JOIN best b ON s.a = b.a AND s.r = b.r WHERE s.size >= 5
+"""
+
+
+def noisy_district_release(spark: SparkSession, root: str) -> DataFrame:
+    """Patients per district and period with Laplace noise; each patient's latest record counts once at most.
+
+    Every district and period is listed, also without patients. Only the noisy
+    counts are written.
+    """
+    edges = staged(sides.outline_edges(spark, root), "outline-edges")
+    ends = edges.join(edges.select("outline", F.col("parent").alias("node")), ["outline", "node"], "left_anti")
+    periods = [r.node for r in ends.filter("outline = 'time'").select("node").collect()]
+    districts = ends.filter("outline = 'residence'").select(F.col("parent").alias("district")).distinct()
+    cells = districts.select("district", F.explode(F.array(*map(F.lit, periods))).alias("period"))
+    places = edges.filter("outline = 'residence'").select(F.col("node").alias("residence"), F.col("parent").alias("district"))
+    placed = join_small(_latest_quasi(spark, root).select("id", "residence", F.col("time").alias("period")), places,
+                        ["residence"], how="inner")
+    return _write(spark, noisy_counts(placed, cells, "id"), "noisy-counts")
+
+
 # ---------------------------------------------------------------------------
 # Keeping a masked release current
 
@@ -258,6 +346,25 @@ def upsert_masked_release(spark: SparkSession, root: str, path: str | None = Non
     return table.read().select("id", "gender", "age", "residence", "time", "arrived_at")
 
 
+def covered_ids(people: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ids that erasure ``requests`` cover: their own, and all under which the same person is registered.
+
+    Two rows of ``people`` are the same person if all columns but the id are
+    equal, two nulls being equal. An id that the register lacks covers itself.
+    """
+    asked = requests.select("id").distinct()
+    person = [c for c in people.columns if c != "id"]
+    named = people.join(asked, "id", "left_semi").select(*[F.col(c).alias(f"asked_{c}") for c in person]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"asked_{c}")) for c in person])
+    return people.join(named, same, "left_semi").select("id").union(asked).distinct()
+
+
+def erase_persons(table: KeyedTable, people: DataFrame, requests: DataFrame) -> DataFrame:
+    """Erase all that ``requests`` cover from a stored release, for good; returns the release that is left."""
+    table.erase(covered_ids(people, requests))
+    return table.read()
+
+
 def tokenized_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Link the latest patient records to the register through SHA-256 id tokens."""
     patients = _latest_quasi(spark, root).select(
@@ -300,7 +407,6 @@ def released_sql(col: str, over: str = "") -> str:
             f"THEN CAST({'min(' + col + ')' + over if over else 'min(' + col + ')'} AS VARCHAR) ELSE '****' END AS {col}")
 
 
-LATEST_PATIENTS_SQL = "SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC) = 1"
 SORTED_ORDER_SQL = "gender NULLS FIRST, age NULLS FIRST, residence NULLS FIRST, time NULLS FIRST, id"
 BLOCK_OF_RANK_SQL = "least((r - 1) // 3, greatest(n // 3 - 1, 0))"
 COLLAPSED_BLOCK_SQL = ", ".join(released_sql(c) for c in QUASI) + ", count(*) AS size"

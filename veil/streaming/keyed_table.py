@@ -11,6 +11,8 @@ Layout under one folder:
 * ``base/snapshot=<n>/`` is an optional compacted snapshot, valid once
   ``base_done/snapshot=<n>/`` exists, which lists the batches it holds. A batch
   that commits later is read from the log, whatever its number.
+* ``erased/request=<n>/`` lists keys that must not come back. They are left out
+  of every read and every later batch.
 
 Reading merges the snapshot and the committed log by key and keeps the row
 with the greatest version, so an older version never replaces a newer one
@@ -55,7 +57,7 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch; replaying the same batch id gives the same table."""
-        newest = latest_versions(batch, self.key, self.version)
+        newest = latest_versions(self._without_erased(batch), self.key, self.version)
         newest.write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
         self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
             f"{self.path}/done/batch={int(batch_id)}"
@@ -74,7 +76,7 @@ class KeyedTable:
         pending = sorted(n for n in numbers if n not in done)
         if not pending:
             return []
-        todo = rows.filter(F.col(batch_col).isin(pending))
+        todo = self._without_erased(rows.filter(F.col(batch_col).isin(pending)))
         others = [c for c in todo.columns if c not in (batch_col, self.key)]
         newest = todo.groupBy(batch_col, self.key).agg(
             F.max_by(F.struct(*others), F.col(self.version)).alias("__veil_row")
@@ -97,6 +99,31 @@ class KeyedTable:
             f"{self.path}/base_done/snapshot={number}"
         )
 
+    def erase(self, keys: DataFrame) -> None:
+        """Remove the rows of ``keys`` (a table with the key column) and keep them out of later batches.
+
+        Writes a snapshot without them. ``superseded`` then names the folders that
+        still hold older versions of the table; whoever owns the storage deletes them.
+        """
+        number = max(self._numbers("erased", "request"), default=0) + 1
+        keys.select(self.key).distinct().write.mode("overwrite").parquet(f"{self.path}/erased/request={number}")
+        self.compact()
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        if not self._numbers("erased", "request"):
+            return rows
+        gone = self.spark.read.parquet(f"{self.path}/erased").select(self.key).distinct()
+        return rows.join(gone, self.key, "left_anti").select(*rows.columns)
+
+    def superseded(self) -> list[str]:
+        """Folders that reads no longer use: older snapshots, and batches held by the latest one."""
+        snapshots = self._numbers("base_done", "snapshot")
+        if not snapshots:
+            return []
+        held = self.spark.read.parquet(f"{self.path}/base_done/snapshot={snapshots[-1]}").collect()
+        return [f"{self.path}/base/snapshot={n}" for n in snapshots[:-1]] + sorted(
+            f"{self.path}/log/batch={r.held}" for r in held)
+
     # -- reads ------------------------------------------------------------
 
     def read(self) -> DataFrame:
@@ -122,7 +149,7 @@ class KeyedTable:
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
-        return latest_versions(merged, self.key, self.version)
+        return latest_versions(self._without_erased(merged), self.key, self.version)
 
 
 def upsert_in_batches(table: KeyedTable, source: DataFrame, batch_of, transform=None,
