@@ -12,18 +12,20 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from veil.common import read_table
-from veil.llm.texts import annotate
+from veil.llm.texts import ROWS_AT_ONCE, annotate
 
 # Above every rank, and above every id.
 _NEVER = _NO_SYMBOL = (1 << 31) - 1
@@ -43,6 +45,22 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(shifted)) for b in range(256)]
 
 
+def _merge_in_one_node(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """The same as ``merge_pairs`` for symbols so few that the tree is its root: updates need no way up."""
+    rank_of = ranks.get
+    leaves = [rank_of(a << 32 | b, _NEVER) for a, b in pairwise(symbols)]
+    while leaves and (least := min(leaves)) != _NEVER:
+        at = leaves.index(least)
+        new = merged[least]
+        symbols[at:at + 2] = [new]
+        del leaves[at]
+        if at:
+            leaves[at - 1] = rank_of(symbols[at - 1] << 32 | new, _NEVER)
+        if at < len(leaves):
+            leaves[at] = rank_of(new << 32 | symbols[at + 1], _NEVER)
+    return symbols
+
+
 def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
     """Merge the leftmost adjacent pair of the lowest rank until no pair can be merged.
 
@@ -52,6 +70,8 @@ def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) ->
     of its 32 children, and the root that of the top level.
     """
     n = len(symbols)
+    if n <= 32:
+        return _merge_in_one_node(symbols, ranks, merged)
     symbols = [*symbols, _NO_SYMBOL]
     rank_of = ranks.get
     leaves = [rank_of(symbols[i] << 32 | symbols[i + 1], _NEVER) << 32 | i for i in range(n)]
@@ -154,13 +174,38 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text") -> Da
     return annotate(docs, text_col, [StructField("token_ids", ArrayType(IntegerType()))], kernel).drop(text_col)
 
 
+def _joined(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
+    """The bytes of each list of ids put together; null lists are empty."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    parts = tokens.take(ids.flatten())
+    if parts.null_count:
+        raise ValueError("ids that the vocabulary lacks")
+    ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, parts), b"")
+
+
 def decode_ids(tokens: DataFrame, definition: str, ids_col: str = "token_ids") -> DataFrame:
-    """``tokens`` with ``decoded_text``; bytes that are not UTF-8 become replacement characters."""
-    def kernel():
-        codec = _codec(definition)
-        return lambda rows: [pa.array([codec.decode(ids) for ids in rows], pa.string())]
+    """``tokens`` with ``decoded_text``; bytes that are not UTF-8 become replacement characters.
 
-    return annotate(tokens, ids_col, [StructField("decoded_text", StringType())], kernel)
+    A column that has this name already, in any case, is replaced.
+    """
+    carried = [c for c in tokens.columns if c.lower() != "decoded_text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(definition)
+        known = pa.array([codec.bytes_of.get(i) for i in range(max(codec.bytes_of) + 1)], pa.binary())
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                joined = _joined(part.column(ids_col), known)
+                try:
+                    texts = joined.cast(pa.string())
+                except pa.ArrowInvalid:
+                    texts = pa.array([b.decode(errors="replace") for b in joined.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*carried, "decoded_text"])
+
+    kept = tokens.select(carried)
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded_text", StringType())]))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
