@@ -168,3 +168,31 @@ def l_diversity(df: DataFrame, quasi: Sequence[str], sensitive: str, ls: Sequenc
         F.col("x.r").cast("bigint").alias("rows_below_l"),
         (F.col("x.r") / F.col("n")).cast("double").alias("share_below_l"),
     )
+
+
+def singled_out(df: DataFrame, columns: Sequence[str], person: Sequence[str] | None = None) -> DataFrame:
+    """For every non-empty subset of ``columns``, the persons whose values no other person has.
+
+    Persons are the distinct combinations of ``person`` (default: ``columns``), two
+    nulls being equal. One row per subset: ``columns`` (names in the given order,
+    joined by commas), ``singled_out`` and ``share`` (null without persons). All
+    subsets are counted in one pass, merged before the shuffle.
+    """
+    columns = list(columns)
+    require_columns(df, *columns, *(person or []))
+    persons = df.select(*(person or columns)).distinct()
+    subsets = column_subsets(len(columns))
+    total = persons.count()
+    level = F.grouping_id().alias("__veil_missing")
+    alone = (persons.cube(*columns).agg(level, F.count(F.lit(1)).alias("n")).groupBy("__veil_missing")
+             .agg(F.count_if(F.col("n") == 1).alias("singled_out")))
+    names = [(missing, ",".join(c for n, c in enumerate(columns) if n in kept)) for missing, kept in subsets]
+    listed = df.sparkSession.createDataFrame(names, "__veil_missing bigint, columns string")
+    counts = F.coalesce("singled_out", F.lit(0))
+    return listed.join(alone, "__veil_missing", "left").select(
+        "columns", counts.alias("singled_out"), (counts / F.lit(total or None).cast("bigint")).alias("share"))
+
+
+def column_subsets(n: int) -> list[tuple[int, set[int]]]:
+    """Each non-empty subset of ``n`` columns with its grouping id, which has a bit for every column left out."""
+    return [(missing, {i for i in range(n) if not missing >> (n - 1 - i) & 1}) for missing in range((1 << n) - 1)]

@@ -16,10 +16,12 @@ from veil import MARKER
 from veil.common import read_table, staged, work_dir
 from veil.functions import masks as m
 from veil.operators import kanon
+from veil.operators.curves import microaggregate_columns
 from veil.operators.generalizing import generalize_to_k
 from veil.operators.joins import join_small
 from veil.operators.lookups import generalize
 from veil.operators.noisy_counts import noisy_counts
+from veil.operators.ranges import group_by_ranges
 from veil.operators.ranking import with_rank
 from veil.operators.versions import latest_versions
 from veil.plans import sides
@@ -302,6 +304,20 @@ FROM sized s JOIN best b ON s.a = b.a AND s.r = b.r WHERE s.size >= 5
 """
 
 
+def ranged_release(spark: SparkSession, root: str) -> DataFrame:
+    """3-anonymous groups of the latest records, each released as narrow ranges of its values."""
+    return group_by_ranges(_latest_quasi(spark, root), QUASI, 3)
+
+
+def averaged_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Age and record date of the latest records, averaged together over groups of five to nine patients."""
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    moments = F.timestamp_diff("MICROSECOND", start, "recorded_at").alias("recorded_at")
+    means = microaggregate_columns(_latest_quasi(spark, root).select("id", "age", moments), ["age", "recorded_at"], 5, "id")
+    back = start + F.round("recorded_at").cast("bigint") * F.expr("INTERVAL '0.000001' SECOND")
+    return means.select("id", F.col("age").cast("double").alias("age"), back.alias("recorded_at"))
+
+
 def noisy_district_release(spark: SparkSession, root: str) -> DataFrame:
     """Patients per district and period with Laplace noise; each patient's latest record counts once at most.
 

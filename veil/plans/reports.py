@@ -209,3 +209,24 @@ SELECT CAST(l AS INTEGER) AS l,
        coalesce(sum(rows) FILTER (WHERE vals < l), 0) / sum(rows) AS share_below_l
 FROM ls, classes GROUP BY l
 """
+
+
+PERSON = ["gender", "age", "name", "surname", "residence", "postcode"]
+
+
+def identifying_columns(spark: SparkSession, root: str) -> DataFrame:
+    """How many registered persons each combination of register columns singles out."""
+    return risk.singled_out(read_table(spark, root, "people"), PERSON)
+
+
+IDENTIFYING_COLUMNS_SQL = """
+WITH persons AS (SELECT DISTINCT gender, age, name, surname, residence, postcode FROM people),
+grouped AS (SELECT grouping_id(gender, age, name, surname, residence, postcode) AS g, count(*) AS n
+            FROM persons GROUP BY CUBE (gender, age, name, surname, residence, postcode)),
+totals AS (SELECT g, count(*) FILTER (WHERE n = 1) AS singled_out FROM grouped WHERE g < 63 GROUP BY g)
+SELECT concat_ws(',', CASE WHEN g & 32 = 0 THEN 'gender' END, CASE WHEN g & 16 = 0 THEN 'age' END,
+                 CASE WHEN g & 8 = 0 THEN 'name' END, CASE WHEN g & 4 = 0 THEN 'surname' END,
+                 CASE WHEN g & 2 = 0 THEN 'residence' END, CASE WHEN g & 1 = 0 THEN 'postcode' END) AS columns,
+       singled_out, singled_out / (SELECT count(*) FROM persons) AS share
+FROM totals
+"""
