@@ -318,7 +318,15 @@ def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each component: that of the smallest ``doc_id``. Rows without an id stay."""
+    """``docs`` with one row of each component: that of the smallest ``doc_id``.
+
+    Of rows equal in id and text one stays. Rows without an id all stay.
+    """
     found = jaccard_components(docs)
     dropped = found.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)

@@ -263,5 +263,10 @@ def leaked_test_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_test_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a test item."""
-    return find_test_leaks(docs, items).filter(F.size("leaks") == 0).select(docs.columns)
+    """``docs`` without the rows whose text holds a test item.
+
+    Null texts hold none. All columns stay as they are, one named ``leaks`` too.
+    """
+    aside = {c: f"__veil_kept_{c}" for c in docs.columns if c.lower() == "leaks"}
+    clean = find_test_leaks(docs.withColumnsRenamed(aside), items).filter(F.size("leaks") == 0)
+    return clean.select([F.col(aside.get(c, c)).alias(c) for c in docs.columns])

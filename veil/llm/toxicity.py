@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Each n-gram is scaled by its naive Bayes log-count ratio: how much more often
-toxic texts hold it than others. A logistic regression over the scaled n-grams
-then weighs them against each other.
+An n-gram counts by how densely a text is strewn with it, since a long clean text
+holds most n-grams once. It is scaled by its naive Bayes log-count ratio: how much
+more of it toxic texts hold than others. A logistic regression over the scaled
+n-grams then weighs them against each other.
 """
 
 from __future__ import annotations
@@ -40,6 +41,14 @@ def ngram_slots(text: str) -> np.ndarray:
     return np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64)
 
 
+def densities(counts: np.ndarray, length: int) -> np.ndarray:
+    """0 to 1 for how densely n-grams stand in a text: one in a thousand characters gives a half.
+
+    The 200 characters added keep one n-gram in a short text from saying much.
+    """
+    return counts / (counts + (length + 200) / 1000)
+
+
 @dataclass
 class ToxicityModel:
     """One weight per slot, most of them zero, and a bias."""
@@ -49,22 +58,28 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         slots = ngram_slots(text)
-        weighed = np.unique(slots[self.weights[slots] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[weighed].sum(), -30, 30))))
+        weighed, counts = np.unique(slots[self.weights[slots] != 0], return_counts=True)
+        total = self.bias + self.weights[weighed] @ densities(counts, len(text))
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slot, the toxic and the other texts that have it; slot -1 counts the texts."""
-    counts = np.zeros((2, 1 << BITS), np.int64)
-    texts = [0, 0]
+def _slot_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slot, the summed densities in toxic and in other texts, all squares, and the texts; slot -1 counts texts."""
+    sums = np.zeros((2, 1 << BITS))
+    squares, texts, found = np.zeros(1 << BITS), np.zeros(1 << BITS, np.int64), [0, 0]
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            counts[toxic][np.unique(ngram_slots(text or ""))] += 1
-            texts[toxic] += 1
-    slots = np.flatnonzero(counts.any(axis=0))
+            slots, counts = np.unique(ngram_slots(text or ""), return_counts=True)
+            share = densities(counts, len(text or ""))
+            sums[toxic][slots] += share
+            squares[slots] += share**2
+            texts[slots] += 1
+            found[toxic] += 1
+    slots = np.flatnonzero(texts)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.append(slots, -1)), pa.array(np.append(counts[1, slots], texts[1])),
-         pa.array(np.append(counts[0, slots], texts[0]))], names=["slot", "toxic", "other"])
+        [pa.array(np.append(slots, -1)), pa.array(np.append(sums[1, slots], found[1])),
+         pa.array(np.append(sums[0, slots], found[0])), pa.array(np.append(squares[slots], 0.0)),
+         pa.array(np.append(texts[slots], sum(found)))], names=["slot", "toxic", "other", "squares", "texts"])
 
 
 def _fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, y: np.ndarray, width: int,
@@ -103,50 +118,53 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).write.parquet(path)
     sample = spark.read.parquet(path)
 
-    counts = (sample.mapInArrow(_slot_counts, "slot bigint, toxic bigint, other bigint")
-              .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    texts = counts.filter("slot = -1").first()
-    toxic, other = (texts.toxic, texts.other) if texts else (0, 0)
+    sums = (sample.mapInArrow(_slot_sums, "slot bigint, toxic double, other double, squares double, texts bigint")
+            .groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("toxic", "other", "squares", "texts")]))
+    all_texts = sums.filter("slot = -1").first()
+    toxic, other = (all_texts.toxic, all_texts.other) if all_texts else (0, 0)
     weights = np.zeros(1 << BITS, np.float32)
     if not toxic or not other:
         return ToxicityModel(weights, float(np.log((toxic + 0.5) / (other + 0.5))))
-    a, b = F.col("toxic") / toxic, F.col("other") / other
-    pooled = (F.col("toxic") + F.col("other")) / (toxic + other)
-    sums = counts.filter("slot >= 0").agg(F.sum(F.col("toxic") + 1).alias("p"), F.sum(F.col("other") + 1).alias("q")).first()
-    # How far the shares lie apart, in standard errors.
-    apart = F.abs(a - b) / F.sqrt(pooled * (1 - pooled) + 1e-9)
-    best = (counts.filter("slot >= 0 and toxic + other >= 3").withColumn("apart", apart)
+    mean = (F.col("toxic") + F.col("other")) / (toxic + other)
+    # How far the classes' mean densities lie apart, in standard deviations.
+    apart = (F.abs(F.col("toxic") / toxic - F.col("other") / other)
+             / F.sqrt(F.greatest(F.col("squares") / (toxic + other) - mean**2, F.lit(0.0)) + 1e-4))
+    best = (sums.filter("slot >= 0 and texts >= 3").withColumn("apart", apart)
             .orderBy(F.desc("apart"), "slot").limit(max_features).collect())
     slots = np.array(sorted(r.slot for r in best), np.int64)
-    ratio = {r.slot: np.log((r.toxic + 1) / sums.p) - np.log((r.other + 1) / sums.q) for r in best}
+    ratio = {r.slot: np.log((r.toxic + 1) / toxic) - np.log((r.other + 1) / other) for r in best}
     ratios = np.array([ratio[s] for s in slots])
 
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.flatnonzero(np.isin(slots, ngram_slots(t or ""))).astype(np.int32)
-                     for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int32()))],
-                                             names=["toxic", "features"])
-
-    examples = sample.mapInArrow(present, "toxic int, features array<int>").toArrow()
-    lists = examples["features"].combine_chunks()
-    columns = lists.flatten().to_numpy()
-    per_row = np.diff(lists.offsets.to_numpy())
-    w, bias = _fit_logistic(np.repeat(np.arange(len(per_row)), per_row), columns, ratios[columns],
+            columns, values = [], []
+            for text in batch.column(0).to_pylist():
+                found = ngram_slots(text or "")
+                held, counts = np.unique(found[np.isin(found, slots)], return_counts=True)
+                columns.append(np.searchsorted(slots, held).astype(np.int32))
+                values.append(densities(counts, len(text or "")))
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(columns, pa.list_(pa.int32())),
+                                              pa.array(values, pa.list_(pa.float64()))], names=["toxic", "slots", "shares"])
+
+    examples = sample.mapInArrow(features, "toxic int, slots array<int>, shares array<double>").toArrow()
+    lists = examples["slots"].combine_chunks()
+    columns, per_row = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    shares = examples["shares"].combine_chunks().flatten().to_numpy()
+    w, bias = _fit_logistic(np.repeat(np.arange(len(per_row)), per_row), columns, ratios[columns] * shares,
                             examples["toxic"].to_numpy(), len(slots), penalty)
     weights[slots] = w * ratios
     return ToxicityModel(weights, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, 0 to 1, of each whole text; null counts as the empty text."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, 0 to 1, of each whole text; null counts as the empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kernel():
         score = shared.value.score
         return lambda texts: [pa.array([score(t) for t in texts], pa.float64())]
 
-    return annotate(docs, text_col, [StructField("score", DoubleType())], kernel)
+    return annotate(docs, text_col, [StructField(score_col, DoubleType())], kernel)
 
 
 def held_out(id_col: str = "doc_id"):
@@ -169,6 +187,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str, cut: float = 0.3) -> Dat
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, cut: float = 0.3) -> DataFrame:
-    """``docs`` without the rows whose text scores ``cut`` or more."""
-    scored = score_toxicity(docs, _document_model(spark, docs, sf_dir))
-    return scored.filter(F.col("score") < cut).select(docs.columns)
+    """``docs`` without the rows whose text scores ``cut`` or more.
+
+    Null texts count as empty. All columns stay as they are, one named ``score`` too.
+    """
+    scored = score_toxicity(docs, _document_model(spark, docs, sf_dir), score_col="__veil_toxicity")
+    return scored.filter(F.col("__veil_toxicity") < cut).select(docs.columns)
