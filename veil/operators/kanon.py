@@ -94,14 +94,15 @@ def closest_pair(
         fields = [F.lit(idx).alias("e"), F.lit(2 * len(outside)).alias("base"), stars.alias("s")]
         fields += [(text[attrs[i]] if i in e else F.lit(None).cast("string")).alias(f"v{i}") for i in range(d)]
         variants.append(F.struct(*fields))
-    rows = df.filter(F.col(block).isNotNull()).select(
+    # Rows are dealt out before they are expanded, so that a block of any size is
+    # worked on by all tasks. Each of them keeps the two lowest ids of a group,
+    # and only those are shuffled.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.filter(F.col(block).isNotNull()).select(*dict.fromkeys([block, id_col, *attrs])).repartition(tasks, id_col)
+    rows = spread.select(
         F.col(block).alias("block"), F.col(id_col).alias("id"), F.explode(F.array(*variants)).alias("x")
     ).select("block", "id", "x.*")
     group = ["block", "e", *[f"v{i}" for i in range(d)]]
-    # The expanded rows are sorted per group; keep them spread over the
-    # configured number of tasks instead of letting the shuffle be merged.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(tasks, *group, "s")
     w = Window.partitionBy(*group, "s").orderBy("id")
     top = rows.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 2)
     aggs = []
