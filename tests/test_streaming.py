@@ -2,12 +2,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from veil.streaming.keyed_table import KeyedTable, upsert_in_batches
 from veil.streaming.patients import (
     PATIENT_SCHEMA,
     MonthlySmallCells,
+    await_whole,
     patient_stream,
     start_dedupe,
     start_latest_upsert,
@@ -124,3 +126,50 @@ def test_catch_up_merge_equals_batch_by_batch(spark):
     upsert_in_batches(each, src, day)
     assert sorted(map(tuple, one.read().collect())) == sorted(map(tuple, each.read().collect()))
     assert one.committed() == each.committed()
+
+
+def test_bounded_deduplication_keeps_each_version_once_and_forgets_old_keys(spark):
+    data = rows()
+    queries = []
+
+    def start(s, b):
+        queries.append(start_dedupe(s, f"{b}/kept", f"{b}/ckpt", "10 days"))
+        await_whole(queries[-1])
+        return queries[-1]
+
+    base = run_twice(spark, data, start)
+    assert sorted(map(str, spark.read.parquet(f"{base}/kept").collect())) == sorted(
+        map(str, spark.createDataFrame(data, PATIENT_SCHEMA).distinct().collect()))
+    assert queries[-1].recentProgress[-1]["stateOperators"][0]["numRowsTotal"] < len(set(data)) / 2
+
+
+def test_rows_too_late_for_bounded_deduplication_fail_the_job(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{base}/feed")
+    data = sorted(rows(), key=lambda r: r[7])
+    for tag, part in (("a", data[30:]), ("b", data[:5])):
+        land(spark, part, f"{base}/feed", f"{base}/stage", tag, chunks=1)
+        query = start_dedupe(patient_stream(spark, f"{base}/feed"), f"{base}/kept", f"{base}/ckpt", "10 days")
+        if tag == "a":
+            await_whole(query)
+    with pytest.raises(RuntimeError, match="later than the state"):
+        await_whole(query)
+
+
+def test_months_are_published_while_the_stream_runs(spark):
+    # Made-up records, ten a month, each arriving the next day.
+    days = [dt.datetime(2010, m, d) for m in range(1, 7) for d in range(1, 21, 2)]
+    data = [(i, "F", 1, "2417", None, None, day, day + dt.timedelta(days=1)) for i, day in enumerate(days)]
+    jobs = []
+
+    def start(s, b):
+        jobs.append(MonthlySmallCells(spark, f"{b}/cells"))
+        query = jobs[-1].start(s, f"{b}/ckpt")
+        query.awaitTermination()
+        jobs[-1].seen = {(r.month_start.month, r.records) for r in jobs[-1].published().collect()}
+        return query
+
+    run_twice(spark, data, start)
+    assert jobs[0].seen == {(1, 10)} and jobs[1].seen == {(m, 10) for m in range(1, 5)}
+    assert {(r.month_start.month, r.records) for r in jobs[1].published(input_complete=True).collect()} == {
+        (m, 10) for m in range(1, 7)}

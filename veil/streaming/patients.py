@@ -16,6 +16,8 @@ without losing or repeating rows:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,19 +68,34 @@ def start_masked_release(stream: DataFrame, residence_outline: DataFrame, sink:
     return _run(masked.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
 
 
-def dedupe_redeliveries(stream: DataFrame) -> DataFrame:
+def dedupe_redeliveries(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Drop rows equal to an earlier row; copies share id and arrival time.
 
-    There is no watermark: files may be read in any order, and a watermark would
-    discard the rows of an older file. The state holds each key once, spread over
-    the shuffle partitions.
+    ``within``, such as ``"30 days"``, is for feeds that land in order of arrival:
+    a key is forgotten once the feed is that far ahead of it, so the state stays
+    bounded. Without it files may land in any order, and every key is kept, spread
+    over the shuffle partitions.
     """
-    return stream.dropDuplicates(["id", "arrived_at"])
+    if within is None:
+        return stream.dropDuplicates(["id", "arrived_at"])
+    timed = stream.withColumn("__veil_time", F.col("arrived_at").cast("timestamp")).withWatermark("__veil_time", within)
+    return timed.dropDuplicatesWithinWatermark(["id", "arrived_at"]).drop("__veil_time")
 
 
-def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, within: str | None = None) -> StreamingQuery:
     """Append each record version once to the parquet table at ``sink``."""
-    return _run(dedupe_redeliveries(stream).writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    kept = dedupe_redeliveries(stream, within)
+    return _run(kept.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+
+
+def await_whole(query: StreamingQuery) -> None:
+    """Wait for ``query`` to end; stop it and fail if a row came too late for the state and was dropped."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        if any(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"]):
+            query.stop()
+            raise RuntimeError("rows arrived later than the state is kept: widen it, or land files in order of arrival")
 
 
 def start_latest_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
@@ -98,8 +115,10 @@ class MonthlySmallCells:
     micro-batch writes its late rows and partial counts to folders named by
     batch id (a replay overwrites them) and then a completion marker, so a
     restart never double counts. A month is final once the stream has seen
-    rows arriving ``late_days`` after the month ended; ``published`` sums the
-    partial counts of final months and suppresses counts below ``threshold``.
+    rows arriving ``late_days`` after the month ended. The batch that makes it
+    final also writes its counts to ``final/``, those below ``threshold``
+    suppressed. A row that would still change a final month fails the batch:
+    files must land in order of arrival.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_days: int = 30, threshold: int = 5):
@@ -120,6 +139,13 @@ class MonthlySmallCells:
                 F.date_trunc("month", "recorded_at").cast("timestamp_ntz").alias("month_start"), "residence"
             ).agg(F.count(F.lit(1)).alias("records"))
             counts.write.mode("overwrite").parquet(f"{self.path}/counts/batch={batch_id}")
+            earlier = [b for b in self._committed() if b < batch_id]
+            before = self._horizon(earlier)
+            now = max(filter(None, [before, batch.agg(F.max("arrived_at")).first()[0]]), default=None)
+            if not batch.filter(~self._late() & self._final(before, F.date_trunc("month", "recorded_at"))).isEmpty():
+                raise RuntimeError("rows of a month that is published already: land files in order of arrival")
+            new = self._final(now) & ~self._final(before)
+            self._cells([*earlier, batch_id], new).write.mode("overwrite").parquet(f"{self.path}/final/batch={batch_id}")
             # Written last: its presence marks the batch as complete.
             seen = batch.agg(F.max("arrived_at").alias("max_arrived"))
             seen.write.mode("overwrite").parquet(f"{self.path}/progress/batch={batch_id}")
@@ -141,22 +167,24 @@ class MonthlySmallCells:
             return []
         return sorted(int(r[0]) for r in progress.select("batch").distinct().collect())
 
-    def published(self, input_complete: bool = False) -> DataFrame:
-        """Final months: ``(month_start, residence, records, suppressed)``.
+    def _horizon(self, batches: list[int]) -> dt.datetime | None:
+        """The latest arrival in these batches."""
+        if not batches:
+            return None
+        return self._progress().filter(F.col("batch").isin(batches)).agg(F.max("max_arrived")).first()[0]
 
-        With ``input_complete`` every month counts as final (the source has
-        ended); otherwise months still open to on-time rows are held back.
-        """
-        done = self._committed()
-        if not done:
-            raise ValueError("no batch has been processed yet")
+    def _final(self, horizon: dt.datetime | None, month_start: F.Column | str = "month_start") -> F.Column:
+        """Whether no row on time can come for a month any more, once rows have arrived up to ``horizon``."""
+        if horizon is None:
+            return F.lit(False)
+        month_end = F.add_months(month_start, 1).cast("timestamp_ntz")
+        return month_end + F.expr(f"INTERVAL {int(self.late_days)} DAYS") < F.lit(horizon)
+
+    def _cells(self, batches: list[int], months: F.Column) -> DataFrame:
+        """``(month_start, residence, records, suppressed)`` of some months, from the counts of ``batches``."""
         counts = self.spark.read.option("basePath", f"{self.path}/counts").parquet(
-            *[f"{self.path}/counts/batch={b}" for b in done]).drop("batch")
-        total = counts.groupBy("month_start", "residence").agg(F.sum("records").alias("records"))
-        if not input_complete:
-            horizon = self._progress().agg(F.max("max_arrived")).first()[0]
-            month_end = F.add_months(F.col("month_start"), 1).cast("timestamp_ntz")
-            total = total.filter(month_end + F.expr(f"INTERVAL {int(self.late_days)} DAYS") < F.lit(horizon))
+            *[f"{self.path}/counts/batch={b}" for b in batches]).drop("batch")
+        total = counts.filter(months).groupBy("month_start", "residence").agg(F.sum("records").alias("records"))
         small = F.col("records") < F.lit(self.threshold)
         return total.select(
             "month_start", "residence",
@@ -164,6 +192,21 @@ class MonthlySmallCells:
             small.alias("suppressed"),
         )
 
+    def published(self, input_complete: bool = False) -> DataFrame:
+        """The final months: ``(month_start, residence, records, suppressed)``, as the batches published them.
+
+        With ``input_complete`` (the source has ended) the months still open to
+        on-time rows are added; otherwise they are held back.
+        """
+        done = self._committed()
+        if not done:
+            raise ValueError("no batch has been processed yet")
+        final = self.spark.read.option("basePath", f"{self.path}/final").parquet(
+            *[f"{self.path}/final/batch={b}" for b in done]).drop("batch")
+        if input_complete:
+            final = final.unionByName(self._cells(done, ~self._final(self._horizon(done))))
+        return final
+
     def late_rows(self) -> DataFrame:
         done = self._committed()
         return self.spark.read.option("basePath", f"{self.path}/late").parquet(
