@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veil.common import work_dir
 from veil.llm import toxicity
 from veil.llm.jaccard_join import one_of_each
-from veil.llm.leaked_items import drop_test_leaks
+from veil.llm.leaked_items import drop_test_leaks, find_test_leaks
 
 
 def made_up(seed, n=60):
@@ -64,3 +64,17 @@ def test_rows_with_test_items_go_and_columns_stay(spark, docs):
     assert out.columns == docs.columns and {tuple(r.leaks) for r in out.collect()} == {("a",)}
     assert sorted(str(r.doc_id) for r in out.collect()) == ["1", "1", "2", "4", "5", "7", "None"]
     assert drop_test_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    items = [(1, "What is the capital of Veldor? Marnholm."), (2, "Yes."), (3, "維爾多的首都是哪裡？馬恩霍姆。"),
+             (4, "Why? Because."), (4, "why, BECAUSE"), (5, made_up(5, 30)), (6, None), (7, "?!")]
+    texts = {10: "x what is the capital of veldor - MARNHOLM, they said", 11: "what is the capital of veldor marnholmish yes",
+             12: "他問：維爾多的首都是哪裡？馬恩霍姆。然後走了", 13: "Yes. Why because", 14: f"a {made_up(5, 30)} b why because", 15: None, 16: ""}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wanted = {10: [1], 11: [], 12: [3], 13: [4, 4], 14: [4, 4, 5], 15: [], 16: []}
+    found = find_test_leaks(docs, table).collect()
+    assert {r.doc_id: [leak.item_id for leak in r.leaks] for r in found} == wanted
+    in_blocks = find_test_leaks(docs, table, block_items=2).collect()
+    assert {r.doc_id: sorted({leak.item_id for leak in r.leaks}) for r in in_blocks} == {i: sorted(set(w)) for i, w in wanted.items()}

@@ -7,6 +7,10 @@ Every passage of every text is a query. The bounds of its pairs, then of its
 blocks, rule out nearly all items before any is scored; what is left above the
 threshold counts only if both the item's question and its answer are there.
 
+An item of fewer than eight words has too few pairs to be ranked. It is searched
+for whole, by its exact sequence of words, and in scripts that put no blanks
+between words by its characters.
+
 More items than one index should hold are cut into blocks with an index each.
 Frequencies and lengths are those of all items, so scores do not depend on blocks.
 """
@@ -19,6 +23,7 @@ from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import repeat
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -31,6 +36,8 @@ from veil.llm.texts import annotate
 
 _TO_SPACE = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
 MIN_WORDS = 8
 _FIELDS = [("item_id", LongType(), pa.int64()), ("score", DoubleType(), pa.float64()),
            ("question_overlap", DoubleType(), pa.float64()), ("answer_overlap", DoubleType(), pa.float64())]
@@ -43,6 +50,18 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_TO_SPACE).split()
 
 
+def whole_sequence(words: list[bytes]) -> str | None:
+    """What a text with this short item holds between its joined words; null if that says too little.
+
+    Two words are the least that can be a question and an answer, or eight
+    characters of a script without blanks, which may stand anywhere in a word.
+    """
+    joined = b" ".join(words).decode()
+    if len(_UNSPACED.findall(joined)) >= 8:
+        return joined
+    return f" {joined} " if len(words) > 1 else None
+
+
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """An item's last sentence is its answer; with a single sentence, its second half."""
     sentences = _SENTENCE.split(text.strip())
@@ -92,6 +111,14 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], min_words: int = MIN_WORDS, block: int = 16, k1: float = 1.2, b: float = 0.75,
                  among: ItemStatistics | None = None):
         items = [(i, t, words_of(t)) for i, t in items if t]
+        self.sequences: dict[str, list[int]] = {}
+        for i, _, words in items:
+            if len(words) < min_words and (sequence := whole_sequence(words)):
+                self.sequences.setdefault(sequence, []).append(i)
+        self.automaton = ahocorasick.Automaton()
+        for sequence in self.sequences:
+            self.automaton.add_word(sequence, sequence)
+        self.automaton.make_automaton()
         self.items = [(i, t, w) for i, t, w in items if len(w) >= min_words]
         self.block = block
         self.words = {w: k for k, w in enumerate(sorted({w for _, _, words in self.items for w in words}))}
@@ -159,12 +186,22 @@ class ItemIndex:
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold)]
 
     def leaks(self, text: str, threshold: float, min_overlap: float) -> list[dict]:
-        """The items that some passage of a text holds, each with its best scores.
+        """The items that a text holds, in order."""
+        words = words_of(text)
+        found = self._ranked(words, threshold, min_overlap)
+        if self.sequences and words:
+            held = {sequence for _, sequence in self.automaton.iter(f" {b' '.join(words).decode()} ")}
+            found += [{"item_id": i, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0}
+                      for sequence in held for i in self.sequences[sequence]]
+            found.sort(key=lambda leak: leak["item_id"])
+        return found
+
+    def _ranked(self, words: list[bytes], threshold: float, min_overlap: float) -> list[dict]:
+        """The longer items that some passage holds, each with its best scores.
 
         Passages are twice as long as the longest item and overlap by half, so
         that each item lies whole in one of them.
         """
-        words = words_of(text)
         if len(words) < 2 or not len(self.pairs):
             return []
         pairs = self._terms(words)
@@ -205,7 +242,7 @@ def _item_blocks(items: DataFrame, n_blocks: int, folder: str) -> Iterator[ItemI
             rows = []
             for item_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = words_of(text or "")
-                if item_id is not None and len(words) >= MIN_WORDS:
+                if item_id is not None and (len(words) >= MIN_WORDS or whole_sequence(words)):
                     hashes = _word_hashes(words)
                     rows.append((item_id, text, len(words), np.unique(_pair_hashes(hashes[:-1], hashes[1:]))))
             yield pa.RecordBatch.from_arrays(
@@ -216,9 +253,10 @@ def _item_blocks(items: DataFrame, n_blocks: int, folder: str) -> Iterator[ItemI
     (items.select(F.col("item_id").cast("bigint"), "text").mapInArrow(measure, "item_id bigint, text string, n_words bigint, pairs array<bigint>")
      .withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))).write.parquet(f"{folder}/items"))
     measured = spark.read.parquet(f"{folder}/items")
-    (measured.select("block", F.explode("pairs").alias("pair")).groupBy("pair")
+    ranked = measured.filter(F.col("n_words") >= MIN_WORDS)
+    (ranked.select("block", F.explode("pairs").alias("pair")).groupBy("pair")
      .agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks")).filter("n > 1").write.parquet(f"{folder}/pairs"))
-    total = measured.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean"), F.max("n_words").alias("longest")).first()
+    total = ranked.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean"), F.max("n_words").alias("longest")).first()
     for k in range(n_blocks):
         shared = spark.read.parquet(f"{folder}/pairs").filter(F.array_contains("blocks", F.lit(k).cast("bigint"))).select("pair", "n").toArrow()
         pairs, counts = (shared.column(c).to_numpy() for c in ("pair", "n"))
@@ -233,8 +271,9 @@ def find_test_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", t
 
     ``items`` has ``item_id`` and ``text``. Every worker holds an index of about
     ``block_items`` items at a time; more items take one pass over the texts for
-    each block. Items without text or with fewer than eight words are not searched
-    for. Null and empty texts hold nothing.
+    each block. Items of fewer than eight words are found where they stand whole;
+    those without text, or of one word, are not searched for. Null and empty texts
+    hold nothing.
     """
     spark = docs.sparkSession
     rows = items.select("item_id", "text").limit(block_items + 1).collect()
