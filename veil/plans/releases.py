@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 from veil import MARKER
 from veil.common import read_table, staged, work_dir
 from veil.functions import masks as m
+from veil.functions.keyed_random import fresh_seed
 from veil.operators import kanon
 from veil.operators.curves import microaggregate_columns
 from veil.operators.generalizing import generalize_to_k
 from veil.operators.joins import join_small
 from veil.operators.lookups import generalize
 from veil.operators.noisy_counts import noisy_counts
+from veil.operators.private_links import encode_records, link_encoded
 from veil.operators.ranges import group_by_ranges
 from veil.operators.ranking import with_rank
 from veil.operators.versions import latest_versions
@@ -30,6 +32,7 @@ from veil.plans.policy import PolicyContext, apply_policy
 from veil.plans.script_check import ScriptLine, check_scripts, column_kinds, names_by_command, require_runnable
 from veil.sources.schemas import load_record_schemas
 from veil.sources.scripts import load_policy_scripts
+from veil.streaming.history_release import HistoryRelease
 from veil.streaming.keyed_table import KeyedTable
 
 QUASI = ["gender", "age", "residence", "time"]
@@ -381,6 +384,32 @@ def erase_persons(table: KeyedTable, people: DataFrame, requests: DataFrame) ->
     return table.read()
 
 
+def history_release(spark: SparkSession, root: str, release: str | None = None, private: str | None = None) -> DataFrame:
+    """Every version of each patient's record, under random pseudonyms and with each person's dates moved alike.
+
+    Records that arrived since the last run are added; without folders a new
+    release begins. ``private`` holds what ties pseudonyms to ids.
+    """
+    folder = work_dir(spark, "history")
+    table = HistoryRelease(
+        spark, release or f"{folder}/release", private or f"{folder}/private", "id", "arrived_at",
+        ["gender", "age", "residence"], {"recorded_at": "recorded_on", "arrived_at": "arrived_on"})
+    table.merge(read_table(spark, root, "patients"))
+    return table.read()
+
+
+def link_registers(people: DataFrame, others: DataFrame, secret: str | None = None) -> DataFrame:
+    """Pairs of ids of ``people`` and ``others`` whose names, surnames and postcodes are alike, misspelt ones included.
+
+    Each register is encoded on its own and only the encodings are compared. The
+    owners agree on ``secret``; it is drawn anew if not given.
+    """
+    secret = secret or fresh_seed()
+    ours, theirs = (staged(encode_records(r, "id", ["name", "surname", "postcode"], secret), "encoded-register")
+                    for r in (people, others))
+    return _write(people.sparkSession, link_encoded(ours, theirs), "register-links")
+
+
 def tokenized_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Link the latest patient records to the register through SHA-256 id tokens."""
     patients = _latest_quasi(spark, root).select(
