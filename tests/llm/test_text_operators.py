@@ -168,6 +168,18 @@ def test_archives_read_back(spark):
     assert web_archive.read_pages(table.filter("page_id = 4"), folder).count() == 1
 
 
+def test_archives_are_read_by_ranges_of_bytes(spark, monkeypatch):
+    pages = [(i, f"http://a.example/{i % 7}", made_up(i, 40)) for i in range(60)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2)
+    folder = work_dir(spark, "archive-test")
+    web_archive.build_index(web_archive.write_archives(table, folder), folder)
+    monkeypatch.setattr(web_archive, "FETCH_BYTES", 1000)
+    read = web_archive.read_pages(table.union(table), folder)
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
+    assert {r.page_id: bytes(r.payload).decode() for r in read.collect()} == {i: html for i, _, html in pages}
+    assert read.count() == 60 and web_archive.read_pages(table.limit(0), folder).count() == 0
+
+
 def test_licence_notices_count_whatever_stands_around_them(spark):
     texts = ["Released under the MIT License by Acme and its many friends", "Copyright 2020 Acme. All rights reserved.",
              "They defend all rights of people", "Seats are reserved for all", None, ""]

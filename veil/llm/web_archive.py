@@ -24,9 +24,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.common import read_table, work_dir
+from veil.common import read_table, staged, work_dir
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+# Compressed bytes of archive that one task reads.
+FETCH_BYTES = 8 << 20
 _CAPTURE = "url_key string, page_id bigint, file string, offset bigint, length bigint"
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
 
@@ -43,6 +45,7 @@ def url_key(url: str | None) -> str:
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
+    folder = re.sub("^s3[an]://", "s3://", folder)  # Hadoop's names for S3
     return FileSystem.from_uri(folder if "://" in folder else folder.replace("file:", "", 1))
 
 
@@ -160,7 +163,11 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = 1000, max_b
 
 
 def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
-    """The records of the ``wanted`` pages (``page_id``, ``url``), found through the index under ``folder``."""
+    """The records of the ``wanted`` pages (``page_id``, ``url``), found through the index under ``folder``.
+
+    A page that is asked for repeatedly is returned once. Tasks share the archives
+    by ranges of bytes, as many as the found records need.
+    """
     spark = wanted.sparkSession
     blocks = spark.read.parquet(f"{folder}/index")
     # Of blocks with equal first keys, only the last one goes on to other keys.
@@ -211,9 +218,10 @@ def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
 
     pairs = (wanted.select("page_id", "url").mapInArrow(route, "block string, url_key string, page_id bigint")
              .groupBy("block").agg(F.collect_set(F.struct("url_key", "page_id")).alias("pairs")))
-    places = (blocks.select("block", "data").join(pairs, "block").select("data", "pairs")
-              .mapInArrow(search, "file string, offset bigint, length bigint"))
-    return places.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(fetch, _RECORD)
+    places = staged(blocks.select("block", "data").join(pairs, "block").select("data", "pairs")
+                    .mapInArrow(search, "file string, offset bigint, length bigint"), "archive-places")
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // FETCH_BYTES + 1
+    return places.repartition(tasks, "file", F.floor(F.col("offset") / FETCH_BYTES)).sortWithinPartitions("file", "offset").mapInArrow(fetch, _RECORD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
