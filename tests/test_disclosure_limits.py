@@ -108,3 +108,15 @@ def test_erased_keys_stay_out_of_later_batches(spark):
     stored = {f"{table.path}/base/snapshot=1", f"{table.path}/log/batch=1"}
     assert set(table.superseded()) == stored
     assert not {1, 3} & {r.id for r in spark.read.parquet(f"{table.path}/log/batch=2", f"{table.path}/log/batch=3").collect()}
+
+
+def test_noisy_counts_read_the_rows_once(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+    rows = spark.range(500).selectExpr("id as person", "id % 7 as cell").mapInArrow(count, "person long, cell long")
+    assert noisy_counts(rows, spark.range(7).selectExpr("id as cell"), "person").count() == 7
+    assert passed.value == 500

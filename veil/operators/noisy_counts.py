@@ -26,10 +26,14 @@ def noisy_counts(df: DataFrame, cells: DataFrame, person: str, out: str = "noisy
     keys: Sequence[str] = cells.columns
     require_columns(df, person, *keys)
     inside = join_small(df.select(person, *keys), cells.distinct(), keys, how="left_semi")
-    repeated = inside.groupBy(person).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    if not repeated.isEmpty():
+    # One pass over the rows gives the counts and tells whether a person was counted twice. The true counts,
+    # one row per cell, are kept by this session only and never written to a table.
+    persons = inside.groupBy(person).agg(F.count(F.lit(1)).alias("__veil_rows"), F.min(F.struct(*keys)).alias("__veil_cell"))
+    counts = persons.groupBy("__veil_cell").agg(
+        F.count(F.lit(1)).alias("__veil_n"), F.max("__veil_rows").alias("__veil_most")).persist()
+    if (counts.agg(F.max("__veil_most")).first()[0] or 0) > 1:
         raise ValueError(f"some values of {person} have several rows; keep one row for each before counting")
-    counts = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("__veil_n"))
+    counts = counts.select("__veil_cell.*", "__veil_n")
     noise = keyed_laplace(fresh_seed(), "count", scale, *keys)
     joined = join_small(cells.distinct(), counts, keys)
     return joined.select(*keys, (F.coalesce("__veil_n", F.lit(0)) + noise).alias(out))

@@ -211,13 +211,9 @@ def reset_policy(spark: SparkSession, root: str) -> DataFrame:
 # k-anonymous releases of the latest records
 
 
-def _latest_quasi(spark: SparkSession, root: str) -> DataFrame:
-    return sides.latest_patients(spark, root)
-
-
 def k_anonymous_sorted(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous release: sorted records cut into blocks of 3 to 5, each collapsed."""
-    data = _latest_quasi(spark, root).select("id", *QUASI)
+    data = sides.latest_patients(spark, root, "id", *QUASI)
     return kanon.k_anonymize(data, 3, "id", QUASI, block_size=3)
 
 
@@ -244,31 +240,31 @@ FROM blocks GROUP BY b
 
 def k_anonymous_keep_time(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous sorted release that keeps the period wherever every period has 3 rows."""
-    data = _latest_quasi(spark, root).select("id", *QUASI)
+    data = sides.latest_patients(spark, root, "id", *QUASI)
     return kanon.k_anonymize(data, 3, "id", QUASI, keep=["time"], block_size=3)
 
 
 def k_anonymous_keep_time_gender(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous sorted release split on period, then on gender where subgroups allow."""
-    data = _latest_quasi(spark, root).select("id", *QUASI)
+    data = sides.latest_patients(spark, root, "id", *QUASI)
     return kanon.k_anonymize(data, 3, "id", QUASI, keep=["time", "gender"], block_size=3)
 
 
 def k_anonymous_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every latest record with its quasi-identifiers replaced by its 3-anonymous block's values."""
-    data = _latest_quasi(spark, root).select("id", *QUASI, "empty", "recorded_at", "arrived_at")
+    data = sides.latest_patients(spark, root).select("id", *QUASI, "empty", "recorded_at", "arrived_at")
     return kanon.k_anonymize(data, 3, "id", QUASI, block_size=3, output="rows")
 
 
 def k_anonymous_greedy(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous release by greedy cheapest-merge clustering inside sorted blocks."""
-    data = _latest_quasi(spark, root).select("id", *QUASI)
+    data = sides.latest_patients(spark, root, "id", *QUASI)
     return kanon.k_anonymize(data, 3, "id", QUASI)
 
 
 def k_anonymous_greedy_keep_time(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous greedy release inside the parts that keeping the period allows."""
-    data = _latest_quasi(spark, root).select("id", *QUASI)
+    data = sides.latest_patients(spark, root, "id", *QUASI)
     return kanon.k_anonymize(data, 3, "id", QUASI, keep=["time"])
 
 
@@ -280,7 +276,7 @@ def generalized_release(spark: SparkSession, root: str) -> DataFrame:
     and the withheld rows.
     """
     outlines = {c: sides.hierarchy(spark, root, c) for c in ("age", "residence")}
-    rows, choice = generalize_to_k(_latest_quasi(spark, root).select(*QUASI), QUASI, outlines)
+    rows, choice = generalize_to_k(sides.latest_patients(spark, root).select(*QUASI), QUASI, outlines)
     folder = work_dir(spark, "generalized-release")
     report = [(choice.levels["age"], choice.levels["residence"], choice.rows, choice.withheld)]
     spark.createDataFrame(report, "age_level int, residence_level int, rows bigint, withheld bigint").write.parquet(
@@ -309,14 +305,14 @@ FROM sized s JOIN best b ON s.a = b.a AND s.r = b.r WHERE s.size >= 5
 
 def ranged_release(spark: SparkSession, root: str) -> DataFrame:
     """3-anonymous groups of the latest records, each released as narrow ranges of its values."""
-    return group_by_ranges(_latest_quasi(spark, root), QUASI, 3)
+    return group_by_ranges(sides.latest_patients(spark, root), QUASI, 3)
 
 
 def averaged_visits(spark: SparkSession, root: str) -> DataFrame:
     """Age and record date of the latest records, averaged together over groups of five to nine patients."""
     start = F.lit("1970-01-01").cast("timestamp_ntz")
     moments = F.timestamp_diff("MICROSECOND", start, "recorded_at").alias("recorded_at")
-    means = microaggregate_columns(_latest_quasi(spark, root).select("id", "age", moments), ["age", "recorded_at"], 5, "id")
+    means = microaggregate_columns(sides.latest_patients(spark, root).select("id", "age", moments), ["age", "recorded_at"], 5, "id")
     back = start + F.round("recorded_at").cast("bigint") * F.expr("INTERVAL '0.000001' SECOND")
     return means.select("id", F.col("age").cast("double").alias("age"), back.alias("recorded_at"))
 
@@ -333,7 +329,7 @@ def noisy_district_release(spark: SparkSession, root: str) -> DataFrame:
     districts = ends.filter("outline = 'residence'").select(F.col("parent").alias("district")).distinct()
     cells = districts.select("district", F.explode(F.array(*map(F.lit, periods))).alias("period"))
     places = edges.filter("outline = 'residence'").select(F.col("node").alias("residence"), F.col("parent").alias("district"))
-    placed = join_small(_latest_quasi(spark, root).select("id", "residence", F.col("time").alias("period")), places,
+    placed = join_small(sides.latest_patients(spark, root, "id", "residence", "time").withColumnRenamed("time", "period"), places,
                         ["residence"], how="inner")
     return _write(spark, noisy_counts(placed, cells, "id"), "noisy-counts")
 
@@ -412,7 +408,7 @@ def link_registers(people: DataFrame, others: DataFrame, secret: str | None = No
 
 def tokenized_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Link the latest patient records to the register through SHA-256 id tokens."""
-    patients = _latest_quasi(spark, root).select(
+    patients = sides.latest_patients(spark, root).select(
         m.tokenize("id").alias("id_token"), "gender", "residence", "time")
     people = read_table(spark, root, "people").select(
         m.tokenize("id").alias("id_token"), F.col("gender").alias("person_gender"),

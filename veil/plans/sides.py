@@ -60,6 +60,9 @@ def declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def latest_patients(spark: SparkSession, root: str) -> DataFrame:
-    """Each patient id's version that arrived last."""
-    return latest_versions(read_table(spark, root, "patients"), "id", "arrived_at")
+def latest_patients(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Each patient id's version that arrived last, with ``columns`` or all; others aren't read or shuffled."""
+    patients = read_table(spark, root, "patients")
+    if not columns:
+        return latest_versions(patients, "id", "arrived_at")
+    return latest_versions(patients.select(*dict.fromkeys(["id", "arrived_at", *columns])), "id", "arrived_at").select(*columns)
