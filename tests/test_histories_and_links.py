@@ -130,3 +130,16 @@ def test_encodings_need_the_secret_and_hold_no_text(spark):
     assert link_encoded(one, one).filter("id = other_id").count() == one.count() == 9
     assert link_encoded(one, two).count() == 0
     assert link_encoded(one.limit(0), one).count() == 0
+
+
+def test_a_run_shuffles_its_records_once(spark):
+    rows = records(3, 60)
+    _, table = history(spark)
+    table.runs(), table._secret()
+    spark.sparkContext.setJobGroup("one-run", "one run")
+    table.merge(spark.createDataFrame(rows + rows[:9], RECORD))
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("one-run") for s in tracker.getJobInfo(j).stageIds}
+    spark.sparkContext.setJobGroup("", "")
+    assert spans(table.read().collect()) == expected(rows)
+    assert len(stages) <= 9

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veil.common import require_columns
-from veil.functions.keyed_random import fresh_seed, keyed_uniform
+from veil.functions.keyed_random import fresh_seed, keyed_bits, keyed_uniform
 
 MOST_DAYS = 365
 
@@ -71,7 +71,7 @@ class HistoryRelease:
         run = max(done, default=0) + 1
         person = [self.key, self.arrived]
         columns = list(dict.fromkeys([*person, *self.values, *self.dates]))
-        new = batch.select(*columns).dropDuplicates(person)
+        new = batch.select(*columns)
         if done:
             seen = self._stored("seen").filter(F.col("run").isin(done))
             first = batch.agg(F.min(self.arrived)).first()[0]
@@ -83,17 +83,20 @@ class HistoryRelease:
             new = new.join(last, self.key, "left")
         else:
             new = new.withColumn("__veil_last", F.lit(None).cast("int"))
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(self.arrived))
-        numbered = new.withColumn("version", (F.coalesce("__veil_last", F.lit(0)) + place).cast("int")).drop("__veil_last")
-        numbered.write.mode("overwrite").parquet(f"{self.private}/seen/run={run}")
+        # Rows are dealt out once, by a secret draw of each person, so that their order doesn't tell who is who.
+        # Repeated deliveries are dropped, versions numbered and the release written in that order.
+        draw = "__veil_draw"
+        new = new.withColumn(draw, keyed_bits(secret, "order", self.key)).repartition(draw).dropDuplicates([draw, *person])
+        place = F.row_number().over(Window.partitionBy(draw, self.key).orderBy(self.arrived))
+        numbered = new.withColumn("version", (F.coalesce("__veil_last", F.lit(0)) + place).cast("int"))
+        numbered.drop("__veil_last", draw).write.mode("overwrite").parquet(f"{self.private}/seen/run={run}")
 
         days = (F.floor(keyed_uniform(secret, "days", self.key) * MOST_DAYS) + 1).cast("int")
         pseudonym = F.sha2(F.concat_ws(":", F.lit(secret), F.lit("pseudonym"), F.col(self.key).cast("string")), 256)
-        # Rows are dealt out by pseudonym, so that their order doesn't tell who is who.
         (self.spark.read.parquet(f"{self.private}/seen/run={run}").select(
             pseudonym.alias("pseudonym"), "version", *self.values,
             *[F.date_sub(F.to_date(c), days).alias(name) for c, name in self.dates.items()])
-         .repartition("pseudonym").sortWithinPartitions("pseudonym", "version")
+         .sortWithinPartitions("pseudonym", "version")
          .write.mode("overwrite").parquet(f"{self.release}/run={run}"))
         self.spark.createDataFrame([(True,)], "finished boolean").coalesce(1).write.mode("overwrite").parquet(
             f"{self.private}/done/run={run}")
