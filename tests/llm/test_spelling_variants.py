@@ -75,3 +75,9 @@ def test_every_edit_is_in_the_neighbourhood():
         at = rng.randrange(len(word))
         for other in (word[:at] + word[at + 1:], word[:at] + "q" + word[at:], word + "é", word[:at] + "ß" + word[at + 1:]):
             assert np.isin(reduced_code(other).sum(), codes)
+
+
+def test_forms_are_followed_without_broadcasts_or_growing_plans(spark, texts):
+    docs = spark.createDataFrame([(t,) for t in [*texts, "planet " * 20_000]], "text string")
+    plan = group_variants(docs, min_letters=3, min_count=1, ratio=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veil.common import work_dir
+from veil.common import staged, work_dir
 
 SYMBOLS = 8
 # Distinct words that a task counts before it passes them on.
@@ -115,7 +115,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all pairs of words that differ by exactly one edit, both ways round."""
     known = vocabulary.select("word", "n").mapInArrow(_codes, "code bigint, near string, near_n bigint")
     around = vocabulary.select("word").mapInArrow(_neighbours, "code bigint, word string")
-    return around.join(known, "code").filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return around.join(known.hint("merge"), "code").filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def group_variants(texts: DataFrame, text_col: str = "text", min_letters: int = 6, min_count: int = 5,
@@ -140,17 +140,20 @@ def group_variants(texts: DataFrame, text_col: str = "text", min_letters: int =
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     taken = -F.col("best.less") >= ratio * F.col("n")
-    formed = words.join(best, "word", "left").select(
+    formed = words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(taken, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(taken, -F.col("best.less")).alias("form_n"))
     formed.write.parquet(f"{folder}/forms")
     forms = spark.read.parquet(f"{folder}/forms")
 
-    # Counts grow by the ratio with every form, so chains are short. Each round doubles the steps taken.
+    # Counts grow by the ratio with every form, so chains are short. Each round doubles the steps taken and is
+    # written out, since it reads the one before twice. Tables that grow with the vocabulary are never broadcast:
+    # that would gather them in Spark's driver.
     roots = forms.filter("form is not null").select("word", F.col("form").alias("root"))
     most = words.agg(F.max("n")).first()[0] or 1
     for _ in range(math.ceil(math.log2(max(1.0, math.log(most, ratio)))) + 1):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
-    return forms.join(roots, "word", "left").select(
+        roots = staged(roots.join(further.hint("merge"), "root", "left")
+                       .select("word", F.coalesce("next", "root").alias("root")), "spelling-roots")
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
