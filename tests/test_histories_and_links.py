@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from veil.common import work_dir
-from veil.operators.private_links import character_pairs, encode_records, link_encoded
+from veil.operators.private_links import BUCKETS, character_pairs, encode_records, link_encoded, meetings
 from veil.plans.releases import link_registers
 from veil.streaming.history_release import HistoryRelease
 
@@ -132,6 +132,13 @@ def test_encodings_need_the_secret_and_hold_no_text(spark):
     assert link_encoded(one.limit(0), one).count() == 0
 
 
+def test_records_meet_by_rows_of_a_few_bytes(spark):
+    encoded = encode_records(spark.createDataFrame(register(6, 50), PERSON), "id", ["name", "surname", "postcode"], "k")
+    met = meetings(encoded.union(encoded), "one")
+    assert dict(met.dtypes) == {"one_low": "bigint", "one_high": "bigint", "bucket": "int"}
+    assert met.count() == BUCKETS * encoded.select("buckets").distinct().count()
+
+
 def test_a_run_shuffles_its_records_once(spark):
     rows = records(3, 60)
     _, table = history(spark)
