@@ -108,3 +108,16 @@ def test_singled_out_persons_match_brute_force(spark, small_dir):
     assert_same(reports.identifying_columns(spark, small_dir), small_dir, reports.IDENTIFYING_COLUMNS_SQL)
     empty = singled_out(spark.createDataFrame([], "a string, b int"), ["a", "b"]).collect()
     assert {(r.singled_out, r.share) for r in empty} == {(0, None)}
+
+
+@pytest.mark.parametrize("at_once", [8, 30])
+def test_tables_too_large_for_one_pass_are_counted_column_by_column(spark, at_once):
+    rng = random.Random(7)
+    rows = [(rng.choice("ab"), rng.choice([1, 2, None, *range(9, 40)]), rng.choice([None, "x", "x", rng.choice("uvw") * 2]), n % 50)
+            for n in range(120)]
+    found = {r.columns: r.singled_out for r in singled_out(spark.createDataFrame(rows, "a string, b int, c string, d int"),
+                                                           ["a", "b", "c"], ["a", "b", "c", "d"], at_once).collect()}
+    assert len(found) == 7
+    for subset in (s for size in (1, 2, 3) for s in combinations(range(3), size)):
+        counts = Counter(tuple(p[i] for i in subset) for p in set(rows))
+        assert found[",".join("abc"[i] for i in subset)] == sum(n == 1 for n in counts.values())

@@ -8,15 +8,25 @@ rest of its work on that much smaller class table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veil import MARKER
-from veil.common import require_columns
+from veil.common import require_columns, staged
 from veil.operators.joins import join_small
 
+# Rows grouped by all column subsets in one pass, and rows that a task counts in its memory.
+AT_ONCE = 500_000
+ROWS_PER_TASK = 250_000
+_PERSONS = "__veil_persons"
+
 
 def class_sizes(df: DataFrame, quasi: Sequence[str]) -> DataFrame:
     """Rows per distinct quasi-identifier combination (null a value of its own)."""
@@ -170,29 +180,98 @@ def l_diversity(df: DataFrame, quasi: Sequence[str], sensitive: str, ls: Sequenc
     )
 
 
-def singled_out(df: DataFrame, columns: Sequence[str], person: Sequence[str] | None = None) -> DataFrame:
+def singled_out(df: DataFrame, columns: Sequence[str], person: Sequence[str] | None = None,
+                at_once: int = AT_ONCE) -> DataFrame:
     """For every non-empty subset of ``columns``, the persons whose values no other person has.
 
     Persons are the distinct combinations of ``person`` (default: ``columns``), two
     nulls being equal. One row per subset: ``columns`` (names in the given order,
-    joined by commas), ``singled_out`` and ``share`` (null without persons). All
-    subsets are counted in one pass, merged before the shuffle.
+    joined by commas), ``singled_out`` and ``share`` (null without persons).
+
+    Up to ``at_once`` rows are grouped by all subsets in one pass. A larger table is
+    first dealt out by its most varied column, so that all subsets with this column
+    are counted where the rows lie. The others need only the remaining columns,
+    whose equal rows are merged.
     """
     columns = list(columns)
     require_columns(df, *columns, *(person or []))
-    persons = df.select(*(person or columns)).distinct()
-    subsets = column_subsets(len(columns))
-    total = persons.count()
-    level = F.grouping_id().alias("__veil_missing")
-    alone = (persons.cube(*columns).agg(level, F.count(F.lit(1)).alias("n")).groupBy("__veil_missing")
-             .agg(F.count_if(F.col("n") == 1).alias("singled_out")))
-    names = [(missing, ",".join(c for n, c in enumerate(columns) if n in kept)) for missing, kept in subsets]
-    listed = df.sparkSession.createDataFrame(names, "__veil_missing bigint, columns string")
+    persons = df.select(*(person or columns)).distinct().groupBy(*columns).agg(F.count(F.lit(1)).alias(_PERSONS))
+    rows = staged(persons, "persons")
+    kinds = [F.approx_count_distinct(c) for c in columns]
+    size, total, *varied = rows.agg(F.count(F.lit(1)), F.sum(_PERSONS), *kinds).first()
+    bits = {c: 1 << (len(columns) - 1 - i) for i, c in enumerate(columns)}
+    left = [c for _, c in sorted(zip(varied, columns, strict=True), key=lambda x: -x[0])]
+    found = []
+    while left and size > at_once:
+        found += _alone_with_first(rows, left, bits, size, at_once)
+        left = left[1:]
+        if left:
+            rows = staged(rows.groupBy(*left).agg(F.sum(_PERSONS).alias(_PERSONS)), "persons")
+            size = rows.count()
+    if left:
+        found.append(_alone_in_sets(rows, left, _subsets(left), bits))
+    alone = reduce(DataFrame.unionByName, found).groupBy("missing").agg(F.sum("alone").alias("singled_out"))
+    names = [(missing, ",".join(c for n, c in enumerate(columns) if n in kept)) for missing, kept in column_subsets(len(columns))]
+    listed = df.sparkSession.createDataFrame(names, "missing bigint, columns string")
     counts = F.coalesce("singled_out", F.lit(0))
-    return listed.join(alone, "__veil_missing", "left").select(
+    return listed.join(alone, "missing", "left").select(
         "columns", counts.alias("singled_out"), (counts / F.lit(total or None).cast("bigint")).alias("share"))
 
 
+def _subsets(columns: Sequence[str]) -> list[list[str]]:
+    return [list(s) for n in range(1, len(columns) + 1) for s in combinations(columns, n)]
+
+
+def _alone_in_sets(rows: DataFrame, columns: Sequence[str], sets: list[list[str]], bits: dict[str, int]) -> DataFrame:
+    """Persons ``alone`` in their group for each of ``sets``, named by the ``missing`` columns' bits."""
+    missing = sum((F.grouping(c).cast("bigint") * bits[c] for c in columns), F.lit(sum(bits.values()) - sum(bits[c] for c in columns)))
+    groups = rows.groupingSets(sets, *columns).agg(missing.alias("missing"), F.sum(_PERSONS).alias("n"))
+    return groups.groupBy("missing").agg(F.count_if(F.col("n") == 1).alias("alone"))
+
+
+def _alone_with_first(rows: DataFrame, columns: Sequence[str], bits: dict[str, int], size: int, at_once: int) -> list[DataFrame]:
+    """As ``_alone_in_sets``, for all subsets with the first of ``columns``, whose equal values come to one task.
+
+    Values that more than ``at_once`` rows have are left to grouping.
+    """
+    first, others = columns[0], columns[1:]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
+    common = rows.groupBy(first).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > at_once).select(first)
+    found = []
+    if not common.isEmpty():
+        often = join_small(rows, common, [first], null_safe=True, how="left_semi")
+        found.append(_alone_in_sets(often, columns, [[first], *([first, *s] for s in _subsets(others))], bits))
+        rows = join_small(rows, common, [first], null_safe=True, how="left_anti")
+    every = sum(bits.values())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        codes = [table[c].chunk(0).dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64) for c in columns]
+        alone = {}
+
+        def add(column: int, group: np.ndarray, at: np.ndarray, missing: int, before: int) -> None:
+            """Split the groups of the rows ``at`` by one more column. Who is alone stays alone with further columns."""
+            missing -= bits[columns[column]]
+            key = group * (codes[column].max() + 1) + codes[column][at]
+            order = np.argsort(key)
+            begins = np.diff(key[order], prepend=-1) != 0
+            shared = ~(begins & np.append(begins[1:], True))
+            alone[missing] = before + len(at) - int(shared.sum())
+            group, at = np.cumsum(begins)[shared], at[order[shared]]
+            for further in range(column + 1, len(columns)):
+                add(further, group, at, missing, alone[missing])
+
+        # Rows that stand for several persons count as two, so that they are never alone.
+        at = np.repeat(np.arange(table.num_rows), np.minimum(table[_PERSONS].to_numpy(), 2))
+        add(0, np.zeros(len(at), np.int64), at, every, 0)
+        yield pa.RecordBatch.from_pydict({"missing": list(alone), "alone": list(alone.values())})
+
+    return [*found, rows.repartition(tasks, first).mapInArrow(count, "missing bigint, alone bigint")]
+
+
 def column_subsets(n: int) -> list[tuple[int, set[int]]]:
     """Each non-empty subset of ``n`` columns with its grouping id, which has a bit for every column left out."""
     return [(missing, {i for i in range(n) if not missing >> (n - 1 - i) & 1}) for missing in range((1 << n) - 1)]
