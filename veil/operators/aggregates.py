@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veil.common import require_columns
+from veil.common import require_columns, staged
 from veil.functions.keyed_random import keyed_normal
 from veil.operators.joins import join_small
 from veil.operators.ranking import with_rank
@@ -64,7 +64,8 @@ def replace_with_group_sum(df: DataFrame, column: str, by: str | Sequence[str])
     """
     by = [by] if isinstance(by, str) else list(by)
     require_columns(df, column, *by)
-    sums = df.groupBy(*by).agg(F.sum(column).alias("__veil_sum"))
+    # Written once: the join reads them twice, and what follows may read the joined rows several times.
+    sums = staged(df.groupBy(*by).agg(F.sum(column).alias("__veil_sum")), "group-sums")
     joined = join_small(df, sums, by, null_safe=True, how="left")
     return joined.select(*[F.col("__veil_sum").alias(c) if c == column else F.col(c) for c in df.columns])
 
@@ -75,6 +76,7 @@ def microaggregate(
     n: int,
     order_by: Sequence[str] = (),
     remainder: str = "drop",
+    unique: bool = False,
 ) -> DataFrame:
     """Univariate microaggregation of ``column`` in runs of ``n`` rows.
 
@@ -83,7 +85,8 @@ def microaggregate(
     as a double. A final short run is dropped (``remainder="drop"``) or folded
     into the run before it (``"merge"``, which needs at least ``n`` values).
     Rows with a null value pass through unchanged. Runs have at most
-    ``2n - 1`` rows, so the per-run window stays small.
+    ``2n - 1`` rows, so the per-run window stays small. Pass ``unique`` if no two
+    rows are equal in ``order_by``, which saves a shuffle.
     """
     if int(n) != n or n < 1:
         raise ValueError("microaggregation needs n >= 1")
@@ -91,7 +94,7 @@ def microaggregate(
         raise ValueError("remainder must be 'drop' or 'merge'")
     require_columns(df, column, *order_by)
     valued = df.filter(F.col(column).isNotNull())
-    ranked = with_rank(valued, [column, *order_by], "__veil_rank")
+    ranked = with_rank(valued, [column, *order_by], "__veil_rank", unique=unique)
     total = valued.select(F.count(F.lit(1))).scalar()
     full = F.floor(total / F.lit(int(n)))
     run = F.floor((F.col("__veil_rank") - 1) / F.lit(int(n)))

@@ -64,23 +64,24 @@ def with_rank(
             .select(*df.columns, (F.col("__veil_before") + position + 1).alias(rank_col)))
 
 
-def permute(df: DataFrame, column: str, key: str, seed: str | None = None) -> DataFrame:
+def permute(df: DataFrame, column: str, key: str, seed: str | None = None, unique: bool = False) -> DataFrame:
     """Randomly reassign the values of ``column`` across rows, keeping its multiset.
 
     Rows are ordered by ``key`` (unique) and, separately, by a keyed hash of
     ``seed`` and ``key``; the value of the i-th row in hash order moves to the
     i-th row in key order. The same seed gives the same assignment on any
     partitioning. Anyone holding the seed can undo it, so the default seed is
-    fresh for each call.
+    fresh for each call. Pass ``unique`` if no key is repeated, which saves two
+    shuffles.
     """
     require_columns(df, column, key)
     seed = fresh_seed() if seed is None else seed
-    positions = with_rank(df.drop(column), [key], "__veil_pos")
+    positions = with_rank(df.drop(column), [key], "__veil_pos", unique=unique)
     draws = df.select(
         F.col(column).alias("__veil_val"),
         keyed_bits(seed, f"permute:{column}", key).alias("__veil_h"),
         F.col(key).alias("__veil_key"),
     )
-    shuffled = with_rank(draws, ["__veil_h", "__veil_key"], "__veil_pos").select("__veil_pos", "__veil_val")
+    shuffled = with_rank(draws, ["__veil_h", "__veil_key"], "__veil_pos", unique=unique).select("__veil_pos", "__veil_val")
     joined = positions.join(shuffled, "__veil_pos")
     return joined.select(*[F.col("__veil_val").alias(c) if c == column else F.col(c) for c in df.columns])

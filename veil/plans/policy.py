@@ -33,13 +33,15 @@ class PolicyContext:
     ``ancestors`` is the ``(outline, node, level, ancestor)`` table; a
     ``generalize c l`` command uses the outline named like the column.
     ``mappings`` is ``(map, key, replacement)`` and ``rules`` is
-    ``(rule_set, condition, key, replacement)``.
+    ``(rule_set, condition, key, replacement)``. ``unique_key`` tells that no
+    two rows have the same ``key``.
     """
 
     ancestors: DataFrame | None = None
     mappings: DataFrame | None = None
     rules: DataFrame | None = None
     key: str = "id"
+    unique_key: bool = False
     seed: str | None = None
     on_missing_label: str = "suppress"
     microaggregation_remainder: str = "drop"
@@ -96,9 +98,9 @@ def command_step(command: str, args: list[str], ctx: PolicyContext) -> Callable[
         return lambda df: aggregates.replace_with_group_sum(df, args[0], args[1])
     if command == "UMicroaggregation":
         return lambda df: aggregates.microaggregate(df, args[0], int(args[1]), [ctx.key, *ctx.order_by],
-                                                    ctx.microaggregation_remainder)
+                                                    ctx.microaggregation_remainder, ctx.unique_key)
     if command == "shuffle":
-        return lambda df: ranking.permute(df, args[0], ctx.key, ctx.seed)
+        return lambda df: ranking.permute(df, args[0], ctx.key, ctx.seed, ctx.unique_key)
     if command == "kAnonymity":
         return lambda df: kanon.k_anonymize(df, int(args[0]), ctx.key, block_size=ctx.k_block_size, marker=mk)
     raise ValueError(f"unknown command {command!r}")
