@@ -3,6 +3,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from veil.common import work_dir
 from veil.operators import aggregates as ag
 from veil.operators import ranking as rk
 
@@ -76,6 +77,17 @@ def test_rank_spreads_copies_and_descends(spark):
         rk.with_rank(rows, ["a"], "b")
 
 
+def test_rank_of_stored_rows_needs_no_count_of_equal_ones(spark, monkeypatch):
+    df = spark.createDataFrame([(i % 7 if i % 5 else None, i // 30) for i in range(300)], "a int, b long")
+    path = f"{work_dir(spark, 'unused')}/rows"
+    df.repartition(5).write.parquet(path)
+    expected = [tuple(r) for r in rk.with_rank(df, ["b"]).orderBy("rank").collect()]
+    monkeypatch.delattr(rk, "number_copies")
+    ranked = rk.with_rank(spark.read.parquet(path), ["b"], stored=True)
+    assert ranked.columns == ["a", "b", "rank"]
+    assert [tuple(r) for r in ranked.orderBy("rank").collect()] == expected
+
+
 def test_permute_keeps_multiset_and_is_seeded(spark):
     df = spark.createDataFrame([(i, f"n{i % 13}" if i % 11 else None, i * 2) for i in range(200)],
                                "id long, name string, age int")

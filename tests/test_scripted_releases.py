@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
 from veil.common import read_table, work_dir
-from veil.operators import masks
+from veil.operators import masks, ranking
 from veil.plans import loading, releases
 from veil.plans.policy import PolicyContext, apply_policy
 from veil.plans.script_check import ScriptLine, script_problems
@@ -132,6 +132,17 @@ def test_every_step_of_a_script_with_means_runs_and_shuffles(spark, root):
     assert Counter(r.gender for r in out) == Counter("FFMM")
 
 
+def test_scripts_rank_stored_rows_without_counting_equal_ones(spark, root, monkeypatch):
+    rows = [(1, "F", 10, "Oslo")] * 3 + [(2, "M", 21, "Rome")] * 2
+    folder = work_dir(spark, "unused")
+    spark.createDataFrame(rows, "id long, gender string, age int, place string").write.parquet(f"{folder}/visits.parquet")
+    _, run = releases.prepare_script(spark, root, "means", "visits")
+    monkeypatch.delattr(ranking, "number_copies")
+    out = run(read_table(spark, folder, "visits")).collect()
+    # The mean is 14: 3 * 14 for F and 2 * 14 for M; runs of two from the lowest, the last row dropped.
+    assert sorted(r.age for r in out) == [28.0, 28.0, 42.0, 42.0]
+
+
 def test_csv_release_matches_sql(spark, small_dir):
     assert_same(releases.csv_release(spark, small_dir), small_dir, releases.CSV_RELEASE_SQL)
     released = releases.csv_release(spark, small_dir).count()

@@ -77,6 +77,7 @@ def microaggregate(
     order_by: Sequence[str] = (),
     remainder: str = "drop",
     unique: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Univariate microaggregation of ``column`` in runs of ``n`` rows.
 
@@ -85,8 +86,8 @@ def microaggregate(
     as a double. A final short run is dropped (``remainder="drop"``) or folded
     into the run before it (``"merge"``, which needs at least ``n`` values).
     Rows with a null value pass through unchanged. Runs have at most
-    ``2n - 1`` rows, so the per-run window stays small. Pass ``unique`` if no two
-    rows are equal in ``order_by``, which saves a shuffle.
+    ``2n - 1`` rows, so the per-run window stays small. ``unique``, if no two rows
+    are equal in ``order_by``, and ``stored`` save a shuffle as in ``with_rank``.
     """
     if int(n) != n or n < 1:
         raise ValueError("microaggregation needs n >= 1")
@@ -94,7 +95,7 @@ def microaggregate(
         raise ValueError("remainder must be 'drop' or 'merge'")
     require_columns(df, column, *order_by)
     valued = df.filter(F.col(column).isNotNull())
-    ranked = with_rank(valued, [column, *order_by], "__veil_rank", unique=unique)
+    ranked = with_rank(valued, [column, *order_by], "__veil_rank", unique=unique, stored=stored)
     total = valued.select(F.count(F.lit(1))).scalar()
     full = F.floor(total / F.lit(int(n)))
     run = F.floor((F.col("__veil_rank") - 1) / F.lit(int(n)))

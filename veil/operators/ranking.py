@@ -6,7 +6,7 @@ key, sorts each partition, and writes the rows with their positions. A row's
 rank is its position plus the sizes of the partitions before its own, a table
 with one row per partition.
 
-Equal rows are numbered first, so no two sort keys are equal and a value that
+Equal rows are told apart first, so no two sort keys are equal and a value that
 holds most of the rows is spread over many partitions. Nothing grows with the
 size of a group: there are no per-group arrays, windows or buckets.
 """
@@ -34,20 +34,29 @@ def with_rank(
     rank_col: str = "rank",
     descending: Sequence[str] = (),
     unique: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n following ``order_by`` ascending, nulls first.
 
     Columns also named in ``descending`` run from high to low, nulls last. Ties
     are broken by the other columns, ascending; rows equal in every column take
     consecutive ranks. Pass ``unique`` if no two rows are equal in ``order_by``,
-    which saves a shuffle. The sorted rows are written to the shared work folder,
-    so ranks stay the same when an executor is lost.
+    which saves a shuffle. Pass ``stored`` if ``df`` is read from files and only
+    filtered or changed row by row since: rows then come in the same order each
+    time, so their places tell equal ones apart, which saves it too. The sorted
+    rows are written to the shared work folder, so ranks stay the same when an
+    executor is lost.
     """
     require_columns(df, *order_by, *descending)
     if rank_col in df.columns:
         raise ValueError(f"column {rank_col} exists already")
     spark = df.sparkSession
-    rows = df if unique else number_copies(df, _COPY)
+    if unique:
+        rows = df
+    elif stored:
+        rows = df.withColumn(_COPY, F.monotonically_increasing_id())
+    else:
+        rows = number_copies(df, _COPY)
     ties = [] if unique else [c for c in rows.columns if c not in order_by]
     keys = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first() for c in [*order_by, *ties]]
     path = work_dir(spark, "ranked")

@@ -79,7 +79,8 @@ def prepare_script(spark: SparkSession, root: str, script: str, dataset: str) ->
 
     Fails, before any record is read, if a line is invalid, names a missing
     column, needs a number where the script has made a text, or refers to an
-    outline, map or rule set that doesn't exist.
+    outline, map or rule set that doesn't exist. The tables must be read from
+    files, or have no equal rows.
     """
     lines = _lines(spark, root, script)
     schema = sides.schema_of(spark, root, dataset)
@@ -93,7 +94,7 @@ def prepare_script(spark: SparkSession, root: str, script: str, dataset: str) ->
         if not commands & ROW_ORDER or "kAnonymity" in commands:
             return apply_policy(staged(data, "script-input") if commands & MULTI_PASS else data, steps, ctx)
         # Noise, runs and permutations need to tell rows apart, and ids may be repeated.
-        keyed = with_rank(data, data.columns, ROW_KEY)
+        keyed = with_rank(data, data.columns, ROW_KEY, stored=True)
         return apply_policy(keyed, steps, replace(ctx, key=ROW_KEY, unique_key=True)).drop(ROW_KEY)
 
     return schema, run
