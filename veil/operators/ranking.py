@@ -35,6 +35,7 @@ def with_rank(
     descending: Sequence[str] = (),
     unique: bool = False,
     stored: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n following ``order_by`` ascending, nulls first.
 
@@ -43,11 +44,13 @@ def with_rank(
     consecutive ranks. Pass ``unique`` if no two rows are equal in ``order_by``,
     which saves a shuffle. Pass ``stored`` if ``df`` is read from files and only
     filtered or changed row by row since: rows then come in the same order each
-    time, so their places tell equal ones apart, which saves it too. The sorted
+    time, so their places tell equal ones apart, which saves it too. Columns in
+    ``spread_by`` come last in the order and are left out of the result. The sorted
     rows are written to the shared work folder, so ranks stay the same when an
     executor is lost.
     """
-    require_columns(df, *order_by, *descending)
+    require_columns(df, *order_by, *descending, *spread_by)
+    kept = [c for c in df.columns if c not in spread_by]
     if rank_col in df.columns:
         raise ValueError(f"column {rank_col} exists already")
     spark = df.sparkSession
@@ -57,11 +60,11 @@ def with_rank(
         rows = df.withColumn(_COPY, F.monotonically_increasing_id())
     else:
         rows = number_copies(df, _COPY)
-    ties = [] if unique else [c for c in rows.columns if c not in order_by]
+    ties = list(spread_by) if unique else [c for c in rows.columns if c not in order_by]
     keys = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first() for c in [*order_by, *ties]]
     path = work_dir(spark, "ranked")
     (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .select(*df.columns, F.monotonically_increasing_id().alias(_AT)).write.parquet(path))
+     .select(*kept, F.monotonically_increasing_id().alias(_AT)).write.parquet(path))
     placed = spark.read.parquet(path)
     part = F.shiftright(_AT, _POSITION_BITS)
     sizes = placed.groupBy(part.alias("__veil_slice")).agg(F.count(F.lit(1)).alias("__veil_size"))
@@ -70,7 +73,7 @@ def with_rank(
     offsets = sizes.select("__veil_slice", before.alias("__veil_before"))
     position = F.col(_AT).bitwiseAND((1 << _POSITION_BITS) - 1)
     return (placed.join(F.broadcast(offsets), part == F.col("__veil_slice"))
-            .select(*df.columns, (F.col("__veil_before") + position + 1).alias(rank_col)))
+            .select(*kept, (F.col("__veil_before") + position + 1).alias(rank_col)))
 
 
 def permute(df: DataFrame, column: str, key: str, seed: str | None = None, unique: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "arrived_at")
     identical for the result to be determined.
     """
     require_columns(df, key, version)
-    others = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("__veil_row"))
-    return latest.select(key, *[F.col(f"__veil_row.{c}").alias(c) for c in others]).select(*df.columns)
+    others = [c for c in df.columns if c not in (key, version)]
+    # The version is kept beside the row, so it isn't shuffled twice where nobody asks for it.
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("__veil_row"), F.max(version).alias(version))
+    return latest.select(key, version, *[F.col(f"__veil_row.{c}").alias(c) for c in others]).select(*df.columns)

@@ -92,7 +92,9 @@ def prepare_script(spark: SparkSession, root: str, script: str, dataset: str) ->
 
     def run(data: DataFrame) -> DataFrame:
         if not commands & ROW_ORDER or "kAnonymity" in commands:
-            return apply_policy(staged(data, "script-input") if commands & MULTI_PASS else data, steps, ctx)
+            # Clustering keeps its own input.
+            several = commands & MULTI_PASS - {"kAnonymity"}
+            return apply_policy(staged(data, "script-input") if several else data, steps, ctx)
         # Noise, runs and permutations need to tell rows apart, and ids may be repeated.
         keyed = with_rank(data, data.columns, ROW_KEY, stored=True)
         return apply_policy(keyed, steps, replace(ctx, key=ROW_KEY, unique_key=True)).drop(ROW_KEY)
@@ -112,7 +114,8 @@ def run_script(spark: SparkSession, root: str, script: str, dataset: str, table:
     schema, run = prepare_script(spark, root, script, dataset)
     source = read_table(spark, root, table or dataset)
     if latest:
-        source = latest_versions(source, "id", "arrived_at")
+        # Columns that the script doesn't see aren't read or shuffled.
+        source = latest_versions(source.select(*dict.fromkeys(["id", "arrived_at", *schema.fieldNames()])), "id", "arrived_at")
     return _write(spark, run(sides.declared(source, schema)), f"script-{script}")
 
 
